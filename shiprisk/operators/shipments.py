@@ -119,3 +119,14 @@ def quarantine_split(shipments: DataFrame, locations: DataFrame, routes: DataFra
     bad = tagged.where(F.size("reasons") > 0)
     clean = tagged.where(F.size("reasons") == 0).drop("reasons")
     return bad, clean
+
+
+def merge_current_shipments(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a landed batch into the stored current-version table by record key.
+
+    Versions are ranked by ingested_at and the tie-break columns, so the result
+    is independent of batch order: an older version landing later never wins,
+    and reapplying a batch changes nothing."""
+    combined = batch if stored is None else stored.select(*SHIPMENT_COLUMNS).unionByName(
+        batch.select(*SHIPMENT_COLUMNS))
+    return current_shipments(combined)

@@ -142,3 +142,39 @@ def severity_daily(latest: DataFrame, **cuts) -> DataFrame:
     """city, date, precipitation_mm, max_wind_kmh, weather_severity_score per city-day."""
     return (with_severity(latest, **cuts)
             .select("city", "date", "precipitation_mm", "max_wind_kmh", "weather_severity_score"))
+
+
+def merge_latest_weather(stored: DataFrame | None, batch_daily: DataFrame) -> DataFrame:
+    """Merge a batch of flattened daily rows into a stored current-weather table.
+
+    The winner per (city, date) depends only on (fetched_at, fetch_id,
+    day_index), never on arrival order, so an older fetch landing late never
+    replaces a newer one and reapplying a batch changes nothing.
+    """
+    cols = ["city", "date", "precipitation_mm", "max_wind_kmh", "max_temp_c", "fetch_id",
+            "fetched_at", "day_index"]
+    batch = batch_daily.select(*cols)
+    if stored is None:
+        combined = batch
+    else:
+        if "day_index" not in stored.columns:
+            stored = stored.withColumn("day_index", F.lit(0))
+        combined = stored.select(*cols).unionByName(batch)
+    return latest_weather(combined)
+
+
+def weather_request_urls(locations: DataFrame, base: str, past_days: int = 30,
+                         forecast_days: int = 1, zone: str = "Africa/Casablanca") -> DataFrame:
+    """One request address per location for daily rain sum, maximum wind and
+    maximum temperature over the trailing window.
+
+    Coordinates are written in plain decimal with four digits (never exponent
+    form); a missing coordinate gives a null address."""
+    lat, lon = F.col("lat"), F.col("lon")
+    url = F.concat(
+        F.lit(f"{base}?latitude="), F.format_string("%.4f", lat),
+        F.lit("&longitude="), F.format_string("%.4f", lon),
+        F.lit(f"&past_days={past_days}&forecast_days={forecast_days}"
+              "&daily=precipitation_sum,wind_speed_10m_max,temperature_2m_max"
+              f"&timezone={zone.replace('/', '%2F')}"))
+    return locations.select("city", F.when(lat.isNotNull() & lon.isNotNull(), url).alias("url"))
