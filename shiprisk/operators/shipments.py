@@ -25,17 +25,18 @@ MAX_DELAY_MINUTES = 1440
 TRUCK_ID_PATTERN = r"^TRK-[0-9]+\z"
 
 
-def normalize_shipments(df: DataFrame) -> DataFrame:
+def normalize_shipments(df: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Cut event time to whole seconds and derive event_date from it.
 
     The source event_date is kept only when event_timestamp is null.  Other
     columns are untouched; the result does not depend on the session zone.
+    Columns beyond the shipment schema are dropped unless ``keep_extra``.
     """
     cut = to_whole_second("event_timestamp")
-    return (df.withColumn("event_timestamp", cut)
-            .withColumn("event_date", F.when(F.col("event_timestamp").isNull(), F.col("event_date"))
-                        .otherwise(F.col("event_timestamp").cast("date")))
-            .select(*SHIPMENT_COLUMNS))
+    out = (df.withColumn("event_timestamp", cut)
+           .withColumn("event_date", F.when(F.col("event_timestamp").isNull(), F.col("event_date"))
+                       .otherwise(F.col("event_timestamp").cast("date"))))
+    return out if keep_extra else out.select(*SHIPMENT_COLUMNS)
 
 
 def version_order() -> list[Column]:
