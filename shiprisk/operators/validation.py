@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from shiprisk.functions.scoring import is_delayed, risk_bucket
 from shiprisk.functions.stats import pearson, round_half_even
@@ -263,3 +266,53 @@ def validation_report(fact: DataFrame) -> DataFrame:
                                             F.col(name).cast("double").alias("value"))
                                    for name in ("n", "slope", "intercept", "r2")])))
     return b.unionByName(c).unionByName(t)
+
+
+def _poisson_weights(seed: int):
+    @pandas_udf("long")
+    def draw(n: pd.Series, b: pd.Series) -> pd.Series:
+        rng = np.random.default_rng([seed, int(b.iloc[0]) if len(b) else 0, len(n)])
+        return pd.Series(rng.poisson(n.to_numpy(dtype="float64")), dtype="int64")
+    return draw
+
+
+def trend_band_bootstrap(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET,
+                         grid: Sequence[float] = SCORE_GRID, n_boot: int = 1000,
+                         level: float = 0.95, seed: int = 0) -> DataFrame:
+    """Bootstrap confidence band of the least-squares line, as regression plots draw
+    by default: refit on ``n_boot`` resamples and take the percentile band of
+    the fitted values at each grid x.
+
+    Resampling uses the Poisson bootstrap on the distinct (x, y) points: a point
+    seen n times gets weight Poisson(n) in each replicate, the same distribution
+    as resampling rows, without replicating any row.  The replicate fits are
+    weighted sums grouped by replicate; the band is the exact percentile over
+    replicates."""
+    spark = df.sparkSession
+    points = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    reps = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
+    weighted = reps.withColumn("w", _poisson_weights(seed)(F.col("n"), F.col("b")).cast("double"))
+    w, px, py = F.col("w"), F.col("px"), F.col("py")
+    fits = (weighted.groupBy("b")
+            .agg(F.sum(w).alias("sw"), F.sum(w * px).alias("sx"), F.sum(w * py).alias("sy"),
+                 F.sum(w * px * px).alias("sxx"), F.sum(w * px * py).alias("sxy")))
+    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
+    slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / sxx_c
+    fits = (fits.where((F.col("sw") >= 2) & (sxx_c > 1e-12 * F.col("sxx")))
+            .withColumn("slope", slope)
+            .withColumn("intercept", F.col("sy") / F.col("sw") - F.col("slope") * F.col("sx") / F.col("sw")))
+    grid_df = spark.createDataFrame([(float(g),) for g in grid], "x double")
+    curves = fits.select("b", "slope", "intercept",
+                         F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("x"))
+    alpha = (1.0 - level) / 2.0
+    band = (curves.groupBy("x")
+            .agg(F.percentile(F.col("intercept") + F.col("slope") * F.col("x"),
+                              F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("q")))
+    fit = trend_fit(df, x, y).select(F.col("slope").alias("_b"), F.col("intercept").alias("_a")).first()
+    fitted_col = (F.lit(fit["_a"]) + F.lit(fit["_b"]) * F.col("x")) if fit["_b"] is not None \
+        else F.lit(None).cast("double")
+    return (grid_df.join(band, "x", "left")
+            .select("x", fitted_col.alias("fitted"), F.col("q")[0].alias("lower"),
+                    F.col("q")[1].alias("upper")))

@@ -68,3 +68,8 @@ def severity_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("shipments"), F.avg("delay_minutes").alias("avg_delay"),
                  (F.lit(100.0) * F.count(F.when(F.col("delay_minutes") > 15, 1))
                   / F.count(F.lit(1))).alias("delayed_percentage")))
+
+
+def trend_band_bootstrap(spark: SparkSession, tables_dir: str, n_boot: int = 1000, seed: int = 0) -> DataFrame:
+    """Bootstrap (resampling) confidence band of the trend line at every possible score."""
+    return v.trend_band_bootstrap(inputs.fact(spark, tables_dir), n_boot=n_boot, seed=seed)
