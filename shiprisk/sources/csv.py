@@ -39,7 +39,10 @@ READ_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": DATE_FORMAT,
-    "nullValue": "",
+    # An unquoted empty field is null and a quoted "" is empty text.  The
+    # parser hands unquoted empty fields over as ``nullValue``; a NUL character
+    # never occurs as a whole text value, so only those fields become null.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "enforceSchema": "false",
 }
