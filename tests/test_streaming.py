@@ -78,7 +78,7 @@ def test_hourly_windows_and_late_rows(spark, scratch):
     assert counted + late.count() == len(rows)
     assert {r.shipment_id for r in late.collect()} == {"id00", "id01", "late"}
     eight = {r.origin: r for r in hourly.where(F.col("window_start") == TS(2025, 1, 1, 8)).collect()}
-    assert eight["B"].shipments == 1 and eight["A"].shipments == 1
+    assert eight["B"].shipments == 2 and eight["A"].shipments == 1
     assert hourly.groupBy("origin", "window_start").count().where("count > 1").count() == 0
 
 
