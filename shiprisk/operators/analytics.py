@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.time import iso_weekday, month_start
+from shiprisk.operators.joins import broadcast_if_small
 
 DELAYED = 15
 ROUTE = ("origin", "destination")
@@ -197,12 +198,13 @@ def delay_anomalies(records: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose delay is more than ``threshold`` population standard deviations
     from their route's mean.
 
-    Route statistics are aggregated first and joined back; the statistics side
-    has one row per route, so AQE broadcasts it instead of shuffling the
-    records by a possibly hot route key."""
+    Route statistics are aggregated first (partial aggregation, one row per
+    route) and joined back; the statistics are landed, counted and broadcast
+    when small, so the records are not shuffled by a possibly hot route key."""
     base = _routes_known(records).where(F.col("delay_minutes").isNotNull())
-    stats = base.groupBy(*ROUTE).agg(F.avg("delay_minutes").alias("route_mean"),
-                                     F.stddev_pop("delay_minutes").alias("route_std"))
+    stats = broadcast_if_small(
+        base.groupBy(*ROUTE).agg(F.avg("delay_minutes").alias("route_mean"),
+                                 F.stddev_pop("delay_minutes").alias("route_std")))
     z = (F.col("delay_minutes") - F.col("route_mean")) / F.col("route_std")
     return (base.join(stats, list(ROUTE))
             .where((F.col("route_std") > 0)
@@ -219,3 +221,24 @@ def late_arrivals(records: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
                           & (micros > F.lit(int(max_lag_hours * 3_600_000_000))))
             .select("shipment_id", "event_timestamp", "ingested_at", "origin",
                     (micros / F.lit(3_600_000_000.0)).alias("lag_hours")))
+
+
+def score_calibration(fact: DataFrame) -> DataFrame:
+    """Per distinct risk score: rows, mean delay and share significantly delayed
+    (a null delay counts as not delayed) -- the calibration curve of the score."""
+    return (fact.where(F.col("delay_risk_score").isNotNull()).groupBy("delay_risk_score")
+            .agg(F.count(F.lit(1)).alias("shipments"), F.avg("delay_minutes").alias("avg_delay"),
+                 (F.lit(100.0) * _count_if(F.col("delay_minutes") > DELAYED) / F.count(F.lit(1)))
+                 .alias("delayed_pct")))
+
+
+def severe_weather_exposure(fact: DataFrame, min_level: int = 4) -> DataFrame:
+    """Per origin: rows, rows departing in severe weather (severity >= min_level),
+    their share, and mean delay of severe and of calmer departures."""
+    severe = F.col("weather_severity_score") >= min_level
+    n_severe = _count_if(severe)
+    return (fact.groupBy("origin")
+            .agg(F.count(F.lit(1)).alias("shipments"), n_severe.alias("severe_shipments"),
+                 (F.lit(100.0) * n_severe / F.count(F.lit(1))).alias("severe_pct"),
+                 F.avg(F.when(severe, F.col("delay_minutes"))).alias("avg_delay_severe"),
+                 F.avg(F.when(~severe, F.col("delay_minutes"))).alias("avg_delay_calm")))

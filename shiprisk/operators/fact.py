@@ -14,20 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.scoring import ROUTE_WEIGHT, WEATHER_WEIGHT, delay_risk_score
+from shiprisk.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from shiprisk.schemas import FACT_COLUMNS
 
 
-def join_origin_weather(shipments: DataFrame, severity: DataFrame, how: str = "inner") -> DataFrame:
+def join_origin_weather(shipments: DataFrame, severity: DataFrame, how: str = "inner",
+                        broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Attach ``weather_severity_score`` of the origin city on the event day.
 
-    No broadcast hint: the weather side grows with the number of cities, so
-    the join strategy is left to Catalyst and AQE, which broadcast it when its
-    measured size is below the broadcast threshold and otherwise run a
-    sort-merge join whose skewed partitions (a hub city on a busy day) are
-    split at runtime.
+    The weather side has one row per city-day, a size that grows with the
+    number of cities but not with shipments.  It is landed and counted, and
+    broadcast when it has at most ``broadcast_rows`` rows, so the shipments
+    are never shuffled by a hot (hub city, day) key.  Beyond that bound (or
+    with ``broadcast_rows=None``) the join is left to a sort-merge join whose
+    skewed partitions AQE splits at runtime.
     """
     w = severity.select(F.col("city").alias("_w_city"), F.col("date").alias("_w_date"),
                         "weather_severity_score")
+    if broadcast_rows is not None:
+        w = broadcast_if_small(w, broadcast_rows)
     cond = (shipments["origin"] == w["_w_city"]) & (shipments["event_date"] == w["_w_date"])
     return shipments.join(w, cond, how).drop("_w_city", "_w_date")
 

@@ -135,7 +135,7 @@ def trend_band(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET,
     """
     spark = df.sparkSession
     fit = df.agg(*_fit_aggs(x, y)).first()
-    grid_df = spark.createDataFrame([(float(g),) for g in grid], "x double")
+    grid_df = _grid(spark, grid)
     n, sxx = fit["n"], fit["sxx"]
     if n is None or n < 2 or sxx is None or sxx <= 0:
         return grid_df.select("x", *[F.lit(None).cast("double").alias(c)
@@ -157,6 +157,11 @@ def trend_band(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET,
                           (fitted + half).alias("upper"))
 
 
+def _grid(spark, grid: Sequence[float]) -> DataFrame:
+    """The grid points as a one-column frame of literals (built on the JVM side)."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("x"))
+
+
 def scatter_density(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET) -> DataFrame:
     """Rows per distinct (x, y) point among rows where both are non-null."""
     return (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -303,7 +308,7 @@ def trend_band_bootstrap(df: DataFrame, x: str = "delay_risk_score", y: str = TA
     fits = (fits.where((F.col("sw") >= 2) & (sxx_c > 1e-12 * F.col("sxx")))
             .withColumn("slope", slope)
             .withColumn("intercept", F.col("sy") / F.col("sw") - F.col("slope") * F.col("sx") / F.col("sw")))
-    grid_df = spark.createDataFrame([(float(g),) for g in grid], "x double")
+    grid_df = _grid(spark, grid)
     curves = fits.select("b", "slope", "intercept",
                          F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("x"))
     alpha = (1.0 - level) / 2.0

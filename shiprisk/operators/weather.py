@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.scoring import weather_severity
+from shiprisk.sources.tables import spread
 
 # Metric arrays under ``daily`` and the column each one becomes.
 DAILY_METRICS = (
@@ -31,6 +32,18 @@ def _daily_array(field: str, element_type: str) -> Column:
     return F.try_variant_get(F.col(_PARSED), f"$.daily.{field}", f"array<{element_type}>")
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The values pass through a one-element ``inline`` generator, so later
+    filters on them are not pushed below it: without this boundary Catalyst
+    substitutes the expressions into every predicate that uses them and an
+    expensive parse would run once per reference."""
+    keep = [F.col(c) for c in df.columns]
+    packed = F.array(F.struct(*keep, *[expr.alias(name) for name, expr in columns.items()]))
+    return df.select(F.inline(packed))
+
+
 def classify_responses(responses: DataFrame, body: str = "body", status: str = "status") -> DataFrame:
     """Add ``verdict``, ``n_days`` and the parsed arrays (``_time`` and one
     ``_<metric>`` array per metric) to every response.
@@ -39,16 +52,17 @@ def classify_responses(responses: DataFrame, body: str = "body", status: str = "
     not_json (body null or not a JSON object), no_days (no ``daily.time`` or an
     empty one), missing_metric (a metric absent or null), short_metric (a
     metric shorter than ``time``), else ok.  n_days is the length of ``time``
-    for ok responses and 0 otherwise.
+    for ok responses and 0 otherwise.  Each body is parsed once.
     """
     ok_status = F.col(status).eqNullSafe(200)
-    parsed = F.when(ok_status, F.try_parse_json(F.col(body)))
-    df = responses.withColumn(_PARSED, parsed)
-    is_object = F.col(_PARSED).isNotNull() & F.regexp_like(F.col(body), F.lit(r"^\s*\{"))
-    time_arr = _daily_array("time", "string")
-    df = df.withColumn("_time", time_arr)
+    is_object = F.regexp_like(F.col(body), F.lit(r"^\s*\{"))
+    df = _once(spread(responses),
+               _ok=ok_status,
+               **{_PARSED: F.when(ok_status & is_object, F.try_parse_json(F.col(body)))})
+    arrays = {"_time": _daily_array("time", "string")}
     for field, _ in DAILY_METRICS:
-        df = df.withColumn(f"_{field}", _daily_array(field, "double"))
+        arrays[f"_{field}"] = _daily_array(field, "double")
+    df = _once(df, **arrays)
     n_time = F.size(F.col("_time"))
     missing = None
     short = None
@@ -58,15 +72,15 @@ def classify_responses(responses: DataFrame, body: str = "body", status: str = "
         s = F.size(arr) < n_time
         missing = m if missing is None else (missing | m)
         short = s if short is None else (short | s)
-    verdict = (F.when(~ok_status, F.lit("failed_status"))
-               .when(~is_object, F.lit("not_json"))
+    verdict = (F.when(~F.col("_ok"), F.lit("failed_status"))
+               .when(F.col(_PARSED).isNull(), F.lit("not_json"))
                .when(F.col("_time").isNull() | (n_time == 0), F.lit("no_days"))
                .when(missing, F.lit("missing_metric"))
                .when(short, F.lit("short_metric"))
                .otherwise(F.lit("ok")))
     df = df.withColumn("verdict", verdict)
     df = df.withColumn("n_days", F.when(F.col("verdict") == "ok", n_time).otherwise(F.lit(0)))
-    return df.drop(_PARSED)
+    return df.drop(_PARSED, "_ok")
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:

@@ -82,3 +82,13 @@ def delay_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that landed more than a day after the event."""
     return a.late_arrivals(tables.shipments(spark, tables_dir))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delay and share delayed at each distinct risk score."""
+    return a.score_calibration(inputs.fact(spark, tables_dir))
+
+
+def severe_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin, departures in severe weather and their delay against calm ones."""
+    return a.severe_weather_exposure(inputs.fact(spark, tables_dir))

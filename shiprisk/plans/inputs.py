@@ -16,7 +16,7 @@ from shiprisk.sources import tables
 
 def shipments_ingested(spark: SparkSession, root: str) -> DataFrame:
     """Landed records normalised: whole-second event time and its date."""
-    return ship_ops.normalize_shipments(tables.shipments(spark, root))
+    return ship_ops.normalize_shipments(tables.spread(tables.shipments(spark, root)))
 
 
 def shipments_current(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,7 @@ def _logged(spark: SparkSession, root: str, name: str) -> set[str]:
 
 def _append_log(spark: SparkSession, root: str, name: str, *values: str) -> None:
     """Append entries to an append-only log in one small write."""
-    (spark.createDataFrame([(v,) for v in values], "value string").coalesce(1)
-     .write.mode("append").text(_log_path(root, name)))
+    datasets.append_lines(spark, _log_path(root, name), values)
 
 
 def run_step(spark: SparkSession, root: str, name: str, step: Callable[[], None],

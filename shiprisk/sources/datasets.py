@@ -46,12 +46,18 @@ def publish(df: DataFrame, base: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark = df.sparkSession
-    (spark.createDataFrame([(version,)], "value string").coalesce(1)
-     .write.mode("append").text(f"{base.rstrip('/')}/_commits"))
+    append_lines(df.sparkSession, f"{base.rstrip('/')}/_commits", [version])
     return path
 
 
+def append_lines(spark: SparkSession, path: str, values: Sequence[str]) -> None:
+    """Append text lines to an append-only log folder in one small write.
+
+    The rows are literals built on the JVM side, so no Python worker is needed."""
+    rows = F.inline(F.array(*[F.struct(F.lit(v).alias("value")) for v in values]))
+    spark.range(1).select(rows).coalesce(1).write.mode("append").text(path)
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
     """Newest committed version id, or None when nothing was published yet."""
     try:
