@@ -58,14 +58,28 @@ def current_shipments(df: DataFrame) -> DataFrame:
 
 def trailing_window(df: DataFrame, as_of: dt.date | str, days: int = 30,
                     date_col: str = "event_date") -> DataFrame:
-    """Rows whose date lies from ``as_of - days`` to ``as_of`` inclusive.
-
-    A plain range predicate, so it is pushed into the Parquet scan.
-    """
+    """Rows whose date lies from ``as_of - days`` to ``as_of`` inclusive."""
     end = F.lit(as_of).cast("date")
     return df.where(F.col(date_col).between(F.date_sub(end, days), end))
 
 
+def raw_event_window(raw: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Pre-filter landed records, on their raw columns, to those whose normalised
+    event date can fall in the trailing window.
+
+    The normalised date is the date of event_timestamp (cutting seconds never
+    changes it), or the landed event_date when the timestamp is null, so this
+    is exact; being plain comparisons on stored columns it is pushed into the
+    Parquet scan and skips row groups outside the window."""
+    end = dt.date.fromisoformat(str(as_of))
+    start = end - dt.timedelta(days=days)
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    ts, ed = F.col("event_timestamp"), F.col("event_date")
+    return raw.where(((ts >= lo) & (ts < hi))
+                     | (ts.isNull() & (ed >= F.lit(start)) & (ed <= F.lit(end))))
+
+
 def lookup_route_difficulty(shipments: DataFrame, routes: DataFrame) -> DataFrame:
     """Replace route_difficulty_index with the routes table's value for the exact
     directed (origin, destination); keep the record's own as source_difficulty.

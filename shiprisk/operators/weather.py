@@ -95,6 +95,23 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
             .select("fetch_id", "city", "fetched_at", "status"))
 
 
+def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, failed): status exactly 200, and every other status (null included)
+    with its city and status.  The two filters are complementary, so every
+    response lands on exactly one side."""
+    ok = F.col("status").eqNullSafe(200)
+    return responses.where(ok), responses.where(~ok).select("fetch_id", "city", "fetched_at", "status")
+
+
+def fill_missing_measurements(weather: DataFrame, value: float = 0.0) -> DataFrame:
+    """Replace null rain, wind and temperature with ``value`` (a day without
+    readings then grades as calm)."""
+    out = weather
+    for _, name in DAILY_METRICS:
+        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(float(value))))
+    return out
+
+
 def quarantined_responses(classified: DataFrame) -> DataFrame:
     """Status-200 responses that cannot be flattened, with the reason."""
     return (classified.where(F.col("verdict").isin(*MALFORMED_VERDICTS))

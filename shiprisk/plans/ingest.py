@@ -100,8 +100,12 @@ def shipments_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def shipments_trailing_window(spark: SparkSession, tables_dir: str,
                               as_of: dt.date | str = "2025-06-30", days: int = 30) -> DataFrame:
-    """Records whose event date lies in the trailing window a daily run covers."""
-    return ship_ops.trailing_window(inputs.shipments_ingested(spark, tables_dir), as_of, days)
+    """Records whose event date lies in the trailing window a daily run covers.
+
+    The window is applied to the raw columns first (pushed into the scan), then
+    exactly on the normalised event date."""
+    raw = ship_ops.raw_event_window(tables.shipments(spark, tables_dir), as_of, days)
+    return ship_ops.trailing_window(ship_ops.normalize_shipments(tables.spread(raw)), as_of, days)
 
 
 def route_difficulty_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,10 @@ def scored_batch(records: DataFrame, severity: DataFrame) -> DataFrame:
     scored = joined.withColumn("delay_risk_score",
                                delay_risk_score("weather_severity_score", "route_difficulty_index"))
     hidden = [F.col(c).alias(f"_v_{c}") for c in ("ingested_at",) + ship_ops.VERSION_TIE_BREAK]
-    return scored.select(*schemas.FACT_COLUMNS, *hidden)
+    # the event day is a function of the record key, so all versions of a
+    # record live in the same day of the day-partitioned warehouse table
+    day = F.col("event_timestamp").cast("date").alias("_event_day")
+    return scored.select(*schemas.FACT_COLUMNS, *hidden, day)
 
 
 def hidden_version_order():
@@ -128,5 +131,9 @@ def warehouse_upsert(spark: SparkSession, tables_dir: str, warehouse=None,
         if None in step:
             cond = cond | F.col("_landing_day").isNull()
         batch = scored_batch(landed.where(cond).drop("_landing_day"), severity)
-        wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order())
+        if isinstance(wh, LakeWarehouse):
+            wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order(),
+                     day_col="_event_day")
+        else:
+            wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order())
     return wh.read(FACT_TABLE)

@@ -23,6 +23,7 @@ from shiprisk.operators import weather as weather_ops
 from shiprisk.plans.ingest import land_weather
 from shiprisk.session import new_run_dir
 from shiprisk.sources import datasets, tables
+from shiprisk.sources.day_tables import DayPartitionedTable
 from shiprisk.sources.warehouse import LakeWarehouse
 
 
@@ -78,7 +79,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "
         datasets.publish(weather_ops.latest_weather(daily), f"{root}/weather_latest")
 
     def shipments_step():
-        landed = tables.shipments(spark, tables_dir).where(F.col("ingested_at") < end)
+        landed = ship_ops.raw_event_window(
+            tables.shipments(spark, tables_dir).where(F.col("ingested_at") < end), day, 30)
         window = ship_ops.trailing_window(ship_ops.normalize_shipments(landed), day, 30)
         datasets.publish(window, f"{root}/shipments")
 
@@ -97,54 +99,18 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "
     return wh.read(schemas.FACT_TABLE)
 
 
-class DayPartitionedFact:
-    """The fact stored per event day, each day replaceable on its own.
-
-    A rewrite of some days lands in a new folder (partitioned by event_day) and
-    then appends one manifest row per rewritten day; readers take the newest
-    manifest row of each day.  Nothing is overwritten, so a stopped rewrite is
-    never visible."""
+class DayPartitionedFact(DayPartitionedTable):
+    """The fact stored per event day (see :class:`DayPartitionedTable`)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_manifest")
-        except AnalysisException:
-            return None
+        super().__init__(spark, root, schemas.FACT)
 
     def rewrite_days(self, rows: DataFrame, days: list, day_col: str = "event_day") -> None:
-        folder = f"{self.root}/writes/{time.time_ns():020d}"
-        rows.repartition(day_col).write.mode("errorifexists").partitionBy(day_col).parquet(folder)
-        # the day folders that received rows, from the written partition values
-        try:
-            written = {r[0] for r in self.spark.read.parquet(folder).select(day_col).distinct().collect()}
-        except AnalysisException:
-            written = set()
-        seq = time.time_ns()
-        entries = []
-        for d in days:
-            path = None
-            if d in written:
-                part = "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
-                path = f"{folder}/{day_col}={part}"
-            entries.append((d, path, seq))
-        (self.spark.createDataFrame(entries, f"{day_col} date, path string, seq long").coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_manifest"))
-
-    def read(self) -> DataFrame:
-        manifest = self._manifest()
-        if manifest is None:
-            return self.spark.createDataFrame([], schemas.FACT)
-        w = Window.partitionBy("event_day").orderBy(F.col("seq").desc())
-        # one manifest row per event day: bounded by the calendar, not the data
-        paths = [r[0] for r in manifest.withColumn("_rn", F.row_number().over(w))
-                 .where((F.col("_rn") == 1) & F.col("path").isNotNull()).select("path").collect()]
-        if not paths:
-            return self.spark.createDataFrame([], schemas.FACT)
-        return self.spark.read.schema(schemas.FACT).parquet(*paths)
+        super().rewrite_days(rows, days, day_col)
+
+    def read(self, days=None) -> DataFrame:
+        out = super().read(days)
+        return out if out is not None else self.spark.createDataFrame([], schemas.FACT)
 
 
 def _landing_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:

@@ -38,6 +38,19 @@ def build_session(app: str = "shiprisk", master: str | None = None,
     return builder.getOrCreate()
 
 
+def object_store_conf(endpoint: str, access_key: str, secret_key: str,
+                      path_style: bool = True) -> dict[str, str]:
+    """Session settings for an S3-compatible object store reached through S3A
+    (custom endpoint, caller-supplied keys, path-style addressing)."""
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when the session has none."""
     value = spark.conf.get("spark.checkpoint.dir", None)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiprisk.sources import datasets, jdbc
+from shiprisk.sources.day_tables import DayPartitionedTable
 
 HIDDEN_PREFIX = "_"
 
@@ -42,7 +43,9 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame, keys: Sequence[st
 
 
 class LakeWarehouse:
-    """Warehouse tables as versioned Parquet datasets under ``root``."""
+    """Warehouse tables as Parquet under ``root``: whole-table versioned datasets,
+    or, for tables merged by day, day-partitioned tables whose merges rewrite
+    only the days a batch touches."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,13 +54,20 @@ class LakeWarehouse:
     def _base(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _days(self, name: str) -> DayPartitionedTable:
+        return DayPartitionedTable(self.spark, f"{self._base(name)}/by_day")
+
     def exists(self, name: str) -> bool:
-        return datasets.current_version(self.spark, self._base(name)) is not None
+        return (datasets.current_version(self.spark, self._base(name)) is not None
+                or self._days(name).exists())
 
     def replace(self, name: str, df: DataFrame) -> None:
         datasets.publish(df, self._base(name), "parquet")
 
     def read_stored(self, name: str) -> DataFrame:
+        by_day = self._days(name).read()
+        if by_day is not None:
+            return by_day
         return datasets.read_current(self.spark, self._base(name), "parquet")
 
     def read(self, name: str) -> DataFrame:
@@ -72,9 +82,23 @@ class LakeWarehouse:
         return self.read(name)
 
     def merge(self, name: str, batch: DataFrame, keys: Sequence[str],
-              order: Sequence[F.Column]) -> None:
-        stored = self.read_stored(name) if self.exists(name) else None
-        self.replace(name, merge_versions(stored, batch, keys, order))
+              order: Sequence[F.Column], day_col: str | None = None) -> None:
+        """Upsert ``batch`` by ``keys`` keeping the row first in ``order``.
+
+        With ``day_col`` (a hidden column that is a function of the key, such
+        as the event day) the table is stored per day and only the days present
+        in the batch are read and rewritten."""
+        if day_col is None:
+            stored = self.read_stored(name) if self.exists(name) else None
+            self.replace(name, merge_versions(stored, batch, keys, order))
+            return
+        table = self._days(name)
+        batch = batch.checkpoint(eager=True)
+        # one row per touched day: bounded by the calendar
+        days = [r[0] for r in batch.select(day_col).distinct().collect()]
+        stored = table.read(days)
+        merged = merge_versions(stored, batch, keys, order)
+        table.rewrite_days(merged, days, day_col)
 
 
 class JdbcWarehouse:

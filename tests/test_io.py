@@ -81,3 +81,17 @@ def test_fetch_returns_errors_as_rows(spark):
     got = {r.city: (r.status, r.body) for r in fetch_weather(reqs, _FakeService(), concurrency=2).collect()}
     assert got == {"A": (200, '{"daily": {"time": []}}'), "B": (503, "<html>busy</html>"),
                    "C": (None, None), "D": (None, None)}
+
+
+def test_day_partitioned_merge_rewrites_only_touched_days(spark, scratch):
+    wh = LakeWarehouse(spark, f"{scratch}/wh")
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    first = spark.createDataFrame([(1, "a", 5, d1), (2, "b", 5, d2), (3, "n", 1, None)],
+                                  "k int, v string, _ver int, _day date")
+    later = spark.createDataFrame([(1, "z", 9, d1), (2, "old", 1, d2)], "k int, v string, _ver int, _day date")
+    for batch in (first, later, later):
+        wh.merge("t", batch, ["k"], [F.col("_ver").desc()], day_col="_day")
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "z"), (2, "b"), (3, "n")]
+    only_d1 = spark.createDataFrame([(4, "q", 1, d1)], "k int, v string, _ver int, _day date")
+    wh.merge("t", only_d1, ["k"], [F.col("_ver").desc()], day_col="_day")
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "z"), (2, "b"), (3, "n"), (4, "q")]

@@ -93,3 +93,19 @@ def test_quarantine_reasons(spark):
                                                                       routes).collect()}
     assert report["any"] == 4 and report["bad_delay"] == 2 and report["missing_time"] == 1
     assert len(report) == 8
+
+
+def test_raw_prefilter_matches_exact_window(spark):
+    as_of = dt.date(2025, 6, 30)
+    rows = [_row(sid="a", ts=TS(2025, 5, 31, 0, 0, 0), date=None),
+            _row(sid="b", ts=TS(2025, 5, 30, 23, 59, 59, 900000), date=dt.date(2025, 6, 1)),
+            _row(sid="c", ts=TS(2025, 6, 30, 23, 59, 59, 999999), date=None),
+            _row(sid="d", ts=TS(2025, 7, 1, 0, 0, 0), date=dt.date(2025, 6, 30)),
+            _row(sid="e", ts=None, date=dt.date(2025, 6, 15)),
+            _row(sid="f", ts=None, date=dt.date(2025, 7, 15)),
+            _row(sid="g", ts=None, date=None)]
+    df = _ship(spark, rows)
+    exact = s.trailing_window(s.normalize_shipments(df), as_of, 30)
+    fast = s.trailing_window(s.normalize_shipments(s.raw_event_window(df, as_of, 30)), as_of, 30)
+    assert sorted(r.shipment_id for r in fast.collect()) == sorted(r.shipment_id for r in exact.collect()) \
+        == ["a", "c", "e"]

@@ -111,3 +111,13 @@ def test_severity_table(spark):
                                    "city string, date date, precipitation_mm double, max_wind_kmh double, "
                                    "max_temp_c double")
     assert w.severity_daily(latest).select(F.col("weather_severity_score")).first()[0] == 5
+
+
+def test_split_and_fill(spark):
+    rows = [(1, "A", AT, 200, "{}"), (2, "B", AT, 204, ""), (3, "C", AT, None, None), (4, "D", AT, 503, "x")]
+    good, failed = w.split_responses(_responses(spark, rows))
+    assert [r.fetch_id for r in good.collect()] == [1]
+    assert sorted((r.fetch_id, r.status) for r in failed.collect()) == [(2, 204), (3, None), (4, 503)]
+    weather = spark.createDataFrame([("A", dt.date(2025, 1, 1), None, 3.0, None)], schemas.WEATHER_BRONZE)
+    filled = w.fill_missing_measurements(weather).first()
+    assert (filled.precipitation_mm, filled.max_wind_kmh, filled.max_temp_c) == (0.0, 3.0, 0.0)
