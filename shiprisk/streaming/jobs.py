@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from shiprisk import schemas
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
+from shiprisk.sources import tables
 from shiprisk.streaming import shipments as ss
 from shiprisk.streaming import weather as sw
 
@@ -16,8 +17,22 @@ from shiprisk.streaming import weather as sw
 LATE_ROWS = T.StructType(schemas.SHIPMENTS.fields + [T.StructField("window_start", T.TimestampNTZType())])
 
 
+def table_stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file name filter) to stream a raw table from.
+
+    A table stored as a folder of part files is streamed from its folder; a
+    table stored as one file is streamed from the enclosing folder, filtered to
+    that file name (a stream source must be a folder)."""
+    path = tables.table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
+        return tables_dir, f"{name}.parquet"
+    return path, None
+
+
 def _shipments_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ss.landing_stream(spark, tables_dir, file_glob="shipments.parquet")
+    folder, name_filter = table_stream_location(spark, tables_dir, "shipments")
+    return ss.landing_stream(spark, folder, file_glob=name_filter)
 
 
 def streaming_shipments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +89,7 @@ def streaming_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current weather table maintained from the response stream."""
     run = new_run_dir(spark, "streaming_weather")
-    stream = sw.responses_stream(spark, tables_dir, file_glob="weather_responses.parquet")
+    folder, name_filter = table_stream_location(spark, tables_dir, "weather_responses")
+    stream = sw.responses_stream(spark, folder, file_glob=name_filter)
     sw.weather_upsert_stream(stream, run, f"{run}/checkpoint").awaitTermination()
     return sw.read_weather(spark, run)
