@@ -120,16 +120,40 @@ def _landing_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:
             .orderBy("d").collect()]
 
 
-def refresh_landings(spark: SparkSession, tables_dir: str, store: DayPartitionedFact,
+class IncrementalState:
+    """State of the incremental refresh, each part stored per day:
+
+    * ``shipments`` -- the current version of every record, by event date;
+    * ``weather``   -- the current row of every city-day, by date;
+    * ``fact``      -- the scored fact, by event date.
+
+    A step reads and rewrites only the days its landings touch, so its cost
+    follows the size of the landings, not the history."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.shipments = DayPartitionedTable(spark, f"{root}/shipments_current", schemas.SHIPMENTS)
+        self.weather = DayPartitionedTable(spark, f"{root}/weather_current")
+        self.fact = DayPartitionedFact(spark, f"{root}/fact")
+
+
+def _day_filter(column: str, days: list) -> "F.Column":
+    known = [d for d in days if d is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if None in days:
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def refresh_landings(spark: SparkSession, tables_dir: str, state: IncrementalState,
                      landings: list[dt.date]) -> None:
-    """Recompute the stored fact for every event day touched by the given landing days.
-
-    Touched days are the event dates of the records and the dates covered by the
-    weather responses that landed on those days; each is recomputed as the
-    current-version fact over everything landed up to the end of the last one.
-    A daily run passes one landing day; a catch-up run passes all pending days
-    at once, which gives the same stored fact because the version rules do not
-    depend on the order in which landings are applied."""
+    """Apply the records and weather responses that landed on the given days.
+
+    Touched days are the event dates of the landed records and the dates
+    covered by the landed responses.  The stored current shipments and current
+    weather of those days are merged with the landings (version rules that do
+    not depend on order), and the fact of those days is recomputed from the
+    merged state; other days are left as stored.  A daily run passes one
+    landing day; a catch-up run passes all pending days at once."""
     if not landings:
         return
     start = F.lit(min(landings)).cast("timestamp_ntz")
@@ -137,33 +161,39 @@ def refresh_landings(spark: SparkSession, tables_dir: str, store: DayPartitioned
     in_batch = F.col("_landing").isin(list(landings))
     raw_ship = tables.shipments(spark, tables_dir)
     raw_resp = tables.weather_responses(spark, tables_dir)
-    batch_ship = ship_ops.normalize_shipments(
+    batch_ship = ship_ops.normalize_shipments(tables.spread(
         raw_ship.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
         .withColumn("_landing", F.col("ingested_at").cast("date")).where(in_batch).drop("_landing"))
+    ).checkpoint(eager=True)
     batch_weather = weather_ops.weather_ingest(
         raw_resp.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-        .withColumn("_landing", F.col("fetched_at").cast("date")).where(in_batch).drop("_landing"))
-    touched = (batch_ship.select(F.col("event_date").alias("d"))
-               .unionByName(batch_weather.select(F.col("date").alias("d"))).distinct())
+        .withColumn("_landing", F.col("fetched_at").cast("date")).where(in_batch).drop("_landing")
+    ).checkpoint(eager=True)
     # one row per touched calendar day: bounded by the calendar, not the data
-    days = [r[0] for r in touched.collect()]
+    ship_days = [r[0] for r in batch_ship.select("event_date").distinct().collect()]
+    weather_days = [r[0] for r in batch_weather.select("date").distinct().collect()]
+    if ship_days:
+        merged = ship_ops.merge_current_shipments(state.shipments.read(ship_days), batch_ship)
+        state.shipments.rewrite_days(merged, ship_days, "event_date")
+    if weather_days:
+        stored = state.weather.read(weather_days)
+        merged = weather_ops.merge_latest_weather(stored, batch_weather)
+        state.weather.rewrite_days(merged, weather_days, "date")
+    days = sorted(set(ship_days) | set(weather_days), key=lambda d: (d is None, d))
     if not days:
         return
-    known = [d for d in days if d is not None]
-    day_filter = F.col("event_date").isin(known) if known else F.lit(False)
-    if None in days:
-        day_filter = day_filter | F.col("event_date").isNull()
-    landed = ship_ops.normalize_shipments(raw_ship.where(F.col("ingested_at") < end)).where(day_filter)
-    weather = weather_ops.latest_weather(
-        weather_ops.weather_ingest(raw_resp.where(F.col("fetched_at") < end))
-        .where(F.col("date").isin(known) if known else F.lit(False)))
-    joined = fact_ops.join_origin_weather(ship_ops.current_shipments(landed),
-                                          weather_ops.severity_daily(weather))
-    rows = (joined.withColumn("event_day", F.col("event_date"))
-            .withColumn("delay_risk_score",
-                        delay_risk_score("weather_severity_score", "route_difficulty_index"))
-            .select(*schemas.FACT_COLUMNS, "event_day"))
-    store.rewrite_days(rows, days)
+    current = state.shipments.read(days)
+    weather = state.weather.read(days)
+    if current is None or weather is None:
+        rows = spark.createDataFrame([], schemas.FACT).withColumn("event_day", F.lit(None).cast("date"))
+    else:
+        joined = fact_ops.join_origin_weather(current.where(_day_filter("event_date", days)),
+                                              weather_ops.severity_daily(weather))
+        rows = (joined.withColumn("event_day", F.col("event_date"))
+                .withColumn("delay_risk_score",
+                            delay_risk_score("weather_severity_score", "route_difficulty_index"))
+                .select(*schemas.FACT_COLUMNS, "event_day"))
+    state.fact.rewrite_days(rows, days)
 
 
 def fact_incremental_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -175,12 +205,12 @@ def fact_incremental_refresh(spark: SparkSession, tables_dir: str, out_dir: str
     at once by default, the catch-up mode); each processed day is logged after
     its step is stored, so a restart resumes after the last logged one."""
     root = (out_dir or new_run_dir(spark, "fact_incremental")).rstrip("/")
-    store = DayPartitionedFact(spark, f"{root}/fact")
+    state = IncrementalState(spark, root)
     done = _logged(spark, root, "landings")
     pending = [d for d in _landing_days(spark, tables_dir) if d.isoformat() not in done]
     size = landings_per_step or max(len(pending), 1)
     for i in range(0, len(pending), size):
         step = pending[i:i + size]
-        refresh_landings(spark, tables_dir, store, step)
+        refresh_landings(spark, tables_dir, state, step)
         _append_log(spark, root, "landings", *[landing.isoformat() for landing in step])
-    return store.read()
+    return state.fact.read()
