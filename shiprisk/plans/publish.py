@@ -14,7 +14,6 @@ from shiprisk.operators import reconcile
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import validation
 from shiprisk.plans import inputs
-from shiprisk.plans.scoring import publish_fact
 from shiprisk.session import new_run_dir
 from shiprisk.sources import datasets
 from shiprisk.sources.warehouse import LakeWarehouse

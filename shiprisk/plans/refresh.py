@@ -8,11 +8,10 @@ stopped and a rerun never publishes a partial table.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk import schemas
@@ -136,7 +135,7 @@ class IncrementalState:
         self.fact = DayPartitionedFact(spark, f"{root}/fact")
 
 
-def _day_filter(column: str, days: list) -> "F.Column":
+def _day_filter(column: str, days: list) -> Column:
     known = [d for d in days if d is not None]
     cond = F.col(column).isin(known) if known else F.lit(False)
     if None in days:

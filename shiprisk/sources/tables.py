@@ -39,10 +39,13 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs of real size come in many splits and are returned as they are, so
     the extra shuffle only ever happens on small inputs.  Projections and
     filters are still pushed into the scan below the shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (remote clients) keep the input as it is
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def shipments(spark: SparkSession, root: str) -> DataFrame:

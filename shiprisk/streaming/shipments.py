@@ -57,17 +57,20 @@ def ingest_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
 
 
 def _first_landing(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.exists
+    if state.exists:
+        for _ in pdfs:
+            pass
+        return
     earliest = None
     for pdf in pdfs:
-        if seen or pdf.empty:
+        if len(pdf) == 0:
             continue
-        row = pdf.loc[[pdf["ingested_at"].idxmin()]]
+        row = pdf.iloc[[int(pdf["ingested_at"].to_numpy().argmin())]] if len(pdf) > 1 else pdf
         if earliest is None or row["ingested_at"].iloc[0] < earliest["ingested_at"].iloc[0]:
             earliest = row
-    if not seen and earliest is not None:
+    if earliest is not None:
         state.update((True,))
-        yield earliest[schemas.SHIPMENT_COLUMNS]
+        yield earliest
 
 
 def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
@@ -78,7 +81,7 @@ def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     A per-content state flag (in the state store, checkpointed) remembers what
     was emitted, so copies landing in later batches or after a restart are
     dropped; within a batch the earliest ingested_at wins."""
-    normalized = ship_ops.normalize_shipments(stream)
+    normalized = ship_ops.normalize_shipments(stream).select(*schemas.SHIPMENT_COLUMNS)
     deduped = normalized.groupBy(*CONTENT_COLUMNS).applyInPandasWithState(
         _first_landing, schemas.SHIPMENTS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     return _file_sink(deduped, sink_dir, checkpoint, available_now)
