@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from shiprisk.functions.scoring import is_delayed, risk_bucket
 from shiprisk.functions.stats import pearson, round_half_even
@@ -273,12 +272,23 @@ def validation_report(fact: DataFrame) -> DataFrame:
     return b.unionByName(c).unionByName(t)
 
 
-def _poisson_weights(seed: int):
-    @pandas_udf("long")
-    def draw(n: pd.Series, b: pd.Series) -> pd.Series:
-        rng = np.random.default_rng([seed, int(b.iloc[0]) if len(b) else 0, len(n)])
-        return pd.Series(rng.poisson(n.to_numpy(dtype="float64")), dtype="int64")
-    return draw
+def _replicate_fit(seed: int):
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        b = int(pdf["b"].iloc[0])
+        pts = pdf.sort_values(["px", "py"], kind="mergesort")
+        rng = np.random.default_rng([seed, b])
+        w = rng.poisson(pts["n"].to_numpy(dtype="float64")).astype("float64")
+        x, y = pts["px"].to_numpy(), pts["py"].to_numpy()
+        sw = w.sum()
+        if sw < 2:
+            return pd.DataFrame({"b": [b], "slope": [np.nan], "intercept": [np.nan]})
+        mx, my = (w * x).sum() / sw, (w * y).sum() / sw
+        sxx = (w * (x - mx) ** 2).sum()
+        if sxx <= 0:
+            return pd.DataFrame({"b": [b], "slope": [np.nan], "intercept": [np.nan]})
+        slope = (w * (x - mx) * (y - my)).sum() / sxx
+        return pd.DataFrame({"b": [b], "slope": [slope], "intercept": [my - slope * mx]})
+    return fit
 
 
 def trend_band_bootstrap(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET,
@@ -290,24 +300,18 @@ def trend_band_bootstrap(df: DataFrame, x: str = "delay_risk_score", y: str = TA
 
     Resampling uses the Poisson bootstrap on the distinct (x, y) points: a point
     seen n times gets weight Poisson(n) in each replicate, the same distribution
-    as resampling rows, without replicating any row.  The replicate fits are
-    weighted sums grouped by replicate; the band is the exact percentile over
-    replicates."""
+    as resampling rows, without replicating any row.  Each replicate is one
+    group (its rows are the distinct points, a number bounded by the score
+    levels and delay values), fitted with weights drawn from a generator seeded
+    by (seed, replicate), so the band does not depend on partitioning.  The band
+    is the exact percentile of the replicate lines at each grid x."""
     spark = df.sparkSession
     points = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
               .groupBy(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"))
               .agg(F.count(F.lit(1)).alias("n")))
     reps = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-    weighted = reps.withColumn("w", _poisson_weights(seed)(F.col("n"), F.col("b")).cast("double"))
-    w, px, py = F.col("w"), F.col("px"), F.col("py")
-    fits = (weighted.groupBy("b")
-            .agg(F.sum(w).alias("sw"), F.sum(w * px).alias("sx"), F.sum(w * py).alias("sy"),
-                 F.sum(w * px * px).alias("sxx"), F.sum(w * px * py).alias("sxy")))
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
-    slope = (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")) / sxx_c
-    fits = (fits.where((F.col("sw") >= 2) & (sxx_c > 1e-12 * F.col("sxx")))
-            .withColumn("slope", slope)
-            .withColumn("intercept", F.col("sy") / F.col("sw") - F.col("slope") * F.col("sx") / F.col("sw")))
+    fits = (reps.groupBy("b").applyInPandas(_replicate_fit(seed), "b long, slope double, intercept double")
+            .where(~F.isnan("slope")))
     grid_df = _grid(spark, grid)
     curves = fits.select("b", "slope", "intercept",
                          F.explode(F.array(*[F.lit(float(g)) for g in grid])).alias("x"))

@@ -84,7 +84,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "
         datasets.publish(window, f"{root}/shipments")
 
     def fact_step():
-        latest = datasets.read_current(spark, f"{root}/weather_latest")
+        # only the window's dates can match a shipment of the window
+        latest = ship_ops.trailing_window(datasets.read_current(spark, f"{root}/weather_latest"),
+                                          day, 30, date_col="date")
         shipments = datasets.read_current(spark, f"{root}/shipments", schema=schemas.SHIPMENTS)
         fact = fact_ops.build_fact(shipments, weather_ops.severity_daily(latest))
         datasets.publish(fact, f"{root}/fact")

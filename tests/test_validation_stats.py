@@ -110,6 +110,11 @@ def test_bootstrap_band_brackets_the_line(spark):
     sev, diff, delay, score = _sample(4)
     fact = _fact(spark, [(int(d), int(s), int(f), float(c)) for d, s, f, c in zip(delay, sev, diff, score)])
     boot = {round(r.x, 1): r for r in v.trend_band_bootstrap(fact, n_boot=200).collect()}
+    # the band does not depend on how the data is partitioned
+    again = {round(r.x, 1): r for r in v.trend_band_bootstrap(fact.repartition(3), n_boot=200).collect()}
+    for x0, row in boot.items():
+        assert (row.lower, row.upper) == (again[x0].lower, again[x0].upper)
+        assert math.isclose(row.fitted, again[x0].fitted, rel_tol=1e-12)
     hc = {round(r.x, 1): r for r in v.trend_band(fact).collect()}
     assert len(boot) == 21
     for x0 in (1.0, 3.0, 5.0):
