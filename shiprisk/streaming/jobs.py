@@ -48,7 +48,7 @@ def streaming_dedup_shipments(spark: SparkSession, tables_dir: str) -> DataFrame
     run = new_run_dir(spark, "streaming_dedup")
     ss.dedup_stream(_shipments_source(spark, tables_dir), f"{run}/dedup",
                     f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(schemas.SHIPMENTS).parquet(f"{run}/dedup")
+    return ss.read_deduplicated(spark, f"{run}/dedup")
 
 
 def streaming_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

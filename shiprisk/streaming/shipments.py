@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shiprisk import schemas
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators.quality import CONTENT_COLUMNS
+from shiprisk.sources.day_tables import DayPartitionedTable
 
 HOUR_MICROS = 3_600_000_000
 
@@ -56,21 +54,31 @@ def ingest_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     return _file_sink(ship_ops.normalize_shipments(stream), sink_dir, checkpoint, available_now)
 
 
-def _first_landing(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in pdfs:
-            pass
+def dedup_batch(batch: DataFrame, store: DayPartitionedTable) -> None:
+    """Add a batch's first landings to the deduplicated table.
+
+    Within the batch the earliest ingested_at of each record content wins (one
+    hash aggregation; a record replayed many times collapses map-side).  The
+    content includes event_date, so a record and all its copies live in the
+    same day of the stored table: only the batch's days are read, records
+    already stored are removed with a null-safe anti join, and those days are
+    rewritten.  A replayed batch therefore changes nothing."""
+    firsts = (batch.groupBy(*CONTENT_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+              .select(*schemas.SHIPMENT_COLUMNS)).checkpoint(eager=True)
+    # one row per touched event date: bounded by the calendar
+    days = [r[0] for r in firsts.select("event_date").distinct().collect()]
+    if not days:
         return
-    earliest = None
-    for pdf in pdfs:
-        if len(pdf) == 0:
-            continue
-        row = pdf.iloc[[int(pdf["ingested_at"].to_numpy().argmin())]] if len(pdf) > 1 else pdf
-        if earliest is None or row["ingested_at"].iloc[0] < earliest["ingested_at"].iloc[0]:
-            earliest = row
-    if earliest is not None:
-        state.update((True,))
-        yield earliest
+    stored = store.read(days)
+    if stored is None:
+        store.rewrite_days(firsts, days, "event_date")
+        return
+    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in CONTENT_COLUMNS])
+    cond = [firsts[c].eqNullSafe(s[f"_s_{c}"]) for c in CONTENT_COLUMNS]
+    new = firsts.join(s, cond, "left_anti")
+    if new.isEmpty():
+        return
+    store.rewrite_days(stored.select(*schemas.SHIPMENT_COLUMNS).unionByName(new), days, "event_date")
 
 
 def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
@@ -78,13 +86,22 @@ def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     """Keep the first landing of each record content (all columns but ingested_at,
     nulls equal); replays and re-sends are dropped, corrections kept.
 
-    A per-content state flag (in the state store, checkpointed) remembers what
-    was emitted, so copies landing in later batches or after a restart are
-    dropped; within a batch the earliest ingested_at wins."""
-    normalized = ship_ops.normalize_shipments(stream).select(*schemas.SHIPMENT_COLUMNS)
-    deduped = normalized.groupBy(*CONTENT_COLUMNS).applyInPandasWithState(
-        _first_landing, schemas.SHIPMENTS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return _file_sink(deduped, sink_dir, checkpoint, available_now)
+    Micro-batches arrive in landing order and are applied one after another by
+    :func:`dedup_batch`, whose result does not depend on batch sizes or on a
+    batch being replayed after a restart.  Read the result with
+    :func:`read_deduplicated`."""
+    store = DayPartitionedTable(stream.sparkSession, sink_dir, schemas.SHIPMENTS)
+    normalized = ship_ops.normalize_shipments(stream)
+    writer = (normalized.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: dedup_batch(df, store)))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_deduplicated(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The table kept by :func:`dedup_stream`."""
+    out = DayPartitionedTable(spark, sink_dir, schemas.SHIPMENTS).read()
+    return out if out is not None else spark.createDataFrame([], schemas.SHIPMENTS)
 
 
 def fact_stream(stream: DataFrame, severity: DataFrame, sink_dir: str, checkpoint: str,

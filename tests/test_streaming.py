@@ -57,7 +57,7 @@ def test_dedup_keeps_first_landing_and_corrections(spark, scratch):
     rows = _rows()
     _land(spark, f"{scratch}/landing", rows)
     ss.dedup_stream(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    out = spark.read.parquet(f"{scratch}/out")
+    out = ss.read_deduplicated(spark, f"{scratch}/out")
     assert out.count() == len(rows) - 1
     first = out.where("shipment_id = 'id00'").first()
     assert first.ingested_at == TS(2025, 1, 1, 8, 30, 0, 500000)
