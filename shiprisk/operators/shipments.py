@@ -33,10 +33,10 @@ def normalize_shipments(df: DataFrame, keep_extra: bool = False) -> DataFrame:
     Columns beyond the shipment schema are dropped unless ``keep_extra``.
     """
     cut = to_whole_second("event_timestamp")
-    out = (df.withColumn("event_timestamp", cut)
-           .withColumn("event_date", F.when(F.col("event_timestamp").isNull(), F.col("event_date"))
-                       .otherwise(F.col("event_timestamp").cast("date"))))
-    return out if keep_extra else out.select(*SHIPMENT_COLUMNS)
+    day = F.when(F.col("event_timestamp").isNull(), F.col("event_date")).otherwise(cut.cast("date"))
+    columns = df.columns if keep_extra else SHIPMENT_COLUMNS
+    return df.select(*[cut.alias(c) if c == "event_timestamp" else day.alias(c) if c == "event_date"
+                       else F.col(c) for c in columns])
 
 
 def version_order() -> list[Column]:

@@ -192,15 +192,13 @@ def weighting_correlations(moments: DataFrame, steps: int) -> DataFrame:
     S_yy = sum m2 + sum n (mean_y - y)^2.
     """
     all_rows = Window.partitionBy()
-    m = (moments
-         .withColumn("_ybar", F.sum(F.col("n") * F.col("mean_y")).over(all_rows)
-                     / F.sum("n").over(all_rows))
-         .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(steps))))
-         .withColumn("weather_weight", F.col("k").cast("double") / F.lit(float(steps)))
-         .withColumn("route_weight", F.lit(1.0) - F.col("weather_weight"))
-         .withColumn("s", F.round(F.col("weather_weight") * F.col("weather_severity_score")
-                                  + F.col("route_weight") * F.col("route_difficulty_index"), 2))
-         .withColumn("dy", F.col("mean_y") - F.col("_ybar")))
+    ybar = F.sum(F.col("n") * F.col("mean_y")).over(all_rows) / F.sum("n").over(all_rows)
+    base = moments.select("*", (F.col("mean_y") - ybar).alias("dy"),
+                          F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("k"))
+    w = F.col("k").cast("double") / F.lit(float(steps))
+    m = base.select("*", w.alias("weather_weight"), (F.lit(1.0) - w).alias("route_weight"),
+                    F.round(w * F.col("weather_severity_score")
+                            + (F.lit(1.0) - w) * F.col("route_difficulty_index"), 2).alias("s"))
     agg = m.groupBy("k", "weather_weight", "route_weight").agg(
         F.sum("n").alias("N"),
         F.sum(F.col("n") * F.col("s")).alias("sum_s"),

@@ -78,9 +78,9 @@ def classify_responses(responses: DataFrame, body: str = "body", status: str = "
                .when(missing, F.lit("missing_metric"))
                .when(short, F.lit("short_metric"))
                .otherwise(F.lit("ok")))
-    df = df.withColumn("verdict", verdict)
-    df = df.withColumn("n_days", F.when(F.col("verdict") == "ok", n_time).otherwise(F.lit(0)))
-    return df.drop(_PARSED, "_ok")
+    keep = [c for c in df.columns if c not in (_PARSED, "_ok")]
+    return df.select(*keep, verdict.alias("verdict"),
+                     F.when(verdict == "ok", n_time).otherwise(F.lit(0)).alias("n_days"))
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
