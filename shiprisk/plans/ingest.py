@@ -4,6 +4,7 @@ bronze shipments, and the current-version tables built from them."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shiprisk.operators import weather as weather_ops
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import csv, datasets, tables
+from shiprisk.sources.weather_service import Transport, fetch_weather, http_transport
 
 FORECAST_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
 
@@ -132,3 +134,23 @@ def shipments_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str
     base = out_dir or f"{new_run_dir(spark, 'shipments_csv')}/shipments_csv"
     path = csv.csv_sink(inputs.shipments_ingested(spark, tables_dir), base, schemas.SHIPMENT_COLUMNS)
     return csv.csv_scan(spark, path, schemas.SHIPMENTS)
+
+
+def fetch_weather_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            base: str = FORECAST_ENDPOINT, transport: Transport = http_transport,
+                            timeout: float = 10.0, concurrency: int = 8) -> DataFrame:
+    """Call the weather service once per location and land the answers as a new
+    version of a responses table (fetch_id, city, fetched_at, status, body).
+
+    Calls have side effects, so the answers are landed before anything reads
+    them; timeouts and connection errors are rows with a null status.  A fetch
+    id is a 64-bit hash of a per-run token, the city and the row id."""
+    out = out_dir or f"{new_run_dir(spark, 'weather_fetch')}/responses"
+    requests = weather_ops.weather_request_urls(tables.locations(spark, tables_dir), base)
+    answers = fetch_weather(requests, transport, timeout, concurrency)
+    token = uuid.uuid4().hex
+    landed = answers.select(
+        F.xxhash64(F.lit(token), F.col("city"), F.monotonically_increasing_id()).alias("fetch_id"), "city",
+        F.localtimestamp().alias("fetched_at"), "status", "body")
+    path = datasets.publish(landed, out)
+    return spark.read.schema(schemas.WEATHER_RESPONSES).parquet(path)

@@ -95,3 +95,20 @@ def test_day_partitioned_merge_rewrites_only_touched_days(spark, scratch):
     only_d1 = spark.createDataFrame([(4, "q", 1, d1)], "k int, v string, _ver int, _day date")
     wh.merge("t", only_d1, ["k"], [F.col("_ver").desc()], day_col="_day")
     assert sorted(tuple(r) for r in wh.read("t").collect()) == [(1, "z"), (2, "b"), (3, "n"), (4, "q")]
+
+
+class _AlwaysOk:
+    """Made-up answers for the test: every location gets an empty daily block."""
+
+    def __call__(self, url, timeout):
+        return 200, '{"daily": {"time": []}}'
+
+
+def test_fetch_job_lands_responses(spark, small_dir, scratch):
+    from shiprisk.plans import ingest
+    landed = ingest.fetch_weather_responses(spark, small_dir, out_dir=f"{scratch}/resp",
+                                            transport=_AlwaysOk(), concurrency=2)
+    rows = landed.collect()
+    assert len(rows) == spark.read.parquet(f"{small_dir}/locations.parquet").count()
+    assert len({r.fetch_id for r in rows}) == len(rows) and all(r.status == 200 for r in rows)
+    assert landed.schema == schemas.WEATHER_RESPONSES
