@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.operators.shipments import RULES, rule_flags
 
 CONTENT_COLUMNS = ("shipment_id", "event_timestamp", "event_date", "truck_id", "origin",
@@ -52,9 +53,12 @@ def shipment_quality_report(raw: DataFrame, locations: DataFrame, routes: DataFr
 def coverage_flags(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Add ``_matched`` (exact origin/date weather exists) and ``_known_city``
     (the origin has weather on some date) to each record."""
-    days = weather.select(F.col("city").alias("_wc"), F.col("date").alias("_wd")).distinct() \
-        .withColumn("_matched", F.lit(True))
-    cities = weather.select(F.col("city").alias("_kc")).distinct().withColumn("_known_city", F.lit(True))
+    # both sides have at most one row per city-day: size-checked broadcasts, so
+    # the records are never shuffled by a hot origin
+    days = broadcast_if_small(weather.select(F.col("city").alias("_wc"), F.col("date").alias("_wd"))
+                              .distinct().withColumn("_matched", F.lit(True)))
+    cities = broadcast_if_small(weather.select(F.col("city").alias("_kc")).distinct()
+                                .withColumn("_known_city", F.lit(True)))
     joined = (records
               .join(days, (F.col("origin") == F.col("_wc")) & (F.col("event_date") == F.col("_wd")), "left")
               .join(cities, F.col("origin") == F.col("_kc"), "left"))

@@ -81,8 +81,9 @@ def fact_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str |
     event_timestamp), one folder per day, replacing the previous output."""
     base = out_dir or f"{new_run_dir(spark, 'fact_partitioned')}/fact"
     fact = inputs.fact(spark, tables_dir).withColumn("event_day", F.col("event_timestamp").cast("date"))
-    # cluster rows by day so each task writes few day folders
-    path = datasets.publish(fact.repartition("event_day"), base, partition_by=["event_day"])
+    # cluster rows by day so each task writes few day folders; rebalance lets
+    # AQE split a hot day over several tasks
+    path = datasets.publish(fact.hint("rebalance", "event_day"), base, partition_by=["event_day"])
     return spark.read.schema(FACT_WITH_DAY).parquet(path)
 
 
