@@ -75,11 +75,19 @@ class LakeWarehouse:
 
     def read_partitioned(self, name: str, column: str, lower: int, upper: int,
                          num_partitions: int) -> DataFrame:
-        """Parquet tables are already read in parallel file splits; the range
-        arguments are validated for interface parity and the whole table is returned."""
-        if column not in self.read(name).columns:
+        """The table with one partition per range of ``column``, the same ranges a
+        JDBC partitioned read uses (nulls and values below the bounds in the
+        first, values above them in the last), so every row appears exactly once
+        whatever the bounds."""
+        table = self.read(name)
+        if column not in table.columns:
             raise ValueError(f"unknown partition column {column}")
-        return self.read(name)
+        preds = jdbc.range_predicates(column, int(lower), int(upper), int(num_partitions))
+        range_id = F.lit(len(preds) - 1)
+        for i in range(len(preds) - 2, -1, -1):
+            range_id = F.when(F.expr(preds[i]), F.lit(i)).otherwise(range_id)
+        return (table.withColumn("_range", range_id).repartition(len(preds), "_range")
+                .drop("_range"))
 
     def merge(self, name: str, batch: DataFrame, keys: Sequence[str],
               order: Sequence[F.Column], day_col: str | None = None) -> None:

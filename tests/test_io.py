@@ -112,3 +112,12 @@ def test_fetch_job_lands_responses(spark, small_dir, scratch):
     assert len(rows) == spark.read.parquet(f"{small_dir}/locations.parquet").count()
     assert len({r.fetch_id for r in rows}) == len(rows) and all(r.status == 200 for r in rows)
     assert landed.schema == schemas.WEATHER_RESPONSES
+
+
+def test_lake_ranged_read_returns_every_row_once(spark, scratch):
+    wh = LakeWarehouse(spark, f"{scratch}/wh")
+    rows = [(v,) for v in [None, -50, 0, 1, 14, 15, 59, 60, 119, 120, 5000]]
+    wh.replace("t", spark.createDataFrame(rows, "d int"))
+    for lower, upper, n in ((0, 120, 8), (0, 120, 1), (10, 11, 4), (100, 0, 3)):
+        got = wh.read_partitioned("t", "d", lower, upper, n)
+        assert sorted(got.collect(), key=str) == sorted(wh.read("t").collect(), key=str)
