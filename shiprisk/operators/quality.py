@@ -98,3 +98,15 @@ def difficulty_mismatches(looked_up: DataFrame) -> DataFrame:
                  F.count(F.when(src.isNotNull() & (src != ref), F.lit(1))).alias("mismatched"))
             .select("origin", "destination", "route_difficulty_index", "shipments", "missing",
                     "mismatched"))
+
+
+def late_arrival_impact(records: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per event date: fact_rows (records with exact origin weather that day),
+    missed_by_daily_run (those landing at or after the end of the event date)
+    and missed_pct."""
+    flagged = coverage_flags(records.where(F.col("event_date").isNotNull()), weather).where(F.col("_matched"))
+    day_end = F.date_add(F.col("event_date"), 1).cast("timestamp_ntz")
+    missed = F.count(F.when(F.col("ingested_at") >= day_end, F.lit(1)))
+    return (flagged.groupBy("event_date")
+            .agg(F.count(F.lit(1)).alias("fact_rows"), missed.alias("missed_by_daily_run"),
+                 (F.lit(100.0) * missed / F.count(F.lit(1))).alias("missed_pct")))

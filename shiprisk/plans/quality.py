@@ -84,3 +84,11 @@ def severe_weather_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_weather_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly weather summary per city."""
     return wa.city_weather_monthly(weather_ops.with_severity(inputs.weather_current(spark, tables_dir)))
+
+
+def late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: the records that reach the fact (exact origin weather that
+    day), how many of them landed after the end of that day -- too late for a
+    daily run of that date -- and their share."""
+    return q.late_arrival_impact(inputs.shipments_ingested(spark, tables_dir),
+                                 inputs.weather_current(spark, tables_dir))

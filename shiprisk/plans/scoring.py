@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiprisk.functions.scoring import delay_risk_score
+from shiprisk.operators import fact as fact_ops
+from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import validation
+from shiprisk.schemas import FACT_COLUMNS
+from shiprisk.sources import tables
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import datasets
@@ -38,3 +44,16 @@ def weather_severity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with their risk bucket and whether they ran significantly late."""
     return validation.risk_labels(inputs.fact(spark, tables_dir))
+
+
+def fact_route_table_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact scored with the route table's difficulty for the exact directed
+    route instead of the record's own (null, and so a null score, when the route
+    is unknown), with the record's own value as source_difficulty: shows how
+    much landed difficulty errors move the score."""
+    looked_up = ship_ops.lookup_route_difficulty(inputs.shipments_ingested(spark, tables_dir),
+                                                 tables.routes(spark, tables_dir))
+    joined = fact_ops.join_origin_weather(looked_up, inputs.weather_severity(spark, tables_dir))
+    score = delay_risk_score("weather_severity_score", "route_difficulty_index")
+    return joined.select(*[score.alias(c) if c == "delay_risk_score" else F.col(c) for c in FACT_COLUMNS],
+                         "source_difficulty")
