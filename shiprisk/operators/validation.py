@@ -14,7 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiprisk.functions.scoring import is_delayed, risk_bucket
+from shiprisk.functions.scoring import (
+    DEFAULT_RAIN_CUTS, DEFAULT_WIND_CUTS, is_delayed, risk_bucket, weather_severity,
+)
+from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.functions.stats import pearson, round_half_even
 
 SCORE_FEATURES = ("delay_risk_score", "weather_severity_score", "route_difficulty_index")
@@ -323,3 +326,30 @@ def trend_band_bootstrap(df: DataFrame, x: str = "delay_risk_score", y: str = TA
     return (grid_df.join(band, "x", "left")
             .select("x", fitted_col.alias("fitted"), F.col("q")[0].alias("lower"),
                     F.col("q")[1].alias("upper")))
+
+
+THRESHOLD_SCALES = (0.5, 0.75, 1.0, 1.25, 1.5)
+
+
+def severity_threshold_sweep(shipments: DataFrame, weather: DataFrame,
+                             scales: Sequence[float] = THRESHOLD_SCALES, decimals: int = 3) -> DataFrame:
+    """Correlation of delay with weather severity when both threshold sets are
+    scaled by each factor, ranked highest first (nulls last, ties by the smaller
+    scale); scale 1.0 is the severity in use.
+
+    Every candidate severity is computed on the city-day side (one column per
+    scale), which is joined to the shipments once; one aggregation then yields
+    all correlations."""
+    sev_cols = [weather_severity("precipitation_mm", "max_wind_kmh",
+                                 [c * s for c in DEFAULT_RAIN_CUTS], [c * s for c in DEFAULT_WIND_CUTS])
+                .alias(f"_sev{i}") for i, s in enumerate(scales)]
+    side = broadcast_if_small(weather.select(F.col("city").alias("_w_city"), F.col("date").alias("_w_date"),
+                                             *sev_cols))
+    joined = shipments.join(side, (F.col("origin") == F.col("_w_city"))
+                            & (F.col("event_date") == F.col("_w_date")))
+    one = joined.agg(*[round_half_even(pearson(TARGET, f"_sev{i}"), decimals).alias(f"_r{i}")
+                       for i in range(len(scales))])
+    long = one.select(F.inline(F.array(*[F.struct(F.lit(float(s)).alias("scale"),
+                                                  F.col(f"_r{i}").alias("correlation"))
+                                         for i, s in enumerate(scales)])))
+    return _ranked(long, "correlation", "scale").select("scale", "correlation", "rank")

@@ -73,3 +73,9 @@ def severity_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_band_bootstrap(spark: SparkSession, tables_dir: str, n_boot: int = 1000, seed: int = 0) -> DataFrame:
     """Bootstrap (resampling) confidence band of the trend line at every possible score."""
     return v.trend_band_bootstrap(inputs.fact(spark, tables_dir), n_boot=n_boot, seed=seed)
+
+
+def severity_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of delay with severity under scaled rain and wind thresholds."""
+    return v.severity_threshold_sweep(inputs.shipments_ingested(spark, tables_dir),
+                                      inputs.weather_current(spark, tables_dir))
