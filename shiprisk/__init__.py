@@ -19,4 +19,13 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming versions of ingestion and scoring.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run on executors (pandas helpers inside
+# mapInPandas/applyInPandas) are shipped by value, so executors need neither
+# the package installed nor the driver's working directory on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
