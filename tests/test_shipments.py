@@ -109,3 +109,16 @@ def test_raw_prefilter_matches_exact_window(spark):
     fast = s.trailing_window(s.normalize_shipments(s.raw_event_window(df, as_of, 30)), as_of, 30)
     assert sorted(r.shipment_id for r in fast.collect()) == sorted(r.shipment_id for r in exact.collect()) \
         == ["a", "c", "e"]
+
+
+def test_whole_second_cut_matches_python_truncation(spark):
+    import random
+    rng = random.Random(7)
+    base = TS(1960, 1, 1)
+    stamps = [base + dt.timedelta(microseconds=rng.randrange(0, 80 * 365 * 86_400 * 1_000_000))
+              for _ in range(300)]
+    rows = [_row(sid=str(i), ts=t, date=None) for i, t in enumerate(stamps)]
+    out = {r.shipment_id: (r.event_timestamp, r.event_date) for r in s.normalize_shipments(_ship(spark, rows)).collect()}
+    for i, t in enumerate(stamps):
+        cut = t.replace(microsecond=0)
+        assert out[str(i)] == (cut, cut.date())
