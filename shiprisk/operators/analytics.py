@@ -242,3 +242,14 @@ def severe_weather_exposure(fact: DataFrame, min_level: int = 4) -> DataFrame:
                  (F.lit(100.0) * n_severe / F.count(F.lit(1))).alias("severe_pct"),
                  F.avg(F.when(severe, F.col("delay_minutes"))).alias("avg_delay_severe"),
                  F.avg(F.when(~severe, F.col("delay_minutes"))).alias("avg_delay_calm")))
+
+
+def route_weather_interaction(fact: DataFrame) -> DataFrame:
+    """Per origin, route difficulty and weather severity: rows, mean delay and
+    share significantly delayed, to see whether bad weather hurts hard routes
+    more.  Rows without a difficulty are left out."""
+    delayed = _count_if(F.col("delay_minutes") > DELAYED)
+    return (fact.where(F.col("route_difficulty_index").isNotNull())
+            .groupBy("origin", "route_difficulty_index", "weather_severity_score")
+            .agg(F.count(F.lit(1)).alias("shipments"), F.avg("delay_minutes").alias("avg_delay"),
+                 (F.lit(100.0) * delayed / F.count(F.lit(1))).alias("delayed_pct")))

@@ -92,3 +92,8 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def severe_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin, departures in severe weather and their delay against calm ones."""
     return a.severe_weather_exposure(inputs.fact(spark, tables_dir))
+
+
+def route_weather_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay by route difficulty and weather severity together, per origin."""
+    return a.route_weather_interaction(inputs.fact(spark, tables_dir))
