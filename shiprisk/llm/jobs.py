@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm import (
-    byte_bpe, decontamination, main_text, near_duplicates, quality_model, secrets, token_counts, token_store,
+    byte_bpe, decontamination, main_text, near_duplicates, personal_data, quality_model, quality_rules, secrets,
+    token_counts, token_store,
 )
 from shiprisk.session import new_run_dir
 from shiprisk.sources.tables import read_table
@@ -40,6 +41,16 @@ def text_hash(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document, whether it fails the base rules, and the verdict of the whole cascade."""
+    measured = quality_rules.measure(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    measured = measured.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
+    rules = quality_rules.order_rules(measured)
+    rejected_by = F.when(F.col("base_failed"), F.lit("base")).otherwise(quality_rules.first_rejection(rules))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", rejected_by.isNull().alias("kept"), rejected_by.alias("rejected_by"))
+
+
 def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of each document, and hashes of its token ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
@@ -90,6 +101,14 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         joined_spans(F.col("secrets")).alias("spans"))
 
 
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: what strict patterns find by kind, and all with judged candidates."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [count_kind("strict_spans", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, text_hash(joined_spans(F.col("strict_spans"))).alias("base_sha256"),
+                        joined_spans(F.col("personal_spans")).alias("spans"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page, and its length."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages")).select(
