@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Characters of text that one call of a column function gets, unless a single text is longer.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 TextFunction = Callable[..., list]
 

@@ -54,7 +54,7 @@ class PieceEncoder:
     it changes no result.
     """
 
-    def __init__(self, kinds: np.ndarray, encode: Encode, remember: int = 1_000_000) -> None:
+    def __init__(self, kinds: np.ndarray, encode: Encode, remember: int = 300_000) -> None:
         self.kinds, self.encode, self.remember = kinds, encode, remember
         self.hasher = SpanHasher()
         self.forget()

@@ -35,10 +35,18 @@ def special_pattern(tokenizer: Tokenizer) -> re.Pattern | None:
     return re.compile("|".join(map(re.escape, added))) if added else None
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it can be seen."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    unseen = [b for b in range(256) if b not in seen]
+    return dict(zip(seen, seen, strict=True)) | {b: 256 + i for i, b in enumerate(unseen)}
+
+
 def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words one after the other, and the number of ids of each."""
-    own = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return (np.array([i for ids in own for i in ids], np.int64),
+    """Ids of all pre-tokens one after the other, and the number of ids of each."""
+    letters, tokenize = byte_letters(), tokenizer.model.tokenize
+    own = [[t.id for t in tokenize(w.encode("utf-8", "replace").decode("latin-1").translate(letters))] for w in words]
+    return (np.fromiter((i for ids in own for i in ids), np.int64),
             np.fromiter(map(len, own), np.int64, len(own)))
 
 
@@ -46,8 +54,8 @@ def single_tokens(definition: str) -> frozenset[str]:
     """Vocabulary strings that the tokenizer encodes, alone, as just one token."""
     tokenizer = Tokenizer.from_str(definition)
     words = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
-    _, counts = encode_words(tokenizer, words)
-    return frozenset(w for w, n in zip(words, counts.tolist(), strict=True) if n == 1 and "�" not in w)
+    counts = [len(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return frozenset(w for w, n in zip(words, counts, strict=True) if n == 1 and "�" not in w)
 
 
 def count_tokens(docs: DataFrame, definition: str, text_column: str = "text",
