@@ -10,8 +10,9 @@ shingles reaches 0.75; groups are the connected components of the links.
    none with a probability of 4 ** -KEYS.  Keys of many sets (a passage that
    many documents quote) tell nothing about most of them, so only sets that
    have many such keys meet there; the others still share enough rare keys.
-3. Each set is compared with the most typical set of each of its keys.  This
-   joins large groups of copies at the cost of one comparison a copy.
+3. Each set is compared with the most typical set of each of its keys, and then
+   with others from a large group that it shares a key with but isn't in.  This
+   joins large groups of copies at the cost of a few comparisons a copy.
 4. The sets of a key that are not yet in one group form a signature tree, whose
    nodes hold the OR of the bitmaps below them and the range of sizes.  The tree
    is traversed against itself; pairs of nodes whose sets cannot overlap enough,
@@ -38,6 +39,7 @@ KEYS = 32
 WORDS = 16  # of 64 bits in a bitmap
 CROWDED = 100  # sets that share a key from which it tells little
 TYPICAL = 4  # keys shared with a typical set from which the two are compared at once
+LARGE = 8  # sets of one group that share a key from which others with the key are compared with one of them
 FAN = 8  # children of a tree node
 CELL = 5000  # sets of one key that a task compares with each other or with as many others
 
@@ -218,6 +220,12 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
     return roots.union(edges.select("b", "b").distinct())
 
 
+def with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each set's group, which is the set itself if it has no link."""
+    return sets.join(roots.withColumnRenamed("id", "set_id"), "set_id", "left") \
+        .withColumn("root", F.coalesce("root", "set_id"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs whose similarity reaches the threshold, compared shingle by shingle.
 
@@ -282,11 +290,21 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     near.write.parquet(f"{folder}/near")
     verified(spark.read.parquet(f"{folder}/near"), sets, texts, f"{folder}/first").write.parquet(f"{folder}/links-1")
     links = spark.read.parquet(f"{folder}/links-1")
-    roots = connected(links, f"{folder}/roots-1")
+
+    # sets outside a large group against one of its members for each key, another for each
+    known = with_roots(met, connected(links, f"{folder}/roots-1"))
+    member = F.max(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("leader")
+    largest = (known.groupBy("key", F.col("root").alias("group")).agg(F.count("*").alias("n"), member)
+               .where(F.col("n") >= LARGE).groupBy("key").agg(F.max(F.struct("n", "group", "leader")).alias("own"))
+               .select("key", "own.group", "own.leader"))
+    known.join(largest, "key").where(F.col("root") != F.col("group")).select(
+        F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct() \
+        .write.parquet(f"{folder}/near-2")
+    verified(spark.read.parquet(f"{folder}/near-2"), sets, texts, f"{folder}/second").write.parquet(f"{folder}/links-2")
+    links = links.union(spark.read.parquet(f"{folder}/links-2"))
 
     # signature trees over the sets of each key that are not in one group yet
-    known = met.join(roots.withColumnRenamed("id", "set_id"), "set_id", "left") \
-        .withColumn("root", F.coalesce("root", "set_id"))
+    known = with_roots(met, connected(links, f"{folder}/roots-2"))
     open_keys = known.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")) \
         .where("x != y").select("key", F.ceil(F.col("n") / CELL).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -295,12 +313,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
              .join(sets.select("set_id", "n_shingles", "bits"), "set_id"))
     possible_links(cells).write.parquet(f"{folder}/possible")
-    verified(spark.read.parquet(f"{folder}/possible"), sets, texts, f"{folder}/second") \
-        .write.parquet(f"{folder}/links-2")
-    roots = connected(links.union(spark.read.parquet(f"{folder}/links-2")), f"{folder}/roots-2")
+    verified(spark.read.parquet(f"{folder}/possible"), sets, texts, f"{folder}/third") \
+        .write.parquet(f"{folder}/links-3")
+    roots = connected(links.union(spark.read.parquet(f"{folder}/links-3")), f"{folder}/roots-3")
 
-    own = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("id", "set_id"), "set_id", "left") \
-        .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("group_key"))
+    own = with_roots(sets.select("set_id", "doc_id"), roots).withColumnRenamed("root", "group_key")
     smallest = own.groupBy("group_key").agg(F.min("doc_id").alias("component_id"))
     groups = own.select("set_id", "group_key").join(smallest, "group_key")
     return signatures.select("doc_id", "text_key", "n_shingles", "set_id").join(groups, "set_id", "left").select(
