@@ -149,11 +149,21 @@ def tree_pairs(group: np.ndarray, n: np.ndarray, bits: np.ndarray, root: np.ndar
         work.append((level - 1, left[keep], right[keep]))
 
 
+def first_meeting(x: np.ndarray, y: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether two sets with the keys ``x`` and ``y`` share none that is smaller than ``key``."""
+    out = np.ones(len(key), bool)
+    for i in range(0, len(key), 8192):
+        a, b = x[i:i + 8192, :, None], y[i:i + 8192, None, :]
+        out[i:i + 8192] = ~((a == b) & (a < key[i:i + 8192, None, None])).any(axis=(1, 2))
+    return out
+
+
 def possible_links(rows: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of sets that share a key and may link, found in signature trees.
 
-    ``rows`` has a cell of sets each (``key, low, high``), with ``set_id,
-    n_shingles, bits, root, block``.
+    ``rows`` has the sets of each cell (``key, low, high``), with ``set_id,
+    n_shingles, bits, root, block`` and all keys of the set, ``own_keys``.  A
+    pair comes once, from the smallest key that both have.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -182,14 +192,20 @@ def possible_links(rows: DataFrame) -> DataFrame:
         ids = table["set_id"].to_numpy()
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, WORDS)
         within = table["low"].to_numpy() == table["high"].to_numpy()
+        key, lists = table["key"].to_numpy(), table["own_keys"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        own = np.full((len(ids), KEYS), np.iinfo(np.int64).max)
+        own[np.arange(KEYS) < sizes[:, None]] = lists.flatten().to_numpy()
         for a, b in tree_pairs(cell_numbers(table), table["n_shingles"].to_numpy(), bits, table["root"].to_numpy(),
                                table["block"].to_numpy(), within):
+            new = first_meeting(own[a], own[b], key[a])
+            a, b = a[new], b[new]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))],
                                              names=["a", "b"])
 
-    return (rows.select("key", "low", "high", "set_id", "n_shingles", "bits", "root", "block")
+    return (rows.select("key", "low", "high", "set_id", "n_shingles", "bits", "root", "block", "own_keys")
             .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "n_shingles", "set_id")
-            .mapInArrow(run, "a long, b long").distinct())
+            .mapInArrow(run, "a long, b long"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -311,7 +327,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     cells = (known.join(open_keys, "key")
              .select("key", "set_id", "root", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"), other)
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .join(sets.select("set_id", "n_shingles", "bits"), "set_id"))
+             .join(sets.select("set_id", "n_shingles", "bits"), "set_id")
+             .join(met.groupBy("set_id").agg(F.collect_list("key").alias("own_keys")), "set_id"))
     possible_links(cells).write.parquet(f"{folder}/possible")
     verified(spark.read.parquet(f"{folder}/possible"), sets, texts, f"{folder}/third") \
         .write.parquet(f"{folder}/links-3")
