@@ -156,7 +156,7 @@ def blocks_of(html: str) -> list[Block]:
 def preference(block: Block) -> float:
     """Cost of calling the block boilerplate less that of calling it content."""
     words = block.text.count(" ") + 1
-    score = block.leaning + min(words, 40) / 20 - 0.1
+    score = block.leaning + min(words, 40) / 20 - 0.04
     score -= 4 * block.linked / len(block.text)
     return score + 0.5 * block.heading
 
