@@ -313,7 +313,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     largest = (known.groupBy("key", F.col("root").alias("group")).agg(F.count("*").alias("n"), member)
                .where(F.col("n") >= LARGE).groupBy("key").agg(F.max(F.struct("n", "group", "leader")).alias("own"))
                .select("key", "own.group", "own.leader"))
-    known.join(largest, "key").where(F.col("root") != F.col("group")).select(
+    others = known.join(largest, "key").where(F.col("root") != F.col("group")).groupBy("set_id", "group").agg(
+        F.count("*").alias("n"), F.collect_set("leader").alias("leaders")).where(F.col("n") >= KEYS // 2)
+    others.select("set_id", F.explode("leaders").alias("leader")).select(
         F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct() \
         .write.parquet(f"{folder}/near-2")
     verified(spark.read.parquet(f"{folder}/near-2"), sets, texts, f"{folder}/second").write.parquet(f"{folder}/links-2")
