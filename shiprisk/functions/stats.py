@@ -20,6 +20,14 @@ def round_half_even(value: str | Column, decimals: int) -> Column:
     return F.rint(_col(value) * F.lit(scale)) / F.lit(scale)
 
 
+def moment_unless_constant(moment: Column, value: Column, present: Column) -> Column:
+    """``moment`` (a sum of squares or a variance) over the rows where ``present`` holds; 0 if
+    ``value`` is the same in all of them.  Sums merged from several partitions
+    leave rounding noise there, which no threshold tells from a small spread."""
+    own = F.when(present, value)
+    return F.when(F.min(own) < F.max(own), moment).otherwise(F.lit(0.0))
+
+
 def pearson(y: str | Column, x: str | Column) -> Column:
     """Pearson correlation over rows where both sides are non-null.
 
@@ -29,11 +37,8 @@ def pearson(y: str | Column, x: str | Column) -> Column:
     """
     yc, xc = _col(y), _col(x)
     sxy = F.regr_sxy(yc, xc)
-    denom = F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
+    both = yc.isNotNull() & xc.isNotNull()
+    denom = F.sqrt(moment_unless_constant(F.regr_sxx(yc, xc), xc, both)
+                   * moment_unless_constant(F.regr_syy(yc, xc), yc, both))
     return F.when(denom > F.lit(0.0), sxy / denom)
 
-
-def nan_to_null(value: str | Column) -> Column:
-    """Treat NaN as missing, as pandas statistics do."""
-    v = _col(value)
-    return F.when(~F.isnan(v), v)

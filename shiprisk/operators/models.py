@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.functions.scoring import is_delayed
-from shiprisk.functions.stats import pearson
+from shiprisk.functions.stats import moment_unless_constant, pearson
 
 X1, X2, Y = "weather_severity_score", "route_difficulty_index", "delay_minutes"
 
@@ -37,7 +37,8 @@ def _complete(df: DataFrame, cols) -> DataFrame:
 def _moment_aggs(x1: str, x2: str, y: str) -> list[Column]:
     return [F.count(F.lit(1)).alias("n"),
             F.avg(x1).alias("m1"), F.avg(x2).alias("m2"), F.avg(y).alias("my"),
-            F.var_pop(x1).alias("s11"), F.var_pop(x2).alias("s22"), F.var_pop(y).alias("syy"),
+            *[moment_unless_constant(F.var_pop(c), F.col(c), F.lit(True)).alias(name)
+              for c, name in ((x1, "s11"), (x2, "s22"), (y, "syy"))],
             F.covar_pop(x1, x2).alias("s12"), F.covar_pop(x1, y).alias("c1"),
             F.covar_pop(x2, y).alias("c2")]
 

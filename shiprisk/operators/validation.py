@@ -18,7 +18,7 @@ from shiprisk.functions.scoring import (
     DEFAULT_RAIN_CUTS, DEFAULT_WIND_CUTS, is_delayed, risk_bucket, weather_severity,
 )
 from shiprisk.operators.joins import broadcast_if_small
-from shiprisk.functions.stats import pearson, round_half_even
+from shiprisk.functions.stats import moment_unless_constant, pearson, round_half_even
 
 SCORE_FEATURES = ("delay_risk_score", "weather_severity_score", "route_difficulty_index")
 MATRIX_VARIABLES = ("delay_minutes", "delay_risk_score", "weather_severity_score",
@@ -102,8 +102,10 @@ def correlation_matrix(fact: DataFrame, variables: Sequence[str] = MATRIX_VARIAB
 
 def _fit_aggs(x: str, y: str) -> list[Column]:
     yc, xc = F.col(y), F.col(x)
-    return [F.regr_count(yc, xc).alias("n"), F.regr_sxx(yc, xc).alias("sxx"),
-            F.regr_syy(yc, xc).alias("syy"), F.regr_sxy(yc, xc).alias("sxy"),
+    both = yc.isNotNull() & xc.isNotNull()
+    return [F.regr_count(yc, xc).alias("n"),
+            moment_unless_constant(F.regr_sxx(yc, xc), xc, both).alias("sxx"),
+            moment_unless_constant(F.regr_syy(yc, xc), yc, both).alias("syy"), F.regr_sxy(yc, xc).alias("sxy"),
             F.regr_avgx(yc, xc).alias("avgx"), F.regr_avgy(yc, xc).alias("avgy")]
 
 
@@ -213,7 +215,11 @@ def weighting_correlations(moments: DataFrame, steps: int) -> DataFrame:
     s_ss = F.when(s_ss > F.lit(1e-9) * F.col("sum_ss"), s_ss).otherwise(F.lit(0.0))
     denom = F.sqrt(s_ss * F.col("s_yy"))
     r = F.when((F.col("N") >= 2) & (denom > 0), F.col("s_sy") / denom)
-    return agg.select("k", "weather_weight", "route_weight", r.alias("correlation"))
+    # every weighting has its row, also when no shipment is scored
+    every = moments.sparkSession.range(steps + 1).select(F.col("id").cast("int").alias("k"))
+    weight = F.col("k").cast("double") / F.lit(float(steps))
+    return every.join(agg.select("k", r.alias("correlation")), "k", "left").select(
+        "k", weight.alias("weather_weight"), (F.lit(1.0) - weight).alias("route_weight"), "correlation")
 
 
 def weight_sweep(fact: DataFrame, steps: int = 10, decimals: int = 3) -> DataFrame:

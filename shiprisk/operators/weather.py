@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.scoring import weather_severity
-from shiprisk.sources.tables import spread
+
 
 # Metric arrays under ``daily`` and the column each one becomes.
 DAILY_METRICS = (
@@ -56,7 +56,7 @@ def classify_responses(responses: DataFrame, body: str = "body", status: str = "
     """
     ok_status = F.col(status).eqNullSafe(200)
     is_object = F.regexp_like(F.col(body), F.lit(r"^\s*\{"))
-    df = _once(spread(responses),
+    df = _once(responses,
                _ok=ok_status,
                **{_PARSED: F.when(ok_status & is_object, F.try_parse_json(F.col(body)))})
     arrays = {"_time": _daily_array("time", "string")}

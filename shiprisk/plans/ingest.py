@@ -107,7 +107,7 @@ def shipments_trailing_window(spark: SparkSession, tables_dir: str,
     The window is applied to the raw columns first (pushed into the scan), then
     exactly on the normalised event date."""
     raw = ship_ops.raw_event_window(tables.shipments(spark, tables_dir), as_of, days)
-    return ship_ops.trailing_window(ship_ops.normalize_shipments(tables.spread(raw)), as_of, days)
+    return ship_ops.trailing_window(ship_ops.normalize_shipments(raw), as_of, days)
 
 
 def route_difficulty_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shiprisk.operators import validation
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import datasets
-from shiprisk.sources.warehouse import LakeWarehouse
+from shiprisk.sources.warehouse import PENDING, LakeWarehouse
 
 FACT_TABLE = schemas.FACT_TABLE
 
@@ -89,16 +89,18 @@ def fact_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def scored_batch(records: DataFrame, severity: DataFrame) -> DataFrame:
     """Current versions within a landed batch, scored; the version columns are kept
-    as hidden bookkeeping so later merges follow the version rule."""
+    as hidden bookkeeping so later merges follow the version rule.  A newest version
+    without weather stays as a hidden row, so an older one doesn't take its place."""
     current = ship_ops.current_shipments(records)
-    joined = fact_ops.join_origin_weather(current, severity)
+    joined = fact_ops.join_origin_weather(current, severity, "left")
     scored = joined.withColumn("delay_risk_score",
                                delay_risk_score("weather_severity_score", "route_difficulty_index"))
     hidden = [F.col(c).alias(f"_v_{c}") for c in ("ingested_at",) + ship_ops.VERSION_TIE_BREAK]
     # the event day is a function of the record key, so all versions of a
     # record live in the same day of the day-partitioned warehouse table
     day = F.col("event_timestamp").cast("date").alias("_event_day")
-    return scored.select(*schemas.FACT_COLUMNS, *hidden, day)
+    return scored.select(*schemas.FACT_COLUMNS, *hidden, day,
+                         F.col("weather_severity_score").isNull().alias(PENDING))
 
 
 def hidden_version_order():

@@ -48,14 +48,17 @@ def run_step(spark: SparkSession, root: str, name: str, step: Callable[[], None]
     failure ``retries`` times, then record completion."""
     if name in _logged(spark, root, "steps"):
         return
+    retry(step, retries)
+    _append_log(spark, root, "steps", name)
+
+
+def retry(step: Callable[[], None], retries: int = 1) -> None:
     for attempt in range(retries + 1):
         try:
-            step()
-            break
+            return step()
         except Exception:
             if attempt == retries:
                 raise
-    _append_log(spark, root, "steps", name)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2025-06-30",
@@ -64,39 +67,50 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "
     31-day window ending at ``as_of`` and replace the warehouse table.
 
     Steps run in order, each only after the previous one succeeded, each retried
-    once.  Every output is a new version of a dataset under ``out_dir``; a step
-    that finished is skipped when the run is restarted with the same folder.
+    once.  Every output is a new version of a dataset in a folder of the day under
+    ``out_dir``.  A step that finished is skipped when the day is run again with
+    the same folder, unless more records or responses have landed for it.
     """
     root = (out_dir or new_run_dir(spark, "daily_refresh")).rstrip("/")
     wh = warehouse or LakeWarehouse(spark, f"{root}/warehouse")
     day = dt.date.fromisoformat(str(as_of))
     end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
 
+    def landed_before_end(table: DataFrame, column: str) -> str:
+        newest = table.where(F.col(column) < end).agg(F.count("*"), F.max(column)).first()
+        return f"{newest[0]}@{newest[1]}"
+
+    # steps count as done for the same day over the same inputs only
+    key = " ".join([day.isoformat(), landed_before_end(tables.shipments(spark, tables_dir), "ingested_at"),
+                    landed_before_end(tables.weather_responses(spark, tables_dir), "fetched_at")])
+    own = f"{root}/days/{day.isoformat()}"
+
     def weather_step():
         responses = tables.weather_responses(spark, tables_dir).where(F.col("fetched_at") < end)
-        daily = land_weather(responses, f"{root}/weather")
-        datasets.publish(weather_ops.latest_weather(daily), f"{root}/weather_latest")
+        daily = land_weather(responses, f"{own}/weather")
+        datasets.publish(weather_ops.latest_weather(daily), f"{own}/weather_latest")
 
     def shipments_step():
         landed = ship_ops.raw_event_window(
             tables.shipments(spark, tables_dir).where(F.col("ingested_at") < end), day, 30)
         window = ship_ops.trailing_window(ship_ops.normalize_shipments(landed), day, 30)
-        datasets.publish(window, f"{root}/shipments")
+        datasets.publish(window, f"{own}/shipments")
 
     def fact_step():
         # only the window's dates can match a shipment of the window
-        latest = ship_ops.trailing_window(datasets.read_current(spark, f"{root}/weather_latest"),
+        latest = ship_ops.trailing_window(datasets.read_current(spark, f"{own}/weather_latest"),
                                           day, 30, date_col="date")
-        shipments = datasets.read_current(spark, f"{root}/shipments", schema=schemas.SHIPMENTS)
+        shipments = datasets.read_current(spark, f"{own}/shipments", schema=schemas.SHIPMENTS)
         fact = fact_ops.build_fact(shipments, weather_ops.severity_daily(latest))
-        datasets.publish(fact, f"{root}/fact")
+        datasets.publish(fact, f"{own}/fact")
 
     def warehouse_step():
-        wh.replace(schemas.FACT_TABLE, datasets.read_current(spark, f"{root}/fact", schema=schemas.FACT))
+        wh.replace(schemas.FACT_TABLE, datasets.read_current(spark, f"{own}/fact", schema=schemas.FACT))
 
-    for name, step in (("weather", weather_step), ("shipments", shipments_step),
-                       ("fact", fact_step), ("warehouse", warehouse_step)):
-        run_step(spark, root, name, step)
+    for name, step in (("weather", weather_step), ("shipments", shipments_step), ("fact", fact_step)):
+        run_step(spark, root, f"{name} {key}", step)
+    # another day may have been loaded since, so the load is never skipped
+    retry(warehouse_step)
     return wh.read(schemas.FACT_TABLE)
 
 
@@ -121,12 +135,19 @@ def _landing_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:
             .orderBy("d").collect()]
 
 
+def record_day() -> Column:
+    """Day of a record's event time.  It is part of the record's key, so it never
+    changes between versions, as the event date may."""
+    return F.col("event_timestamp").cast("date")
+
+
 class IncrementalState:
     """State of the incremental refresh, each part stored per day:
 
-    * ``shipments`` -- the current version of every record, by event date;
+    * ``shipments`` -- the current version of every record, by the day of its event
+      time, which all versions of a record share;
     * ``weather``   -- the current row of every city-day, by date;
-    * ``fact``      -- the scored fact, by event date.
+    * ``fact``      -- the scored fact, by the day of its event time.
 
     A step reads and rewrites only the days its landings touch, so its cost
     follows the size of the landings, not the history."""
@@ -149,8 +170,8 @@ def refresh_landings(spark: SparkSession, tables_dir: str, state: IncrementalSta
                      landings: list[dt.date]) -> None:
     """Apply the records and weather responses that landed on the given days.
 
-    Touched days are the event dates of the landed records and the dates
-    covered by the landed responses.  The stored current shipments and current
+    Touched days are those of the landed records and of the stored ones whose event
+    date the landed responses cover.  The stored current shipments and current
     weather of those days are merged with the landings (version rules that do
     not depend on order), and the fact of those days is recomputed from the
     merged state; other days are left as stored.  A daily run passes one
@@ -162,35 +183,38 @@ def refresh_landings(spark: SparkSession, tables_dir: str, state: IncrementalSta
     in_batch = F.col("_landing").isin(list(landings))
     raw_ship = tables.shipments(spark, tables_dir)
     raw_resp = tables.weather_responses(spark, tables_dir)
-    batch_ship = ship_ops.normalize_shipments(tables.spread(
+    batch_ship = ship_ops.normalize_shipments(
         raw_ship.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
-        .withColumn("_landing", F.col("ingested_at").cast("date")).where(in_batch).drop("_landing"))
+        .withColumn("_landing", F.col("ingested_at").cast("date")).where(in_batch).drop("_landing")
     ).checkpoint(eager=True)
     batch_weather = weather_ops.weather_ingest(
         raw_resp.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
         .withColumn("_landing", F.col("fetched_at").cast("date")).where(in_batch).drop("_landing")
     ).checkpoint(eager=True)
     # one row per touched calendar day: bounded by the calendar, not the data
-    ship_days = [r[0] for r in batch_ship.select("event_date").distinct().collect()]
+    ship_days = [r[0] for r in batch_ship.select(record_day()).distinct().collect()]
     weather_days = [r[0] for r in batch_weather.select("date").distinct().collect()]
     if ship_days:
         merged = ship_ops.merge_current_shipments(state.shipments.read(ship_days), batch_ship)
-        state.shipments.rewrite_days(merged, ship_days, "event_date")
+        state.shipments.rewrite_days(merged.withColumn("record_day", record_day()), ship_days, "record_day")
     if weather_days:
         stored = state.weather.read(weather_days)
         merged = weather_ops.merge_latest_weather(stored, batch_weather)
         state.weather.rewrite_days(merged, weather_days, "date")
-    days = sorted(set(ship_days) | set(weather_days), key=lambda d: (d is None, d))
+    every = state.shipments.read()
+    reached = [] if every is None or not weather_days else [
+        r[0] for r in every.where(_day_filter("event_date", weather_days)).select(record_day()).distinct().collect()]
+    days = list(set(ship_days) | set(reached))
     if not days:
         return
     current = state.shipments.read(days)
-    weather = state.weather.read(days)
+    weather = None if current is None else state.weather.read(
+        [r[0] for r in current.select("event_date").distinct().collect()])
     if current is None or weather is None:
         rows = spark.createDataFrame([], schemas.FACT).withColumn("event_day", F.lit(None).cast("date"))
     else:
-        joined = fact_ops.join_origin_weather(current.where(_day_filter("event_date", days)),
-                                              weather_ops.severity_daily(weather))
-        rows = (joined.withColumn("event_day", F.col("event_date"))
+        joined = fact_ops.join_origin_weather(current, weather_ops.severity_daily(weather))
+        rows = (joined.withColumn("event_day", record_day())
                 .withColumn("delay_risk_score",
                             delay_risk_score("weather_severity_score", "route_difficulty_index"))
                 .select(*schemas.FACT_COLUMNS, "event_day"))

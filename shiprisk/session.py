@@ -68,6 +68,9 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for data the jobs land; set up only when the session lacks one."""
     root = checkpoint_dir(spark)
     if root is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shiprisk-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

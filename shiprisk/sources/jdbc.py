@@ -58,6 +58,22 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return spark.read.jdbc(url, table, predicates=preds, properties=properties)
 
 
+def table_exists(spark: SparkSession, url: str, properties: dict[str, str], table: str) -> bool:
+    """Whether the database lists a table; failures to ask it are raised."""
+    jvm = spark.sparkContext._jvm
+    given = jvm.java.util.Properties()
+    for key, value in properties.items():
+        given.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, given)
+    try:
+        *schema, name = table.split(".")
+        found = connection.getMetaData()
+        return any(found.getTables(None, schema[0] if schema else None, n, None).next()
+                   for n in {name, name.lower(), name.upper()})
+    finally:
+        connection.close()
+
+
 def execute_statements(spark: SparkSession, url: str, properties: dict[str, str],
                        statements: list[str]) -> None:
     """Run DDL/DML statements in one transaction on the driver (used for table swaps

@@ -32,22 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's cores when it arrives in fewer splits
-    than that (one large file with a single row group is one task).
-
-    Inputs of real size come in many splits and are returned as they are, so
-    the extra shuffle only ever happens on small inputs.  Projections and
-    filters are still pushed into the scan below the shuffle."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (remote clients) keep the input as it is
-        return df
-    return df.repartition(parallelism) if splits < parallelism else df
-
-
 def shipments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shipments")
 

@@ -25,9 +25,13 @@ from shiprisk.sources import datasets, jdbc
 from shiprisk.sources.day_tables import DayPartitionedTable
 
 HIDDEN_PREFIX = "_"
+PENDING = "_pending"  # a newest version that can't be shown yet, but keeps older ones out
 
 
 def _visible(df: DataFrame) -> DataFrame:
+    """Without hidden columns, and without rows that are stored for later merges only."""
+    if PENDING in df.columns:
+        df = df.where(~F.coalesce(PENDING, F.lit(False)))
     return df.select(*[c for c in df.columns if not c.startswith(HIDDEN_PREFIX)])
 
 
@@ -146,11 +150,8 @@ class JdbcWarehouse:
 
     def merge(self, name: str, batch: DataFrame, keys: Sequence[str],
               order: Sequence[F.Column]) -> None:
-        try:
-            stored = self.read_stored(name)
-            stored.schema  # resolves the table; raises when it does not exist
-        except Exception:
-            stored = None
+        # a read that fails must stop the merge, or the batch would replace the table
+        stored = self.read_stored(name) if jdbc.table_exists(self.spark, self.url, self.properties, name) else None
         merged = merge_versions(stored, batch, keys, order)
         # the merged rows depend on the table being replaced: land them first
         merged = merged.checkpoint(eager=True)
