@@ -3,6 +3,8 @@
     python -m shiprisk list
     python -m shiprisk bucket_stats /data/raw --show 20
     python -m shiprisk fact_build /data/raw --output /lake/reports/fact
+    python -m shiprisk daily_refresh /data/raw --set as_of=2025-07-31 --set out_dir=/lake/state \\
+        --set warehouse=/lake/warehouse
 
 A job reads the raw tables (locations, routes, weather_responses, shipments)
 from the given folder.  The result is shown, or published as a new Parquet
@@ -18,6 +20,7 @@ import sys
 from shiprisk.plans import analysis, ingest, modeling, publish, quality, refresh, scoring, validation
 from shiprisk.session import build_session
 from shiprisk.sources import datasets
+from shiprisk.sources.warehouse import LakeWarehouse
 from shiprisk.streaming import jobs as streams
 
 MODULES = (scoring, validation, analysis, quality, ingest, modeling, publish, refresh, streams)
@@ -45,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", default=None, help="publish the result as Parquet here")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="argument of the job, e.g. as_of=2025-07-31 or out_dir=/lake/state")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
@@ -55,7 +60,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables_dir:
         parser.error("unknown job or missing tables folder; see 'python -m shiprisk list'")
     spark = build_session(master=args.master)
-    result = jobs[args.job](spark, args.tables_dir)
+    given = dict(pair.split("=", 1) for pair in args.set)
+    if unknown := set(given) - set(inspect.signature(jobs[args.job]).parameters):
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if "warehouse" in given:
+        given["warehouse"] = LakeWarehouse(spark, given["warehouse"])
+    result = jobs[args.job](spark, args.tables_dir, **given)
     if args.output:
         print(datasets.publish(result, args.output))
     else:
