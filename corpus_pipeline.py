@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality_model
-from shiprisk.llm.jobs import GOOD_SCORE, tokenizer_file
+from shiprisk.llm.jobs import GOOD_SCORE, HELD_OUT, tokenizer_file
 from shiprisk.session import new_run_dir
 from shiprisk.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model fitted on the labelled ones finds good."""
-    model = quality_model.train(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    """Documents that a model fitted on the labelled ones finds good; held-out labels stay unseen."""
+    labels = read_table(spark, tables_dir, "labels").where(f"not ({HELD_OUT})")
+    model = quality_model.train(read_table(spark, tables_dir, "documents"), labels)
     scored = quality_model.score_quality(docs, model, score_column="__score")
     return scored.where(F.col("__score") >= GOOD_SCORE).select(*docs.columns)
 
