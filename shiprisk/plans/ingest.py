@@ -132,8 +132,8 @@ def shipments_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str
     """Land records as header CSV in the fixed column order and read them back
     with the declared schema."""
     base = out_dir or f"{new_run_dir(spark, 'shipments_csv')}/shipments_csv"
-    path = csv.csv_sink(inputs.shipments_ingested(spark, tables_dir), base, schemas.SHIPMENT_COLUMNS)
-    return csv.csv_scan(spark, path, schemas.SHIPMENTS)
+    csv.csv_sink(inputs.shipments_ingested(spark, tables_dir), base, schemas.SHIPMENT_COLUMNS)
+    return csv.csv_scan_current(spark, base, schemas.SHIPMENTS)
 
 
 def fetch_weather_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

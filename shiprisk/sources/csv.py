@@ -2,15 +2,18 @@
 
 Written values keep leading and trailing spaces, nulls stay distinct from
 empty text, timestamps keep their fraction and no value is re-typed on read.
-Records must not contain line breaks (files are read split-parallel).
+Line breaks inside text are written as \\n and \\r, and a backslash as \\s, so
+that a record is one line and files can be read in parallel splits;
+:func:`csv_scan_current` turns them back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shiprisk.sources import datasets
 
@@ -48,14 +51,30 @@ READ_OPTIONS = {
 }
 
 
+# in writing order; reading turns them back last to first, so no backslash is read twice
+LINE_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _replace_in_texts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    def replaced(name: str) -> Column:
+        text = F.col(name)
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text.alias(name)
+
+    return df.select(*[replaced(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def csv_sink(df: DataFrame, base: str, columns: Sequence[str]) -> str:
     """Publish ``df`` as header CSV in ``columns`` order, replacing the previous version."""
-    return datasets.publish(df.select(*columns), base, "csv", WRITE_OPTIONS)
+    return datasets.publish(_replace_in_texts(df.select(*columns), LINE_ESCAPES), base, "csv", WRITE_OPTIONS)
 
 
 def csv_sink_if_nonempty(df: DataFrame, base: str, columns: Sequence[str]) -> str | None:
     """As :func:`csv_sink`, but an empty batch leaves the previous version in place."""
-    return datasets.publish_if_nonempty(df.select(*columns), base, "csv", WRITE_OPTIONS)
+    return datasets.publish_if_nonempty(_replace_in_texts(df.select(*columns), LINE_ESCAPES), base, "csv",
+                                        WRITE_OPTIONS)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -73,4 +92,4 @@ def csv_scan_current(spark: SparkSession, base: str, schema: StructType | None =
     path = datasets.current_path(spark, base)
     if path is None:
         raise FileNotFoundError(f"no committed version under {base}")
-    return csv_scan(spark, path, schema)
+    return _replace_in_texts(csv_scan(spark, path, schema), [(new, old) for old, new in reversed(LINE_ESCAPES)])

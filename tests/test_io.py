@@ -31,6 +31,14 @@ def test_csv_round_trip_keeps_everything(spark, scratch):
     assert header == ",".join(schemas.SHIPMENT_COLUMNS)
 
 
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, scratch):
+    texts = ["a\nb", "a\r\nb\r", "\\n", "\\", "\\s\\", 'say "x\\"\n', '\\"', "\n", "plain", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    path = csv.csv_sink(df.coalesce(1), f"{scratch}/t", ["n", "t"])
+    assert spark.read.text(path).count() == len(texts) + 1  # one line a record, so files can be split
+    assert dict(map(tuple, csv.csv_scan_current(spark, f"{scratch}/t", df.schema).collect())) == dict(enumerate(texts))
+
+
 def test_versions_replace_and_empty_batch_keeps_previous(spark, scratch):
     base = f"{scratch}/data"
     assert datasets.current_path(spark, base) is None
