@@ -1,5 +1,8 @@
 """Streaming jobs over the raw tables folder: the shipments (or responses) file
-is read as a stream and processed until all available input is consumed."""
+is read as a stream and processed until all available input is consumed.
+
+Each job takes a folder for its output and progress.  A later run with the same
+folder goes on where the last one ended; without one, a run starts afresh."""
 
 from __future__ import annotations
 
@@ -35,34 +38,39 @@ def _shipments_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.landing_stream(spark, folder, file_glob=name_filter)
 
 
-def streaming_shipments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_shipments_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land shipment records from the landing stream into bronze, exactly once."""
-    run = new_run_dir(spark, "streaming_ingest")
+    run = folder or new_run_dir(spark, "streaming_ingest")
     ss.ingest_stream(_shipments_source(spark, tables_dir), f"{run}/bronze",
                      f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.SHIPMENTS).parquet(f"{run}/bronze")
 
 
-def streaming_dedup_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedup_shipments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """First landing of each record content from the stream."""
-    run = new_run_dir(spark, "streaming_dedup")
+    run = folder or new_run_dir(spark, "streaming_dedup")
     ss.dedup_stream(_shipments_source(spark, tables_dir), f"{run}/dedup",
                     f"{run}/checkpoint").awaitTermination()
     return ss.read_deduplicated(spark, f"{run}/dedup")
 
 
-def streaming_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_fact(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Score records as they land against the current weather; append to the fact."""
-    run = new_run_dir(spark, "streaming_fact")
+    run = folder or new_run_dir(spark, "streaming_fact")
     severity = inputs.weather_severity(spark, tables_dir).checkpoint(eager=True)
     ss.fact_stream(_shipments_source(spark, tables_dir), severity, f"{run}/fact",
                    f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.FACT).parquet(f"{run}/fact")
 
 
-def _hourly_outputs(spark: SparkSession, tables_dir: str, run: str) -> None:
+def _hourly_outputs(spark: SparkSession, tables_dir: str, run: str, more_to_come: bool) -> None:
+    """Both outputs of the hourly stream.  With ``more_to_come``, hours that can still
+    change stay open for the next run; otherwise all are closed at the end."""
     control = f"{run}/control"
-    ss.end_of_input_marker(spark, control)
+    if more_to_come:
+        spark.createDataFrame([], schemas.SHIPMENTS).write.mode("append").parquet(control)
+    else:
+        ss.end_of_input_marker(spark, control)
     clock = _shipments_source(spark, tables_dir).unionByName(ss.landing_stream(spark, control))
     hourly = ss.hourly_stream(_shipments_source(spark, tables_dir), clock, f"{run}/hourly",
                               f"{run}/checkpoint_hourly")
@@ -72,24 +80,26 @@ def _hourly_outputs(spark: SparkSession, tables_dir: str, run: str) -> None:
     late.awaitTermination()
 
 
-def streaming_origin_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_origin_hourly(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                            more_to_come: bool = False) -> DataFrame:
     """Hourly counts and delays per origin, tolerating two hours of late landing."""
-    run = new_run_dir(spark, "streaming_hourly")
-    _hourly_outputs(spark, tables_dir, run)
+    run = folder or new_run_dir(spark, "streaming_hourly")
+    _hourly_outputs(spark, tables_dir, run, more_to_come)
     return ss.read_batches(spark, f"{run}/hourly", ss.HOURLY_SCHEMA)
 
 
-def streaming_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_late_rows(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                        more_to_come: bool = False) -> DataFrame:
     """Rows of the hourly stream that landed too late to count in their hour."""
-    run = new_run_dir(spark, "streaming_hourly")
-    _hourly_outputs(spark, tables_dir, run)
+    run = folder or new_run_dir(spark, "streaming_hourly")
+    _hourly_outputs(spark, tables_dir, run, more_to_come)
     return spark.read.schema(LATE_ROWS).parquet(f"{run}/late")
 
 
-def streaming_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_weather_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Current weather table maintained from the response stream."""
-    run = new_run_dir(spark, "streaming_weather")
-    folder, name_filter = table_stream_location(spark, tables_dir, "weather_responses")
-    stream = sw.responses_stream(spark, folder, file_glob=name_filter)
+    run = folder or new_run_dir(spark, "streaming_weather")
+    source, name_filter = table_stream_location(spark, tables_dir, "weather_responses")
+    stream = sw.responses_stream(spark, source, file_glob=name_filter)
     sw.weather_upsert_stream(stream, run, f"{run}/checkpoint").awaitTermination()
     return sw.read_weather(spark, run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from shiprisk import schemas
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators.quality import CONTENT_COLUMNS
+from shiprisk.sources import datasets
 from shiprisk.sources.day_tables import DayPartitionedTable
 
 HOUR_MICROS = 3_600_000_000
@@ -184,23 +186,34 @@ def hourly_stream(stream: DataFrame, clock: DataFrame, sink_dir: str, checkpoint
     return writer.start()
 
 
-def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder; a batch replayed after a
-    restart finds its folder written and leaves it, so each batch lands once."""
-    path = f"{sink_dir.rstrip('/')}/batch-{batch_id:012d}"
+def landed_batches(spark: SparkSession, sink_dir: str) -> dict[str, str]:
+    """Folder of each micro-batch that was written to its end, by batch number."""
     try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as exc:
-        if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc).lower():
-            raise
+        rows = spark.read.text(f"{sink_dir.rstrip('/')}/_commits").collect()  # one short line a batch
+    except AnalysisException:
+        return {}
+    return dict(r.value.split(" ") for r in sorted(rows))
+
+
+def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to a folder of their own and log it when done.
+
+    A batch replayed after a restart is left as it is if it was logged; one
+    whose write was cut short is written again, and its first folder never read."""
+    spark, base = df.sparkSession, sink_dir.rstrip("/")
+    if str(batch_id) in landed_batches(spark, base):
+        return
+    folder = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{base}/{folder}")
+    datasets.append_lines(spark, f"{base}/_commits", [f"{batch_id} {folder}"])
 
 
 def read_batches(spark: SparkSession, sink_dir: str, schema) -> DataFrame:
     """Rows landed by :func:`write_batch_once` under ``sink_dir``."""
-    try:
-        return spark.read.schema(schema).parquet(f"{sink_dir.rstrip('/')}/batch-*")
-    except AnalysisException:
+    folders = sorted(landed_batches(spark, sink_dir).values())
+    if not folders:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{sink_dir.rstrip('/')}/{f}" for f in folders])
 
 
 END_OF_INPUT = "9999-12-31 00:00:00"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiprisk import schemas
 from shiprisk.operators import weather as weather_ops
 from shiprisk.sources import datasets
+from shiprisk.streaming.shipments import write_batch_once
 
 
 def responses_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -22,23 +22,13 @@ def responses_stream(spark: SparkSession, source_dir: str, file_glob: str | None
     return reader.parquet(source_dir)
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write a batch's side output to its own folder; a replayed batch finds the
-    folder already written and leaves it as it is."""
-    try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as exc:
-        if "already exists" not in str(exc).lower() and "PATH_ALREADY_EXISTS" not in str(exc):
-            raise
-
-
 def upsert_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Classify one micro-batch of responses, land failures and quarantined
     responses, and merge the good daily rows into the current weather table."""
     spark = batch.sparkSession
     classified = weather_ops.classify_responses(batch).checkpoint(eager=True)
-    _write_once(weather_ops.fetch_failures(classified), f"{out_dir}/failures/batch={batch_id}")
-    _write_once(weather_ops.quarantined_responses(classified), f"{out_dir}/quarantine/batch={batch_id}")
+    write_batch_once(weather_ops.fetch_failures(classified), f"{out_dir}/failures", batch_id)
+    write_batch_once(weather_ops.quarantined_responses(classified), f"{out_dir}/quarantine", batch_id)
     base = f"{out_dir}/weather"
     current = datasets.current_path(spark, base)
     stored = spark.read.parquet(current) if current else None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiprisk import schemas
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators.shipments import normalize_shipments
+from shiprisk.streaming import jobs
 from shiprisk.streaming import shipments as ss
 
 TS = dt.datetime
@@ -92,3 +93,23 @@ def test_fact_stream_matches_batch(spark, scratch):
     streamed = sorted(map(tuple, spark.read.parquet(f"{scratch}/fact").collect()), key=str)
     batch = fact_ops.build_fact(normalize_shipments(spark.createDataFrame(rows, schemas.SHIPMENTS)), severity)
     assert streamed == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_batch_cut_short_is_written_again(spark, scratch):
+    rows = spark.range(5)
+    rows.write.parquet(f"{scratch}/batch-000000000000-cut")  # written, but never logged
+    for _ in range(2):
+        ss.write_batch_once(rows, scratch, 0)
+    assert ss.read_batches(spark, scratch, "id long").count() == 5
+
+
+def test_hourly_job_keeps_hours_open_between_runs(spark, scratch):
+    rows = _rows()
+    landing = f"{scratch}/tables/shipments.parquet"
+    out = f"{scratch}/out"
+    # the cut lies within the allowed lateness of the last hour landed so far
+    for part, more in ((rows[:5], True), (rows[5:], False)):
+        spark.createDataFrame(part, schemas.SHIPMENTS).repartition(2).write.mode("append").parquet(landing)
+        hourly = jobs.streaming_origin_hourly(spark, f"{scratch}/tables", out, more)
+    assert hourly.agg(F.sum("shipments")).first()[0] == len(rows) - 3  # all but the late ones
+    assert hourly.groupBy("origin", "window_start").count().where("count > 1").count() == 0
