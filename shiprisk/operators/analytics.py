@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.functions.time import iso_weekday, month_start
 from shiprisk.operators.joins import broadcast_if_small
+from shiprisk.session import work_root
 
 DELAYED = 15
 ROUTE = ("origin", "destination")
@@ -81,11 +82,13 @@ def top_delayed_trucks(records: DataFrame, min_shipments: int = 30, top: int = 2
 def busiest_routes(records: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` routes by record count with their share of all records.
 
-    The total is one global aggregate appended to the top-k rows, so the
-    final window spans ``top + 1`` rows only."""
-    counts = _routes_known(records).groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("shipments"))
-    best = counts.orderBy(F.col("shipments").desc(), "origin", "destination").limit(top)
-    total = records.agg(F.count(F.lit(1)).alias("_total"))
+    Records are counted once, those of unknown routes too; the landed counts
+    give both the top rows and the total.  The total is appended to the top
+    rows, so the final window spans ``top + 1`` rows only."""
+    work_root(records.sparkSession)
+    counts = records.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("shipments")).checkpoint(eager=True)
+    best = _routes_known(counts).orderBy(F.col("shipments").desc(), "origin", "destination").limit(top)
+    total = counts.agg(F.sum("shipments").alias("_total"))
     both = (best.withColumn("_total", F.lit(None).cast("long"))
             .unionByName(total.select(F.lit(None).cast("string").alias("origin"),
                                       F.lit(None).cast("string").alias("destination"),
@@ -99,11 +102,16 @@ def busiest_routes(records: DataFrame, top: int = 10) -> DataFrame:
 
 
 def severity_difficulty_cube(fact: DataFrame) -> DataFrame:
-    """Mean delay for every (severity, difficulty), each subtotal and the total."""
-    return (fact.cube("weather_severity_score", "route_difficulty_index")
+    """Mean delay for every (severity, difficulty), each subtotal and the total.
+
+    Rows are summed up per pair first, so only these few sums are multiplied."""
+    pairs = fact.groupBy("weather_severity_score", "route_difficulty_index").agg(
+        F.count(F.lit(1)).alias("n"), F.count("delay_minutes").alias("known"), F.sum("delay_minutes").alias("minutes"))
+    return (pairs.cube("weather_severity_score", "route_difficulty_index")
             .agg(F.grouping("weather_severity_score").cast("boolean").alias("all_severity"),
                  F.grouping("route_difficulty_index").cast("boolean").alias("all_difficulty"),
-                 F.count(F.lit(1)).alias("shipments"), F.avg("delay_minutes").alias("avg_delay"))
+                 F.coalesce(F.sum("n"), F.lit(0)).alias("shipments"),
+                 F.try_divide(F.sum("minutes"), F.sum("known")).alias("avg_delay"))
             .select("weather_severity_score", "route_difficulty_index", "all_severity",
                     "all_difficulty", "shipments", "avg_delay"))
 

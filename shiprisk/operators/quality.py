@@ -51,20 +51,14 @@ def shipment_quality_report(raw: DataFrame, locations: DataFrame, routes: DataFr
 
 
 def coverage_flags(records: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add ``_matched`` (exact origin/date weather exists) and ``_known_city``
-    (the origin has weather on some date) to each record."""
-    # both sides have at most one row per city-day: size-checked broadcasts, so
-    # the records are never shuffled by a hot origin
+    """Add ``_matched`` to each record: exact origin/date weather exists."""
+    # at most one row per city-day: a size-checked broadcast, so the records are
+    # never shuffled by a hot origin
     days = broadcast_if_small(weather.select(F.col("city").alias("_wc"), F.col("date").alias("_wd"))
                               .distinct().withColumn("_matched", F.lit(True)))
-    cities = broadcast_if_small(weather.select(F.col("city").alias("_kc")).distinct()
-                                .withColumn("_known_city", F.lit(True)))
-    joined = (records
-              .join(days, (F.col("origin") == F.col("_wc")) & (F.col("event_date") == F.col("_wd")), "left")
-              .join(cities, F.col("origin") == F.col("_kc"), "left"))
-    return (joined.withColumn("_matched", F.coalesce("_matched", F.lit(False)))
-            .withColumn("_known_city", F.coalesce("_known_city", F.lit(False)))
-            .drop("_wc", "_wd", "_kc"))
+    return (records
+            .join(days, (F.col("origin") == F.col("_wc")) & (F.col("event_date") == F.col("_wd")), "left")
+            .withColumn("_matched", F.coalesce("_matched", F.lit(False))).drop("_wc", "_wd"))
 
 
 def join_coverage_daily(records: DataFrame, weather: DataFrame) -> DataFrame:
@@ -79,10 +73,13 @@ def join_coverage_daily(records: DataFrame, weather: DataFrame) -> DataFrame:
 def unmatched_shipments(records: DataFrame, weather: DataFrame) -> DataFrame:
     """Records the fact drops, with the first reason: null_origin, null_date,
     unknown_city or no_weather_that_day."""
-    flagged = coverage_flags(records, weather).where(~F.col("_matched"))
+    weather = weather.select("city", "date").checkpoint(eager=True)  # read for the days and for the cities
+    cities = broadcast_if_small(weather.select(F.col("city").alias("_kc")).distinct())
+    flagged = coverage_flags(records, weather).where(~F.col("_matched")) \
+        .join(cities, F.col("origin") == F.col("_kc"), "left")
     reason = (F.when(F.col("origin").isNull(), F.lit("null_origin"))
               .when(F.col("event_date").isNull(), F.lit("null_date"))
-              .when(~F.col("_known_city"), F.lit("unknown_city"))
+              .when(F.col("_kc").isNull(), F.lit("unknown_city"))
               .otherwise(F.lit("no_weather_that_day")))
     return flagged.select(*records.columns, reason.alias("reason"))
 

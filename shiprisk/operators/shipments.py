@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.time import to_whole_second
+from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.schemas import SHIPMENT_COLUMNS
 
 RECORD_KEY = ("shipment_id", "event_timestamp")
@@ -99,8 +100,10 @@ def lookup_route_difficulty(shipments: DataFrame, routes: DataFrame) -> DataFram
 
 def rule_flags(shipments: DataFrame, locations: DataFrame, routes: DataFrame) -> DataFrame:
     """Add one boolean column per validity rule (``rule_<name>``)."""
-    cities = locations.select(F.col("city").alias("_city")).distinct()
-    pairs = routes.select(F.col("origin").alias("_ro"), F.col("destination").alias("_rd")).distinct()
+    # landed first, so that a hub's rows can be split even where a side is too large to broadcast
+    cities = broadcast_if_small(locations.select(F.col("city").alias("_city")).distinct())
+    pairs = broadcast_if_small(
+        routes.select(F.col("origin").alias("_ro"), F.col("destination").alias("_rd")).distinct())
     df = (shipments
           .join(cities, shipments["origin"] == cities["_city"], "left")
           .join(pairs, (F.col("origin") == F.col("_ro")) & (F.col("destination") == F.col("_rd")), "left"))
