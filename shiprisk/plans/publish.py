@@ -135,7 +135,7 @@ def warehouse_upsert(spark: SparkSession, tables_dir: str, warehouse=None,
         batch = scored_batch(landed.where(cond).drop("_landing_day"), severity)
         if isinstance(wh, LakeWarehouse):
             wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order(),
-                     day_col="_event_day")
+                     day_col="_event_day", loaded_day=F.col("event_timestamp").cast("date"))
         else:
             wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order())
     return wh.read(FACT_TABLE)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,17 +40,21 @@ def merge_versions(stored: DataFrame | None, batch: DataFrame, keys: Sequence[st
                    order: Sequence[F.Column]) -> DataFrame:
     """Union stored rows with a batch and keep, per key, the row that sorts first by
     ``order`` (newest version first).  Rows equal in every column collapse to one,
-    so reapplying a batch changes nothing."""
-    combined = batch if stored is None else stored.unionByName(batch)
+    so reapplying a batch changes nothing.  Rows of a table that was loaded as a whole
+    may lack the version columns; these are null there, the oldest version."""
+    combined = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
     w = Window.partitionBy(*keys).orderBy(*order)
     return (combined.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
 class LakeWarehouse:
-    """Warehouse tables as Parquet under ``root``: whole-table versioned datasets,
-    or, for tables merged by day, day-partitioned tables whose merges rewrite
-    only the days a batch touches."""
+    """Warehouse tables as Parquet under ``root``.
+
+    ``replace`` publishes a new version of the whole table.  The first merge by
+    day after that stores the version per day, and later ones rewrite only the
+    days that a batch touches.  The days belong to their version, so a further
+    ``replace`` leaves them behind."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,7 +64,8 @@ class LakeWarehouse:
         return f"{self.root}/{name}"
 
     def _days(self, name: str) -> DayPartitionedTable:
-        return DayPartitionedTable(self.spark, f"{self._base(name)}/by_day")
+        version = datasets.current_version(self.spark, self._base(name)) or "unloaded"
+        return DayPartitionedTable(self.spark, f"{self._base(name)}/by_day/{version}")
 
     def exists(self, name: str) -> bool:
         return (datasets.current_version(self.spark, self._base(name)) is not None
@@ -79,39 +85,52 @@ class LakeWarehouse:
 
     def read_partitioned(self, name: str, column: str, lower: int, upper: int,
                          num_partitions: int) -> DataFrame:
-        """The table with one partition per range of ``column``, the same ranges a
-        JDBC partitioned read uses (nulls and values below the bounds in the
-        first, values above them in the last), so every row appears exactly once
-        whatever the bounds."""
+        """The table as one scan per range of ``column``, the same ranges a JDBC
+        partitioned read uses (nulls and values below the bounds in the first,
+        values above them in the last), so every row appears exactly once
+        whatever the bounds.  Each scan skips row groups outside its range, and
+        Parquet splits keep a large range parallel; nothing is shuffled."""
         table = self.read(name)
         if column not in table.columns:
             raise ValueError(f"unknown partition column {column}")
         preds = jdbc.range_predicates(column, int(lower), int(upper), int(num_partitions))
-        range_id = F.lit(len(preds) - 1)
-        for i in range(len(preds) - 2, -1, -1):
-            range_id = F.when(F.expr(preds[i]), F.lit(i)).otherwise(range_id)
-        return (table.withColumn("_range", range_id).repartition(len(preds), "_range")
-                .drop("_range"))
+        return reduce(DataFrame.union, [table.where(p) for p in preds])
 
     def merge(self, name: str, batch: DataFrame, keys: Sequence[str],
-              order: Sequence[F.Column], day_col: str | None = None) -> None:
+              order: Sequence[F.Column], day_col: str | None = None,
+              loaded_day: F.Column | None = None) -> None:
         """Upsert ``batch`` by ``keys`` keeping the row first in ``order``.
 
         With ``day_col`` (a hidden column that is a function of the key, such
         as the event day) the table is stored per day and only the days present
-        in the batch are read and rewritten."""
+        in the batch are read and rewritten.  ``loaded_day`` gives that day for the
+        rows of a table that was loaded without the hidden column."""
         if day_col is None:
             stored = self.read_stored(name) if self.exists(name) else None
             self.replace(name, merge_versions(stored, batch, keys, order))
             return
-        table = self._days(name)
         batch = batch.checkpoint(eager=True)
+        table = self._days(name)
+        if not table.exists() and self.exists(name):
+            self._store_by_day(table, self.read_stored(name), batch, day_col, loaded_day)
         # one row per touched day: bounded by the calendar
         days = [r[0] for r in batch.select(day_col).distinct().collect()]
         stored = table.read(days)
         merged = merge_versions(stored, batch, keys, order)
         table.rewrite_days(merged, days, day_col)
 
+    @staticmethod
+    def _store_by_day(table: DayPartitionedTable, loaded: DataFrame, batch: DataFrame, day_col: str,
+                      loaded_day: F.Column | None) -> None:
+        if day_col not in loaded.columns:
+            if loaded_day is None:
+                raise ValueError(f"the loaded table has no column {day_col}; give loaded_day")
+            loaded = loaded.withColumn(day_col, loaded_day)
+        # all days have the columns of the batch, so they can be read together
+        loaded = loaded.unionByName(batch.where(F.lit(False)), allowMissingColumns=True)
+        days = [r[0] for r in loaded.select(day_col).distinct().collect()]
+        table.rewrite_days(loaded, days, day_col)
+
 
 class JdbcWarehouse:
     """Warehouse tables in a relational database reached over JDBC."""

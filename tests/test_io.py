@@ -122,10 +122,12 @@ def test_fetch_job_lands_responses(spark, small_dir, scratch):
     assert landed.schema == schemas.WEATHER_RESPONSES
 
 
-def test_lake_ranged_read_returns_every_row_once(spark, scratch):
+def test_lake_ranged_read_returns_every_row_once_without_a_shuffle(spark, scratch, capsys):
     wh = LakeWarehouse(spark, f"{scratch}/wh")
     rows = [(v,) for v in [None, -50, 0, 1, 14, 15, 59, 60, 119, 120, 5000]]
     wh.replace("t", spark.createDataFrame(rows, "d int"))
     for lower, upper, n in ((0, 120, 8), (0, 120, 1), (10, 11, 4), (100, 0, 3)):
         got = wh.read_partitioned("t", "d", lower, upper, n)
+        got.explain()
+        assert "Exchange" not in capsys.readouterr().out
         assert sorted(got.collect(), key=str) == sorted(wh.read("t").collect(), key=str)

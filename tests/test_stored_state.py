@@ -9,6 +9,7 @@ from shiprisk import schemas
 from shiprisk.operators import models, validation
 from shiprisk.plans import publish, refresh, scoring
 from shiprisk.session import work_root
+from shiprisk.sources.warehouse import LakeWarehouse
 
 JUNE, JULY = dt.date(2025, 6, 10), dt.date(2025, 7, 20)
 
@@ -70,6 +71,21 @@ def test_merged_landings_equal_the_fact_of_all_data(spark, revised, step):
     assert shown(refresh.fact_incremental_refresh(spark, revised, landings_per_step=step)) == expected
 
 
+def test_loads_and_upserts_of_one_table_see_each_other(spark, revised, scratch):
+    table = LakeWarehouse(spark, f"{scratch}/warehouse")
+    fact = shown(scoring.fact_build_current(spark, revised))
+    # made up: an older copy of record 3 that the upsert replaces, and a record that it doesn't know
+    loaded = [("00000003", at(JUNE), "TRK-9", "Ulm", "Graz", 99, 1, 2, 1.5),
+              ("00000009", at(JULY), "TRK-9", "Ulm", "Graz", 5, 1, 2, 1.5)]
+    rows = spark.createDataFrame(loaded, schemas.FACT)
+    both = sorted(fact + shown(rows.where("shipment_id = '00000009'")))
+    for _ in range(2):
+        table.replace(schemas.FACT_TABLE, rows)
+        assert shown(table.read(schemas.FACT_TABLE)) == shown(rows)
+        assert shown(publish.warehouse_upsert(spark, revised, table)) == both
+    assert shown(publish.warehouse_load(spark, revised, table)) == shown(scoring.fact_build(spark, revised))
+
+
 def test_a_constant_column_has_no_correlation_and_no_line(spark):
     rows = [("a", at(JUNE), JUNE, "t", "o", 1, 1 + i % 5, 7 * i % 50, 3.4) for i in range(196)]
     fact = spark.createDataFrame([dict(zip(
