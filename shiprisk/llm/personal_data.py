@@ -42,6 +42,8 @@ FEATURES = {
     "last_group": "length(regexp_extract({c}own, '([0-9]+)$', 1))",
     "brackets": "cast({c}own rlike '[(]' as int)",
     "leading_zero": "cast({c}own rlike '^[(]?0' as int)",
+    "luhn": "cast({c}checked as int)",
+    "card_layout": "cast({c}own rlike '^([0-9]{{13,19}}|[0-9]{{4}}([ -][0-9]{{4}}){{2,3}}([ -][0-9]{{1,4}})?|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})$' as int)",
     "slashes_or_points": "length(regexp_replace({c}own, '[^./]', ''))",
     "letters": "least(20, length(regexp_replace({c}own, '[^A-Za-z]', '')))",
     "called": "cast({c}before rlike '(?i)(phone|tel|call|fax|mobile|cell|contact|mail|write|reach)[^A-Za-z0-9]*$' as int)",
@@ -58,16 +60,21 @@ def luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda s, i: s + weighed(i)) % 10 == 0
 
 
+def is_card(text: Column) -> Column:
+    """Whether the digits of a text can be the number of a payment card."""
+    digits = F.regexp_replace(text, "[^0-9]", "")
+    return F.when(F.length(digits).between(13, 19), luhn(digits)).otherwise(F.lit(False))
+
+
 def passes(kind: str, match: Column) -> Column:
     """The part of a strict rule that its pattern doesn't state."""
     if kind == "ip":
         small = lambda part: F.regexp_replace(part, "^0+", "").rlike("^([0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$")
         return F.forall(F.split(match["text"], r"\."), small)
-    digits = F.regexp_replace(match["text"], "[^0-9]", "")
     if kind == "card":
-        return F.when(F.length(digits).between(13, 19), luhn(digits)).otherwise(F.lit(False))
+        return is_card(match["text"])
     if kind == "phone":
-        return F.length(digits).between(9, 15)
+        return F.length(F.regexp_replace(match["text"], "[^0-9]", "")).between(9, 15)
     return F.lit(True)
 
 
@@ -80,10 +87,38 @@ def keep_valid(kind: str, found: Column) -> Column:
     return F.filter(found, lambda m: passes(kind, m))
 
 
-def proposals(text: Column, kind: str, pattern: str) -> Column:
+def numbers_within(run: Column) -> Column:
+    """All parts of a run of digits that have 13 to 19 of them and cut no group of digits.
+
+    A run may hold several card numbers, or one with a date or code beside it.
+    """
+    def parts(chars: Column) -> Column:
+        digit = lambda i: F.coalesce(F.get(chars, i) >= "0", F.lit(False))  # the rest are blanks and hyphens
+
+        def from_start(a: Column) -> Column:
+            ends = F.filter(F.sequence(a + 13, a + 37), lambda b: digit(b - 1) & ~digit(b))
+            found = F.transform(ends, lambda b: F.struct(
+                (run["start"] + a).alias("start"), (run["start"] + b).alias("end"),
+                F.array_join(F.slice(chars, a + 1, b - a), "").alias("text")))
+            return F.filter(found, lambda m: F.length(F.regexp_replace(m["text"], "[^0-9]", "")).between(13, 19))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(chars) - 1), lambda a: digit(a) & ~digit(a - 1))
+        return F.flatten(F.transform(starts, from_start))
+
+    return let(F.split(run["text"], ""), parts)
+
+
+def card_candidates(text: Column) -> Column:
+    """Possible card numbers in the runs of digits that aren't one card number as a whole."""
+    failed = F.filter(all_matches(text, PATTERNS["card"]), lambda m: ~passes("card", m))
+    return F.flatten(F.transform(failed, numbers_within))
+
+
+def proposals(text: Column, kind: str, found: Column) -> Column:
     """Candidates of one generator, each with its text and the characters before it."""
-    return F.transform(all_matches(text, pattern), lambda m: F.struct(
+    return F.transform(found, lambda m: F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["text"].alias("own"),
+        (is_card(m["text"]) if kind == "card" else F.lit(False)).alias("checked"),
         F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
         .alias("before")))
 
@@ -112,6 +147,32 @@ def examples(n: int = 1600, seed: int = 11) -> list[tuple[str, str, float]]:
     for i in range(n):
         before, make = pick.choice(personal if i % 2 else other)
         rows.append((pick.choice(before), make(), float(i % 2)))
+    rows += card_examples(n // 2, seed)
+    pick.shuffle(rows)  # every part of them has both labels
+    return rows
+
+
+def card_examples(n: int, seed: int) -> list[tuple[str, str, float]]:
+    """Made-up card numbers, and others that fail the check or only pass it by chance, as in rows of a table."""
+    pick = random.Random(seed)
+    layouts = [(16,), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (13,), (15,), (19,), (4, 4, 4, 4, 3)]
+    rows = []
+    for i in range(n):
+        sizes = pick.choice(layouts)
+        chance = i % 4 == 0
+        if chance:
+            sizes = [pick.choice((1, 2, 3, 5, 6)) for _ in range(4)]
+            sizes.append(max(1, 14 - sum(sizes)))
+        body = [pick.randrange(10) for _ in range(sum(sizes) - 1)]
+        total = sum(d if k % 2 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(body)))
+        right = -total % 10
+        last = right if chance or i % 2 else (right + pick.randint(1, 9)) % 10
+        digits, groups = "".join(map(str, [*body, last])), []
+        for size in sizes:
+            groups.append(digits[:size])
+            digits = digits[size:]
+        rows.append((pick.choice(("", "card ", "and ", "order ", "no. ", "the ")), pick.choice(" -").join(groups),
+                     float(i % 2)))
     return rows
 
 
@@ -133,8 +194,9 @@ def train_judge(spark: SparkSession, trees: int = 10, precision: float = 0.99) -
     the lowest at which the rest reach ``precision``.
     """
     rows = spark.createDataFrame(examples(), "before string, own string, label double").coalesce(1)
-    rows = rows.select("label", (F.monotonically_increasing_id() % 4 == 0).alias("held_out"),
-                       *[F.expr(sql.format(c="")).cast("double").alias(name) for name, sql in FEATURES.items()])
+    rows = rows.withColumn("checked", is_card(F.col("own"))).select(
+        "label", (F.monotonically_increasing_id() % 4 == 0).alias("held_out"),
+        *[F.expr(sql.format(c="")).cast("double").alias(name) for name, sql in FEATURES.items()])
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).persist()
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=3).fit(rows.where(~F.col("held_out")))
     scored = model.transform(rows.where("held_out")).select(
@@ -143,7 +205,7 @@ def train_judge(spark: SparkSession, trees: int = 10, precision: float = 0.99) -
     threshold, good = scored[0].raw, 0
     for i, row in enumerate(scored, 1):
         good += row.label
-        if good >= precision * i:
+        if good >= precision * i and (i == len(scored) or scored[i].raw < row.raw):  # equal ones go together
             threshold = row.raw
     terms = []
     for block, weight in zip(re.split(r"\n\s*Tree \d+ \(weight [^)]*\):\n", model.toDebugString)[1:],
@@ -165,7 +227,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", strict_column
     text = text_or_empty(text_column)
     strict = F.concat(*[of_kind(kind, keep_valid(kind, all_matches(text, pattern)))
                         for kind, pattern in PATTERNS.items()])
-    proposed = F.concat(*[proposals(text, kind, pattern) for kind, pattern in GENERATORS.items()])
+    proposed = F.concat(*[proposals(text, kind, all_matches(text, pattern)) for kind, pattern in GENERATORS.items()],
+                        proposals(text, "card", card_candidates(text)))
     kept = [docs[c] for c in docs.columns if c not in (strict_column, all_column)]
     # generators compute the spans once, whatever uses them later
     found = docs.select(*kept, F.inline(F.array(F.struct(strict.alias(strict_column), proposed.alias("__proposed")))))

@@ -102,3 +102,15 @@ def test_personal_data_is_found_and_redacted(spark):
     clean = [r.text for r in personal_data.redact(docs).collect()]
     assert clean[0] == "é mail <EMAIL><EMAIL>, host <IP> not 10.0.0.256, card <CARD>, call <PHONE>."
     assert clean[1:4] == [None, "", odd[3][1]] and clean[4] == "Phone: <PHONE> now"
+
+
+def test_cards_side_by_side_are_redacted(spark):
+    # made-up card numbers, and numbers that only look like some
+    texts = {"pay 4111111111111111 5500000000000004 now": "pay <CARD> <CARD> now",
+             "4111 1111 1111 1111 5500-0000-0000-0004": "<CARD> <CARD>",
+             "card 4111-1111-1111-1111 12 28, ok": "card <CARD> 12 28, ok",
+             "é 2024 378282246310005 123": "é 2024 <CARD> 123",
+             "no 4111111111111112 5500000000000005": "no 4111111111111112 5500000000000005"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in personal_data.redact(docs).collect()] == list(texts.values())
+    assert all(r.strict_spans == [] for r in personal_data.find_personal_data(docs).collect())
