@@ -58,7 +58,7 @@ class Shingler:
         data, starts, ends, first, _ = word_spans(texts)
         words = self.hasher(self.codes[data], starts, ends)
         found = np.zeros(len(words), np.uint64)
-        for i in range(SHINGLE):
+        for i in range(min(SHINGLE, len(words))):
             found[:len(words) - i] = mix(found[:len(words) - i] + words[i:])
         out = []
         for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):

@@ -55,3 +55,9 @@ def test_one_document_of_each_group_stays(spark):
 def test_an_empty_table_has_no_groups(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
+
+
+def test_a_table_of_one_short_text(spark):
+    for text in ("two words", "now three words"):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        assert [r.n_shingles for r in near_duplicates.with_signatures(docs, "text").collect()] == [1]
