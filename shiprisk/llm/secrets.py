@@ -10,9 +10,11 @@ layer map back to the characters of the text that they came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,9 +28,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-MAX_LAYER = 64 << 20  # bytes that one compressed part may unpack to
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
+BLOCK = 1 << 16  # bytes that are unpacked at once
+PIECE = 64 << 20  # bytes of unpacked data that are scanned at once
+OVERLAP = 1 << 12  # bytes at least that two pieces share
 
 Span = tuple[int, int, str]
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def scan(text: str) -> list[Span]:
@@ -39,48 +47,88 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
-def unescape(run: str) -> str | None:
-    """Text of a run of URL or Unicode escapes; None if it isn't valid."""
-    try:
-        if run[0] == "%":
-            return bytes.fromhex(run.replace("%", "")).decode("utf-8")
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
-
-
-def unpack(data: bytes) -> bytes | None:
-    """Content of gzip or zlib data; None if it is neither, or damaged from the start."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, MAX_LAYER) or None
-    except zlib.error:
-        return None
-
-
-def readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def as_text(data: bytes) -> str:
+    """Bytes as text; each byte that isn't valid UTF-8 becomes one character, so positions stay known."""
+    return data.decode("utf-8", "surrogateescape")
+
+
+def unescape(run: str) -> str:
+    """Text of a run of URL or Unicode escapes."""
+    if run[0] == "%":
+        return as_text(bytes.fromhex(run.replace("%", "")))
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
+
+
+def is_packed(data: bytes) -> bool:
+    """Whether data start like gzip or zlib data."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0)
+
+
+def unpack(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """Content of all members of gzip or zlib data, in blocks, up to the end or the first damage."""
+    engine = None
+    for block in blocks:
+        while block:
+            engine = engine or zlib.decompressobj(wbits=47)
+            try:
+                content = engine.decompress(block, BLOCK)
+            except zlib.error:
+                return
+            if content:
+                yield content
+            block = engine.unconsumed_tail
+            if engine.eof:
+                block, engine = engine.unused_data.lstrip(b"\0"), None
+    if engine and (content := engine.flush()):
+        yield content
+
+
+def pieces(blocks: Iterable[bytes]) -> Iterator[str]:
+    """Texts of about ``PIECE`` bytes that overlap, so that what one cuts off is whole in the next."""
+    held = bytearray()
+    for block in blocks:
+        held += block
+        if len(held) >= PIECE:
+            yield as_text(bytes(held))
+            # the next one starts before any encoded part that reaches the end
+            half = len(held) // 2
+            del held[:half + len(held[half:-min(OVERLAP, half // 2)].rstrip(ENCODED))]
+    yield as_text(bytes(held))
+
+
+def packed_texts(data: bytes) -> Iterator[str] | None:
+    """Content of packed data, also if packed more than once; None if they aren't packed, or damaged from the start."""
+    first, rest = data[:BLOCK], (data[i:i + BLOCK] for i in range(BLOCK, len(data), BLOCK))
+    seen: set[bytes] = set()
+    unpacked = False
+    while is_packed(first) and first not in seen:
+        seen.add(first)
+        inner = unpack(chain([first], rest))
+        content = next(inner, None)
+        if content is None:
+            break
+        first, rest, unpacked = content, inner, True
+    return pieces(chain([first], rest)) if unpacked else None
+
+
+def base64_parts(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of the lines of each base64 part: single runs, and those wrapped at one width."""
+    for m in BASE64.finditer(text):
+        yield [m.span()]
 
 
-def inner_layers(text: str):
-    """Encoded parts of a layer: (new text, start and end of the origin of each of its characters)."""
+def inner_layers(text: str) -> Iterator[tuple[str, Place]]:
+    """Encoded parts of a layer: new text, and a function from a span of it to the span that it came from."""
     if "%" in text or "\\u" in text:
         parts, starts, ends, at = [], [], [], 0
         for m in ESCAPES.finditer(text):
             plain = unescape(m[0])
-            if plain is None:
-                continue
             parts += [text[at:m.start()], plain]
             starts += range(at, m.start())
             ends += range(at + 1, m.start() + 1)
             where = m.start()
             for c in plain:
-                size = 3 * len(c.encode("utf-8", "replace")) if m[0][0] == "%" else 6 * (1 + (ord(c) > 0xFFFF))
+                size = 3 * len(c.encode("utf-8", "surrogateescape")) if m[0][0] == "%" else 6 * (1 + (ord(c) > 0xFFFF))
                 starts.append(where)
                 ends.append(where + size)
                 where += size
@@ -88,48 +136,78 @@ def inner_layers(text: str):
         if parts:
             starts += range(at, len(text))
             ends += range(at + 1, len(text) + 1)
-            yield "".join([*parts, text[at:]]), starts, ends
-    for m in BASE64.finditer(text):
-        run = m[0].rstrip("=")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        content = unpack(data)
-        layer = readable(content if content is not None else data)
-        while layer is None and content is not None:  # compressed more than once
-            content = unpack(content)
-            layer = readable(content) if content is not None else None
-        if not layer:
-            continue
-        if content is not None:
-            yield layer, [m.start()] * len(layer), [m.end()] * len(layer)
+            yield "".join([*parts, text[at:]]), lambda a, b: (starts[a], ends[b - 1])
+    for lines in base64_parts(text):
+        run = "".join([text[a:b] for a, b in lines]).rstrip("=")
+        run = run[:len(run) - (len(run) % 4 == 1)]  # a single last character holds no byte
+        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
+        contents = packed_texts(data)
+        if contents is not None:
+            whole = lines[0][0], lines[-1][1]
+            for layer in contents:
+                yield layer, lambda a, b, whole=whole: whole
         else:
-            sizes = [len(c.encode()) for c in layer]
-            starts, ends, at = [], [], 0
-            for size in sizes:
-                starts.append(m.start() + at * 4 // 3)
-                at += size
-                ends.append(min(m.end(), m.start() - (-at * 4 // 3)))
-            yield layer, starts, ends
+            layer = as_text(data)
+            yield layer, partial(encoded_span, layer, lines)
+
+
+def encoded_span(layer: str, lines: list[tuple[int, int]], a: int, b: int) -> tuple[int, int]:
+    """Where the base64 characters of a span of the decoded text stand."""
+    if not layer.isascii():
+        a, b = (len(layer[:i].encode("utf-8", "surrogateescape")) for i in (a, b))
+    first, last = a * 4 // 3, -(-b * 4 // 3) - 1
+    start = end = -1
+    for begin, stop in lines:
+        if start < 0 and first < stop - begin:
+            start = begin + first
+        if last < stop - begin:
+            end = begin + last + 1
+            break
+        first -= stop - begin
+        last -= stop - begin
+    return start, end
+
+
+def without_parts(spans: set[Span], base: list[Span]) -> set[Span]:
+    """Spans without those that hold a part of another's secret, as a single line of wrapped data does."""
+    kept, starts, reach = set(base), {}, -1
+    for a, b, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if starts.get(kind) != a and not (kind == "hex" and b <= reach):
+            kept.add((a, b, kind))
+        starts[kind] = a
+        if kind == "hex":
+            reach = max(reach, b)
+    return kept
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Credentials written plainly, and all with those of inner layers; by start, then kind."""
     order = lambda s: (s[0], KINDS.index(s[2]), s[1])
     base = sorted(scan(text), key=order)
-    found, seen = set(base), {text}
-    work = [(layer, starts, ends) for layer, starts, ends in inner_layers(text)]
+    found, seen = set(base), set()
+    work: list[tuple[Iterator[tuple[str, Place]], list[Place]]] = [(inner_layers(text), [])]
     while work:
-        layer, starts, ends = work.pop()
-        if not layer or (key := (layer, starts[0], ends[-1])) in seen:
+        layers, places = work[-1]
+        layer, place = next(layers, (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        if not layer:
+            continue
+        inner = [place, *places]
+
+        def origin(a: int, b: int) -> tuple[int, int]:
+            for p in inner:
+                a, b = p(a, b)
+            return a, b
+
+        key = hash(layer), len(layer), origin(0, len(layer))
+        if key in seen:
             continue
         seen.add(key)
-        found |= {(starts[a], ends[b - 1], kind) for a, b, kind in scan(layer)}
-        work += [(inner, [starts[i] for i in s], [ends[i - 1] for i in e]) for inner, s, e in inner_layers(layer)]
-    return base, sorted(found, key=order)
+        found |= {(*origin(a, b), kind) for a, b, kind in scan(layer)}
+        work.append((inner_layers(layer), inner))
+    return base, sorted(without_parts(found, base), key=order)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", base_column: str = "plain_secrets",
@@ -141,7 +219,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", base_column: str =
     encoded credential covers the characters that hold it.  Kinds are
     ``assign`` (a value given to a password, secret, token or key), ``access``
     (cloud access keys) and ``hex`` (long hexadecimal strings).  A null or empty
-    text has none.  A compressed part is read up to 64 MB.
+    text has none.  Compressed parts are read to their end.
     """
     kind = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                      T.StructField("end", T.IntegerType())]))

@@ -53,6 +53,20 @@ def test_secrets_are_found_through_layers():
     assert any(kind == "assign" and text[a:b].startswith(base64.b64encode(inner.encode()).decode()[:8]) for a, b, kind in every)
 
 
+def test_secrets_beside_any_character_and_in_all_members(monkeypatch):
+    # made-up credentials
+    for odd in ("\u00a0", "\u3000", "\ufeff", "\u200b", "\0"):
+        text = base64.b64encode(f"{odd}password=hunter2222 {odd}".encode()).decode()
+        assert [k for _, _, k in secrets.find_spans(text)[1]] == ["assign"]
+    text = base64.b64encode(b"\xff\xfe\x80 password=hunter2222").decode()
+    assert secrets.find_spans(text)[1] == [(5, len(text.rstrip("=")), "assign")]
+    monkeypatch.setattr(secrets, "PIECE", 1 << 17)
+    inner = base64.b64encode(b"x" * 20_000 + b" token=abcdef77").decode().encode()
+    for content in (b"- " * 200_000 + b"token=abcdef77", b". " * 60_000 + inner + b" ." * 100_000):
+        text = base64.b64encode(gzip.compress(b"first") + gzip.compress(content)).decode()
+        assert secrets.find_spans(text)[1] == [(0, len(text), "assign")]
+
+
 def test_secrets_of_odd_rows(documents):
     rows = secrets.find_secrets(documents).collect()
     assert len(rows) == documents.count()
