@@ -115,6 +115,20 @@ def base64_parts(text: str) -> Iterator[list[tuple[int, int]]]:
     """Start and end of the lines of each base64 part: single runs, and those wrapped at one width."""
     for m in BASE64.finditer(text):
         yield [m.span()]
+    for m in WRAPPED.finditer(text):
+        lines = [(m.start() + r.start(), m.start() + r.end()) for r in BASE64_LINE.finditer(m[0])]
+        sizes = [b - a for a, b in lines]
+        at = before = 0
+        while at < len(lines):
+            end = at + 1
+            while end < len(lines) and sizes[end] == sizes[at]:
+                end += 1
+            end += end < len(lines) and sizes[end] < sizes[at]  # the last line may be shorter
+            if end > at + 1:
+                yield lines[at:end]
+            if at - before == 1 and sizes[before] < sizes[at]:  # a first line shortened by what stands before it
+                yield lines[before:end]
+            before, at = at, end
 
 
 def inner_layers(text: str) -> Iterator[tuple[str, Place]]:

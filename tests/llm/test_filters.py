@@ -53,6 +53,21 @@ def test_secrets_are_found_through_layers():
     assert any(kind == "assign" and text[a:b].startswith(base64.b64encode(inner.encode()).decode()[:8]) for a, b, kind in every)
 
 
+def test_secrets_in_wrapped_base64():
+    # made-up credentials
+    plain = b"some words before it, so that the line ends within: password = hunter2222hunter3333, and more words after it"
+    for head, end in (("", "\n"), ("-----BEGIN CERTIFICATE-----\n", "\r\n")):
+        wrapped = base64.encodebytes(plain).decode().replace("\n", end)
+        text = f"{head}{wrapped}-----END-----"
+        (a, b, kind), = secrets.find_spans(text)[1]
+        assert kind == "assign" and "\n" in text[a:b]
+        run = re.sub(r"\s", "", wrapped)
+        start, stop = plain.index(b"password"), plain.index(b", and")
+        assert re.sub(r"\s", "", text[a:b]) == run[start * 4 // 3:-(-stop * 4 // 3)]
+    packed = base64.encodebytes(gzip.compress(" ".join(map(str, range(500))).encode() + b" token=abcdef77")).decode()
+    assert secrets.find_spans(packed)[1] == [(0, len(packed) - 1, "assign")]
+
+
 def test_secrets_beside_any_character_and_in_all_members(monkeypatch):
     # made-up credentials
     for odd in ("\u00a0", "\u3000", "\ufeff", "\u200b", "\0"):
