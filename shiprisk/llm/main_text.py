@@ -58,27 +58,70 @@ class Block(NamedTuple):
 class Element(NamedTuple):
     tag: str
     number: int
-    leaning: float
-    section: int
 
 
-def leaning(tag: str, rest: str, around: float) -> float:
-    """Leaning inside an element, from that of the elements around it."""
-    if tag in ("html", "body") or around < 0:
+class Opened(NamedTuple):
+    parent: int  # number of the element around it
+    tag: str
+    names: str
+
+
+CLOSED = -8.0  # leaning that nothing inside an element turns back
+
+
+def is_wrapper(e: Opened) -> bool:
+    """Whether an element may be boilerplate, but may as well be wrapped around the whole page."""
+    return e.tag == "form" or e.tag not in (*BOILERPLATE, *CONTENT, "html", "body") and bool(BAD_NAME.search(e.names))
+
+
+def leaning(e: Opened, around: float, cost: float | None) -> float:
+    """Leaning inside an element, from that of the elements around it; ``cost`` is that of a wrapper."""
+    if e.tag in ("html", "body") or around <= CLOSED:
         return around  # nothing inside a menu or an advert is content
-    names = " ".join(filter(None, (n for m in NAMES.finditer(rest) for n in m.groups())))
-    if tag in BOILERPLATE and not (tag == "header" and around > 0):  # an article's header holds its title
-        return -BOILERPLATE[tag]
-    if tag in CONTENT:
-        return around + CONTENT[tag]
-    if names and BAD_NAME.search(names):
-        return -8
-    return around + 2 * bool(names and GOOD_NAME.search(names))
+    if cost is not None:
+        return min(around, 0) + cost if cost > CLOSED else CLOSED
+    if e.tag in BOILERPLATE and not (e.tag == "header" and around > 0):  # an article's header holds its title
+        return -BOILERPLATE[e.tag]
+    if e.tag in CONTENT:
+        return max(around, 0) + CONTENT[e.tag]
+    if BAD_NAME.search(e.names):
+        return CLOSED
+    return around + 2 * bool(GOOD_NAME.search(e.names))
+
+
+def leanings(opened: list[Opened], sizes: dict[int, int]) -> list[tuple[float, int]]:
+    """Leaning of each element, and the number of the element that last turned it.
+
+    ``sizes`` has the characters of text right inside an element.  A form or a
+    class name counts in full against an element with up to half of the page's
+    text, menus and the like left out; the more it holds beyond, the less.
+    """
+    costs: dict[int, float | None] = {n: 0.0 for n, e in enumerate(opened) if n and is_wrapper(e)}
+
+    def follow() -> list[tuple[float, int]]:
+        out = [(0.0, 0)]
+        for n, e in enumerate(opened[1:], 1):
+            around, section = out[e.parent]
+            own = leaning(e, around, costs.get(n))
+            turns = (own < 0) != (around < 0) or (section == 0 and own != around)
+            out.append((own, n if turns else section))
+        return out
+
+    found = follow()
+    if not costs:
+        return found
+    inside = [sizes.get(n, 0) if own > CLOSED else 0 for n, (own, _) in enumerate(found)]
+    for n in range(len(opened) - 1, 0, -1):
+        inside[opened[n].parent] += inside[n]
+    for n in costs:
+        costs[n] = max(CLOSED, 2 * CLOSED * (1 - inside[n] / inside[0])) if inside[n] else CLOSED
+    return follow()
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in their order; broken markup is read as far as it makes sense."""
-    stack = [Element("", 0, 0.0, 0)]
+    stack = [Element("", 0)]
+    opened = [Opened(0, "", "")]
     found: list[Block] = []
     text: list[str] = []
     linked, links, number, at, unseen = 0, 0, 0, 0, 0
@@ -89,7 +132,7 @@ def blocks_of(html: str) -> list[Block]:
         own = " ".join("".join(text).split())
         if own:
             top = next(e for e in reversed(stack) if e.tag not in INLINE)
-            found.append(Block(own, linked, top.leaning, heading, top.number, top.section))
+            found.append(Block(own, linked, 0.0, heading, top.number, 0))
         text, linked = [], 0
 
     size = len(html)
@@ -139,9 +182,9 @@ def blocks_of(html: str) -> list[Block]:
                 del stack[at_p:]
                 around = stack[-1]
         number += 1
-        own = leaning(tag, rest, around.leaning)
-        turns = (own < 0) != (around.leaning < 0) or (around.section == 0 and own != around.leaning)
-        stack.append(Element(tag, number, own, number if turns else around.section))
+        names = " ".join(filter(None, (n for m in NAMES.finditer(rest) for n in m.groups())))
+        opened.append(Opened(around.number, tag, names))
+        stack.append(Element(tag, number))
         links += tag == "a"
         heading = heading or bool(re.fullmatch("h[1-6]", tag))
         if tag in UNSEEN:
@@ -150,7 +193,11 @@ def blocks_of(html: str) -> list[Block]:
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
                 at = end.start() if end else size
     close()
-    return found
+    sizes: dict[int, int] = {}
+    for b in found:
+        sizes[b.parent] = sizes.get(b.parent, 0) + len(b.text)
+    sides = leanings(opened, sizes)
+    return [b._replace(leaning=sides[b.parent][0], section=sides[b.parent][1]) for b in found]
 
 
 def preference(block: Block) -> float:

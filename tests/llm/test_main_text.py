@@ -35,3 +35,12 @@ def test_the_cut_has_the_lowest_cost():
             return own + sum(w for a, b, w in edges if labels[a] != labels[b])
 
         assert total(minimum_cut(costs, edges)) == min(map(total, product([False, True], repeat=n)))
+
+
+def test_wrappers_of_the_whole_page_keep_its_text():
+    story = "\n".join(f"Sentence {i} of a long story tells what happened on that day in the old town by the river." for i in range(6))
+    body = "".join(f"<p>{line}</p>" for line in story.split("\n"))
+    menu = "<nav><a href=/>Home</a> <a href=/a>About</a></nav>"
+    for page in (f"<form id=aspnetForm>{menu}<div>{body}</div></form>", f"<div class='page has-sidebar'>{menu}{body}</div>",
+                 f"<form>{menu}<article>{body}</article><div class=sidebar><p>Read more of this</p></div></form>"):
+        assert main_text(f"<html><body>{page}<footer>All rights reserved</footer></body></html>") == story
