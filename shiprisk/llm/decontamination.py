@@ -65,11 +65,12 @@ class ItemFinder:
 
     def __init__(self, items: list[str], error_rate: float, min_chars: int) -> None:
         self.items = [plain(t) for t in items]
-        self.budgets = [int(len(t) * error_rate) for t in self.items]
+        self.min_chars = min_chars
+        self.budgets = [int(len(t) * error_rate) if len(t) >= min_chars else 0 for t in self.items]
         self.masks: dict[int, dict[str, int]] = {}
         pieces = defaultdict(list)
         for n, (item, budget) in enumerate(zip(self.items, self.budgets, strict=True)):
-            if len(item) >= min_chars:
+            if len(item) >= min_chars or " " in item:
                 cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     pieces[item[a:b]].append((n, b))
@@ -105,6 +106,9 @@ class ItemFinder:
 
     def verify(self, n: int, text: str, starts: list[int]) -> Match | None:
         item, budget = self.items[n], self.budgets[n]
+        if len(item) < self.min_chars:  # whole words only
+            at = f" {text} ".find(f" {item} ")
+            return Match(n, 0, at, at + len(item)) if at >= 0 else None
         if (at := text.find(item, max(0, starts[0]))) >= 0:
             return Match(n, 0, at, at + len(item))
         if not budget:
@@ -137,15 +141,16 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
     ``matches`` is an array of ``item_id``, ``errors`` (edits against the item)
     and ``start``, ``end`` (code points of the passage, whole words, within the
     edits exact), one entry per item, its best match.  An item may differ in
-    ``error_rate`` of its characters.  Items under ``min_chars`` characters say
-    too little to prove a leak and are never found, as are null and empty ones.
+    ``error_rate`` of its characters.  Items under ``min_chars`` characters are
+    found word for word only; such items of a single word say too little to prove
+    a leak and are never found, as are null and empty ones.
     Repeated items are each reported.  A null text holds none.
 
     Items go to the executors in blocks of about ``block_chars`` characters;
     more items mean more passes over the documents, not more memory.
     """
     listed = items.select(F.col(item_id).alias("item_id"), F.col(item_text).cast("string").alias("text")) \
-        .where(F.length("text") >= min_chars)
+        .where(F.length("text") > 0)
     total = listed.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = total // block_chars + 1
     kind = T.ArrayType(T.StructType([T.StructField("item_id", listed.schema["item_id"].dataType),

@@ -104,6 +104,13 @@ def test_test_items_are_found_with_edits(spark):
     assert decontamination.drop_contaminated(docs, items, block_chars=50).count() == 4
 
 
+def test_short_items_are_found_word_for_word():
+    find = decontamination.ItemFinder(["Who wrote Hamlet?", "the"], 0.05, 40)
+    text = "Quiz: who wrote  HAMLET? The end"
+    assert [(m.item, m.errors, text[m.start:m.end]) for m in find(text)] == [(0, 0, "who wrote  HAMLET")]
+    assert find("who wrote hamlets") == find("who wrote the play") == []
+
+
 def test_edit_distance_against_the_plain_recurrence():
     pick = random.Random(1)
     for _ in range(200):
