@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm import (
-    byte_bpe, decontamination, main_text, near_duplicates, personal_data, quality_model, quality_rules, secrets,
-    token_counts, token_store,
+    byte_bpe, decontamination, fill_in_middle, main_text, near_duplicates, personal_data, phrases, quality_model,
+    quality_rules, secrets, token_counts, token_store, vector_search,
 )
 from shiprisk.session import new_run_dir
 from shiprisk.sources.tables import read_table
@@ -120,3 +120,23 @@ def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.find_items(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
                                        read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.inline("matches"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and cuts of each document for filling in the middle, and hashes of the new text and of the one restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return fill_in_middle.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", text_hash(F.col("output")).alias("output_sha256"),
+        text_hash(restored).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.best_matches(vectors, vectors.where("vec_id % 50 = 0"))
