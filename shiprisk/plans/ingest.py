@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk import schemas
+from shiprisk.operators import repairs
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import weather as weather_ops
 from shiprisk.plans import inputs
@@ -128,6 +129,14 @@ def shipment_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(bad_path)
 
 
+def shipments_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair misspelled cities and trucks, swapped directions and missing difficulties of the
+    landed records, and land them as the cleansed shipments table; the landed ones stay as they are."""
+    repaired = repairs.repair_shipments(inputs.shipments_ingested(spark, tables_dir), tables.locations(spark, tables_dir),
+                                        tables.routes(spark, tables_dir))
+    return spark.read.parquet(datasets.publish(repaired, out_dir or f"{new_run_dir(spark, 'shipments_repair')}/cleansed"))
+
+
 def shipments_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land records as header CSV in the fixed column order and read them back
     with the declared schema."""

@@ -29,6 +29,11 @@ def weather_daily(spark: SparkSession, root: str) -> DataFrame:
     return weather_ops.weather_ingest(tables.weather_responses(spark, root))
 
 
+def forecast_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened daily rows of every usable forecast; ``fetch_id`` is the forecast's id."""
+    return weather_ops.weather_ingest(tables.weather_forecasts(spark, root).withColumnRenamed("forecast_id", "fetch_id"))
+
+
 def weather_current(spark: SparkSession, root: str) -> DataFrame:
     """One current weather row per (city, date)."""
     return weather_ops.latest_weather(weather_daily(spark, root))

@@ -1,5 +1,5 @@
 -- Shared inputs of the reference queries, written for DuckDB over the raw
--- tables registered as views (locations, routes, weather_responses, shipments).
+-- tables registered as views (locations, routes, weather_responses, weather_forecasts, shipments).
 -- Each query file selects from these names.
 shipments_ingest AS (
     SELECT shipment_id,
@@ -19,10 +19,11 @@ shipments_upsert AS (
         FROM shipments_ingest) WHERE rn = 1
 ),
 response_json AS (
-    SELECT fetch_id, city, fetched_at, status, body,
+    SELECT *,
            CASE WHEN status IS NOT DISTINCT FROM 200 AND body IS NOT NULL AND json_valid(body)
                      AND json_type(body) = 'OBJECT' THEN body END AS j
-    FROM weather_responses
+    FROM (SELECT 'past' AS days, fetch_id, city, fetched_at, status, body FROM weather_responses
+          UNION ALL SELECT 'coming', forecast_id, city, fetched_at, status, body FROM weather_forecasts)
 ),
 response_arrays AS (
     SELECT *,
@@ -36,8 +37,8 @@ response_arrays AS (
                 THEN json_extract(j, '$.daily.temperature_2m_max') END AS a_t
     FROM response_json
 ),
-response_verdicts AS (
-    SELECT fetch_id, city, fetched_at, status, t, a_p, a_w, a_t,
+answer_verdicts AS (
+    SELECT days, fetch_id, city, fetched_at, status, t, a_p, a_w, a_t,
            CASE WHEN status IS DISTINCT FROM 200 THEN 'failed_status'
                 WHEN j IS NULL THEN 'not_json'
                 WHEN t IS NULL OR json_array_length(t) = 0 THEN 'no_days'
@@ -48,14 +49,27 @@ response_verdicts AS (
                 ELSE 'ok' END AS verdict
     FROM response_arrays
 ),
-weather_ingest AS (
-    SELECT fetch_id, city, fetched_at, CAST(i AS INTEGER) AS day_index,
+response_verdicts AS (
+    SELECT * EXCLUDE (days) FROM answer_verdicts WHERE days = 'past'
+),
+daily_values AS (
+    SELECT days, fetch_id, city, fetched_at, CAST(i AS INTEGER) AS day_index,
            TRY_CAST(json_extract_string(t, '$[' || i || ']') AS DATE) AS date,
            COALESCE(TRY_CAST(json_extract_string(a_p, '$[' || i || ']') AS DOUBLE), 0.0) AS precipitation_mm,
            COALESCE(TRY_CAST(json_extract_string(a_w, '$[' || i || ']') AS DOUBLE), 0.0) AS max_wind_kmh,
            COALESCE(TRY_CAST(json_extract_string(a_t, '$[' || i || ']') AS DOUBLE), 0.0) AS max_temp_c
     FROM (SELECT *, unnest(range(CAST(json_array_length(t) AS BIGINT))) AS i
-          FROM response_verdicts WHERE verdict = 'ok')
+          FROM answer_verdicts WHERE verdict = 'ok')
+),
+weather_ingest AS (
+    SELECT * EXCLUDE (days) FROM daily_values WHERE days = 'past'
+),
+forecast_ingest AS (
+    SELECT * EXCLUDE (days), CASE WHEN precipitation_mm > 20 OR max_wind_kmh > 60 THEN 5
+                                  WHEN precipitation_mm > 10 OR max_wind_kmh > 40 THEN 4
+                                  WHEN precipitation_mm > 5 OR max_wind_kmh > 25 THEN 3
+                                  WHEN precipitation_mm > 0 OR max_wind_kmh > 15 THEN 2 ELSE 1 END AS severity
+    FROM daily_values WHERE days = 'coming'
 ),
 weather_latest AS (
     SELECT city, date, precipitation_mm, max_wind_kmh, max_temp_c, fetch_id, fetched_at FROM (

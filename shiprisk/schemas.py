@@ -26,6 +26,10 @@ WEATHER_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+WEATHER_FORECASTS = T.StructType([
+    T.StructField("forecast_id", T.LongType()), *WEATHER_RESPONSES.fields[1:],
+])
+
 SHIPMENTS = T.StructType([
     T.StructField("shipment_id", T.StringType()),
     T.StructField("event_timestamp", T.TimestampNTZType()),

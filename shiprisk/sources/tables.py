@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "locations": schemas.LOCATIONS,
     "routes": schemas.ROUTES,
     "weather_responses": schemas.WEATHER_RESPONSES,
+    "weather_forecasts": schemas.WEATHER_FORECASTS,
     "shipments": schemas.SHIPMENTS,
 }
 
@@ -40,6 +41,10 @@ def weather_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_responses")
 
 
+def weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "weather_forecasts")
+
+
 def locations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "locations")
 

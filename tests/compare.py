@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("locations", "routes", "weather_responses", "shipments")
+RAW_TABLES = ("locations", "routes", "weather_responses", "weather_forecasts", "shipments")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
