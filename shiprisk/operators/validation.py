@@ -8,6 +8,8 @@ driver (the trend band needs the fitted line before it can sum residuals).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions.scoring import (
-    DEFAULT_RAIN_CUTS, DEFAULT_WIND_CUTS, is_delayed, risk_bucket, weather_severity,
+    DEFAULT_RAIN_CUTS, DEFAULT_WIND_CUTS, RISK_CUTS, is_delayed, risk_bucket, weather_severity,
 )
 from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.functions.stats import moment_unless_constant, pearson, round_half_even
@@ -359,3 +361,54 @@ def severity_threshold_sweep(shipments: DataFrame, weather: DataFrame,
                                                   F.col(f"_r{i}").alias("correlation"))
                                          for i, s in enumerate(scales)])))
     return _ranked(long, "correlation", "scale").select("scale", "correlation", "rank")
+
+
+def score_sums(fact: DataFrame, x: str = "delay_risk_score", y: str = TARGET) -> DataFrame:
+    """Number of records, and exact sums of ``y`` and its square, for each score; null ones are left out."""
+    value = F.col(y).cast("decimal(19,0)")
+    return (fact.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(F.col(x).alias("x"))
+            .agg(F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")).orderBy("x"))
+
+
+def best_cuts(scores: Sequence[float], n: Sequence[int], total: Sequence[int], squares: Sequence[int],
+              current: Sequence[float], tie: float = 1e-9) -> tuple[float | None, ...]:
+    """The two cuts of ascending scores into three buckets that explain most of the spread, with
+    their share, and the share of the ``current`` cuts; all None if there is nothing to explain.
+
+    Cuts in front of score i and j leave a share that is a sum over the buckets,
+    each known from running sums.  For every first cut, all second ones are tried."""
+    runs = [list(accumulate(map(int, v), initial=0)) for v in (n, total)]
+    (*_, records), (*_, every) = runs
+    spread = records * sum(map(int, squares)) - every * every  # times the records, so that it is exact
+    if len(scores) < 3 or not spread:
+        return (None,) * 4
+    spread /= records
+    count = np.array(runs[0], float)
+    # deviations from the mean of all, so that no large numbers cancel out
+    moved = np.array([float(t - c * Fraction(every, records)) for c, t in zip(*runs, strict=True)])
+
+    def explained(a: int | np.ndarray, b: int | np.ndarray) -> np.ndarray:
+        size, own = count[b] - count[a], moved[b] - moved[a]
+        return np.divide(own * own, size, out=np.zeros(np.shape(size)), where=size > 0) / spread
+
+    last = len(scores)
+    rows = [explained(0, i) + explained(i, np.arange(i + 1, last)) + explained(np.arange(i + 1, last), last)
+            for i in range(1, last - 1)]
+    best = max(r.max() for r in rows)
+    low = next(i for i, r in enumerate(rows) if r.max() >= best - tie)
+    high = int(np.argmax(rows[low] >= best - tie))
+    i, j = (int(np.searchsorted(scores, c)) for c in current)
+    now = explained(0, i) + explained(i, j) + explained(j, last)
+    return float(scores[low + 1]), float(scores[low + 2 + high]), float(rows[low][high]), float(now)
+
+
+def risk_bucket_cuts(fact: DataFrame, current: Sequence[float] = RISK_CUTS) -> DataFrame:
+    """The pair of score cuts whose low, medium and high buckets separate delays best.
+
+    One row: ``low_cut``, ``high_cut``, ``explained_share`` (of the squared deviations
+    of delays) and ``current_share``, that of the cuts in use.  Only the sums of
+    each distinct score reach the driver; scores have two decimals, so these are few."""
+    rows = score_sums(fact).collect()
+    found = best_cuts(*([r[c] for r in rows] for c in ("x", "n", "total", "squares")), current)
+    names = ("low_cut", "high_cut", "explained_share", "current_share")
+    return fact.sparkSession.range(1).select(*[F.lit(v).cast("double").alias(c) for c, v in zip(names, found, strict=True)])

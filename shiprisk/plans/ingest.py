@@ -16,6 +16,7 @@ from shiprisk.operators import weather as weather_ops
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import csv, datasets, tables
+from shiprisk.sources.version_store import VersionStore
 from shiprisk.sources.weather_service import Transport, fetch_weather, http_transport
 
 FORECAST_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
@@ -89,16 +90,45 @@ def shipments_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema(schemas.SHIPMENTS).parquet(path)
 
 
+def shipment_versions(spark: SparkSession, root: str) -> VersionStore:
+    """The store of all versions of shipment records under ``root``."""
+    return VersionStore(spark, root, schemas.SHIPMENTS, ship_ops.RECORD_KEY, ship_ops.version_order())
+
+
+def land_shipment_days(spark: SparkSession, tables_dir: str, store: VersionStore) -> None:
+    """Append the records of every calendar day of landing to the store.
+
+    A day is a batch.  How many records it had is part of its name, so a day that was
+    loaded before its end is read again later; rows that come twice change nothing.
+    All days that are new are written together, and a daily run has one."""
+    landed = tables.shipments(spark, tables_dir)
+    day = F.col("ingested_at").cast("date")
+    # one row for each calendar day
+    days = {r.day: f"{r.day}#{r.n}" for r in landed.groupBy(day.alias("day")).agg(F.count("*").alias("n")).collect()}
+    known = store.batches()
+    new = sorted(d for d, name in days.items() if d is not None and name not in known)
+    if new:
+        # the range of times reaches the scan, the list of days decides
+        first, end = (F.lit(d).cast("timestamp_ntz") for d in (new[0], new[-1] + dt.timedelta(days=1)))
+        rows = landed.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < end) & day.isin(new))
+        store.append(ship_ops.normalize_shipments(rows), *[days[d] for d in new])
+
+
 def shipments_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge landed records into the stored current-version table by record key."""
-    base = out_dir or f"{new_run_dir(spark, 'shipments_upsert')}/current"
-    stored = None
-    current = datasets.current_path(spark, base)
-    if current is not None:
-        stored = spark.read.schema(schemas.SHIPMENTS).parquet(current)
-    merged = ship_ops.merge_current_shipments(stored, inputs.shipments_ingested(spark, tables_dir))
-    path = datasets.publish(merged, base)
-    return spark.read.schema(schemas.SHIPMENTS).parquet(path)
+    """Keep the current version of each record as replays, re-sends and corrections land.
+
+    Only days that landed since the last run are read and written; the current
+    versions are picked when the table is read."""
+    store = shipment_versions(spark, out_dir or f"{new_run_dir(spark, 'shipments_upsert')}/versions")
+    land_shipment_days(spark, tables_dir, store)
+    return store.current()
+
+
+def shipments_version_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each record as it landed, with the time at which the next one replaced it."""
+    store = shipment_versions(spark, out_dir or f"{new_run_dir(spark, 'shipments_versions')}/versions")
+    land_shipment_days(spark, tables_dir, store)
+    return store.history("ingested_at", "replaced_at")
 
 
 def shipments_trailing_window(spark: SparkSession, tables_dir: str,

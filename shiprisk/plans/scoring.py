@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shiprisk.functions.scoring import delay_risk_score
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import shipments as ship_ops
+from shiprisk.operators.joins import broadcast_if_small
+from shiprisk.operators.nearest_weather import with_nearest_weather
 from shiprisk.operators import validation
 from shiprisk.schemas import FACT_COLUMNS
 from shiprisk.sources import tables
 from shiprisk.plans import inputs
-from shiprisk.session import new_run_dir
+from shiprisk.session import new_run_dir, work_root
 from shiprisk.sources import datasets
 
 
@@ -36,6 +38,18 @@ def fact_build_current(spark: SparkSession, tables_dir: str, out_dir: str | None
     return publish_fact(inputs.fact_current(spark, tables_dir), base)
 
 
+def fact_gap_filled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As :func:`fact_build_current`, but a day without weather at the origin borrows that of the
+    nearest city that has some, named in weather_city, so that no shipment is lost to a gap."""
+    work_root(spark)
+    shipments = inputs.shipments_current(spark, tables_dir).checkpoint(eager=True)
+    severity = inputs.weather_severity(spark, tables_dir).checkpoint(eager=True)
+    weather = broadcast_if_small(with_nearest_weather(shipments, severity, tables.locations(spark, tables_dir)))
+    joined = shipments.join(weather, (F.col("origin") == F.col("city")) & (F.col("event_date") == F.col("date")))
+    scored = joined.withColumn("delay_risk_score", delay_risk_score()).select(*FACT_COLUMNS, "weather_city", "distance_km")
+    return publish_fact(scored, out_dir or f"{new_run_dir(spark, 'fact_gap_filled')}/fact")
+
+
 def weather_severity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity grade 1 (calm) to 5 (severe) of every current city-day."""
     return inputs.weather_severity(spark, tables_dir)

@@ -79,3 +79,8 @@ def severity_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of delay with severity under scaled rain and wind thresholds."""
     return v.severity_threshold_sweep(inputs.shipments_ingested(spark, tables_dir),
                                       inputs.weather_current(spark, tables_dir))
+
+
+def risk_bucket_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two score cuts whose buckets separate delays best, next to the cuts in use."""
+    return v.risk_bucket_cuts(inputs.fact(spark, tables_dir))
