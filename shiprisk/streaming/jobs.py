@@ -13,6 +13,7 @@ from shiprisk import schemas
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import tables
+from shiprisk.streaming import alerts
 from shiprisk.streaming import shipments as ss
 from shiprisk.streaming import weather as sw
 
@@ -81,18 +82,21 @@ def _hourly_outputs(spark: SparkSession, tables_dir: str, run: str, more_to_come
 
 
 def streaming_origin_hourly(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                            more_to_come: bool = False) -> DataFrame:
-    """Hourly counts and delays per origin, tolerating two hours of late landing."""
+                            more_to_come: bool | None = None) -> DataFrame:
+    """Hourly counts and delays per origin, tolerating two hours of late landing.
+
+    A run in a given folder leaves the hours open that later landings can still
+    change, unless ``more_to_come`` is False; a run of its own closes all."""
     run = folder or new_run_dir(spark, "streaming_hourly")
-    _hourly_outputs(spark, tables_dir, run, more_to_come)
+    _hourly_outputs(spark, tables_dir, run, folder is not None if more_to_come is None else more_to_come)
     return ss.read_batches(spark, f"{run}/hourly", ss.HOURLY_SCHEMA)
 
 
 def streaming_late_rows(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                        more_to_come: bool = False) -> DataFrame:
+                        more_to_come: bool | None = None) -> DataFrame:
     """Rows of the hourly stream that landed too late to count in their hour."""
     run = folder or new_run_dir(spark, "streaming_hourly")
-    _hourly_outputs(spark, tables_dir, run, more_to_come)
+    _hourly_outputs(spark, tables_dir, run, folder is not None if more_to_come is None else more_to_come)
     return spark.read.schema(LATE_ROWS).parquet(f"{run}/late")
 
 
@@ -103,3 +107,11 @@ def streaming_weather_upsert(spark: SparkSession, tables_dir: str, folder: str |
     stream = sw.responses_stream(spark, source, file_glob=name_filter)
     sw.weather_upsert_stream(stream, run, f"{run}/checkpoint").awaitTermination()
     return sw.read_weather(spark, run)
+
+
+def weather_alerts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """An alert for each arriving forecast that raises today's or tomorrow's severity to 4 or more."""
+    run = folder or new_run_dir(spark, "weather_alerts")
+    source, name_filter = table_stream_location(spark, tables_dir, "weather_forecasts")
+    alerts.alert_stream(alerts.forecasts_stream(spark, source, name_filter), f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{run}/alerts")
