@@ -21,6 +21,7 @@ from shiprisk.functions.scoring import (
 )
 from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.functions.stats import moment_unless_constant, pearson, round_half_even
+from shiprisk.session import work_root
 
 SCORE_FEATURES = ("delay_risk_score", "weather_severity_score", "route_difficulty_index")
 MATRIX_VARIABLES = ("delay_minutes", "delay_risk_score", "weather_severity_score",
@@ -137,25 +138,33 @@ def trend_band(df: DataFrame, x: str = "delay_risk_score", y: str = TARGET,
 
     With residuals e, u = x - mean(x), S = sum u^2 and d = x0 - mean(x):
     var = sum e^2 / n^2 + 2 d sum(e^2 u) / (n S) + d^2 sum(e^2 u^2) / S^2.
-    Two scans: the fit, then the residual moments given the fitted line.
+    One scan: the records of one x have the same fitted value, so their number, mean
+    and spread give both the line and the residual moments.
     """
     spark = df.sparkSession
-    fit = df.agg(*_fit_aggs(x, y)).first()
+    yc = F.col(y).cast("double")
+    work_root(spark)
+    points = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(F.col(x).cast("double").alias("x"))
+              .agg(F.count("*").alias("n"), F.avg(yc).alias("y"), (F.var_pop(yc) * F.count("*")).alias("within"))
+              .checkpoint(eager=True))
+    n = F.col("n")
+    total = points.agg(F.sum("n").alias("n"), F.count("*").alias("distinct"), (F.sum(n * F.col("x")) / F.sum("n")).alias("x"),
+                       (F.sum(n * F.col("y")) / F.sum("n")).alias("y")).first()
     grid_df = _grid(spark, grid)
-    n, sxx = fit["n"], fit["sxx"]
-    if n is None or n < 2 or sxx is None or sxx <= 0:
+    if total["distinct"] < 2:
         return grid_df.select("x", *[F.lit(None).cast("double").alias(c)
                                      for c in ("fitted", "lower", "upper")])
-    slope = fit["sxy"] / sxx
-    intercept = fit["avgy"] - slope * fit["avgx"]
-    mean_x = fit["avgx"]
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    e = F.col(y) - F.lit(intercept) - F.lit(slope) * F.col(x)
-    u = F.col(x) - F.lit(mean_x)
-    m = pairs.agg(F.sum(e * e).alias("see"), F.sum(e * e * u).alias("seeu"),
-                  F.sum(e * e * u * u).alias("seeuu")).first()
+    u, v = F.col("x") - F.lit(total["x"]), F.col("y") - F.lit(total["y"])
+    s = points.agg(F.sum(n * u * u).alias("xx"), F.sum(n * u * v).alias("xy")).first()
+    n_rows, mean_x, sxx = total["n"], total["x"], s["xx"]
+    slope = s["xy"] / sxx
+    intercept = total["y"] - slope * mean_x
+    off = F.col("y") - F.lit(intercept) - F.lit(slope) * F.col("x")
+    squares = F.col("within") + n * off * off
+    m = points.agg(F.sum(squares).alias("see"), F.sum(squares * u).alias("seeu"),
+                   F.sum(squares * u * u).alias("seeuu")).first()
     d = F.col("x") - F.lit(mean_x)
-    var = (F.lit(m["see"] / (n * n)) + F.lit(2.0) * d * F.lit(m["seeu"] / (n * sxx))
+    var = (F.lit(m["see"] / (n_rows * n_rows)) + F.lit(2.0) * d * F.lit(m["seeu"] / (n_rows * sxx))
            + d * d * F.lit(m["seeuu"] / (sxx * sxx)))
     fitted = F.lit(intercept) + F.lit(slope) * F.col("x")
     half = F.lit(z) * F.sqrt(var)

@@ -14,7 +14,7 @@ from shiprisk.operators import repairs
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import weather as weather_ops
 from shiprisk.plans import inputs
-from shiprisk.session import new_run_dir
+from shiprisk.session import new_run_dir, work_root
 from shiprisk.sources import csv, datasets, tables
 from shiprisk.sources.version_store import VersionStore
 from shiprisk.sources.weather_service import Transport, fetch_weather, http_transport
@@ -175,6 +175,31 @@ def shipments_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str
     return csv.csv_scan_current(spark, base, schemas.SHIPMENTS)
 
 
+def answer_store(spark: SparkSession, root: str) -> VersionStore:
+    """Answers of the weather service that one run has stored under ``root``."""
+    return VersionStore(spark, root, schemas.WEATHER_RESPONSES, ["city"], [F.desc("fetched_at"), F.desc("fetch_id")])
+
+
+def fetch_once(requests: DataFrame, root: str, transport: Transport = http_transport, timeout: float = 10.0,
+               concurrency: int = 8, calls_per_write: int = 10_000) -> None:
+    """Call the service for every ``city, url`` that has no answer under ``root`` yet.
+
+    Answers are stored after every ``calls_per_write`` calls, so a run that is
+    stopped or tried again repeats none of those before.  A failed call is an
+    answer too, with its status, or null if there was no connection."""
+    spark = requests.sparkSession
+    store = answer_store(spark, root)
+    work_root(spark)
+    left = requests.join(store.rows().select("city"), "city", "left_anti").checkpoint(eager=True)
+    parts = -(-left.count() // calls_per_write)
+    for part in range(parts):
+        own = left.where(F.pmod(F.xxhash64("city", "url"), F.lit(parts)) == part)
+        token = uuid.uuid4().hex
+        answers = fetch_weather(own, transport, timeout, concurrency).withColumns(
+            {"fetched_at": F.localtimestamp(), "fetch_id": F.xxhash64(F.lit(token), "city")})
+        store.append(answers, token)
+
+
 def fetch_weather_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             base: str = FORECAST_ENDPOINT, transport: Transport = http_transport,
                             timeout: float = 10.0, concurrency: int = 8) -> DataFrame:

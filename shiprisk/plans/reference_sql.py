@@ -17,11 +17,14 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def with_inputs(body: str) -> str:
+    """A statement over the shared inputs, made complete."""
+    return f"WITH {_strip_header((SQL_DIR / '_inputs.sql').read_text())}\n{body}"
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL statement for job ``name``."""
-    inputs = (SQL_DIR / "_inputs.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
-    return f"WITH {_strip_header(inputs)}\n{body}"
+    return with_inputs((SQL_DIR / f"{name}.sql").read_text())
 
 
 def _strip_header(text: str) -> str:

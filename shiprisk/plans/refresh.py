@@ -19,11 +19,12 @@ from shiprisk.functions.scoring import delay_risk_score
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import weather as weather_ops
-from shiprisk.plans.ingest import land_weather
+from shiprisk.plans.ingest import FORECAST_ENDPOINT, answer_store, fetch_once, land_weather
 from shiprisk.session import new_run_dir
-from shiprisk.sources import datasets, tables
+from shiprisk.sources import csv, datasets, tables
 from shiprisk.sources.day_tables import DayPartitionedTable
 from shiprisk.sources.warehouse import LakeWarehouse
+from shiprisk.sources.weather_service import Transport, http_transport
 
 
 def _log_path(root: str, name: str) -> str:
@@ -61,6 +62,59 @@ def retry(step: Callable[[], None], retries: int = 1) -> None:
                 raise
 
 
+def shipments_of_window(spark: SparkSession, tables_dir: str, day: dt.date, days: int = 30) -> DataFrame:
+    """Records of the trailing window that had landed when the day was over."""
+    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    landed = ship_ops.raw_event_window(tables.shipments(spark, tables_dir).where(F.col("ingested_at") < end), day, days)
+    return ship_ops.trailing_window(ship_ops.normalize_shipments(landed), day, days)
+
+
+def daily_run(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None, as_of: dt.date | str = "2025-06-30",
+              out_dir: str | None = None, warehouse=None, transport: Transport = http_transport,
+              calls_per_write: int = 10_000) -> DataFrame:
+    """The whole scheduled run of a day, from the calls to the weather service to the warehouse table.
+
+    ``requests`` (``city, url``) are by default one for every location.  The answers
+    of the run replace the bronze weather if they yield any rows; older answers
+    never fill in.  The records of the trailing window are scored with it and
+    replace the warehouse table.
+
+    Each step starts when the one before it has succeeded, and is tried twice.
+    Calls are made once for a day and ``out_dir``: a step that is tried again, or a
+    run after a stop, goes on with the answers that are stored.  Failed calls are
+    listed under ``weather/failures``."""
+    root = (out_dir or new_run_dir(spark, "daily_run")).rstrip("/")
+    wh = warehouse or LakeWarehouse(spark, f"{root}/warehouse")
+    day = dt.date.fromisoformat(str(as_of))
+    if requests is None:
+        requests = weather_ops.weather_request_urls(tables.locations(spark, tables_dir), FORECAST_ENDPOINT)
+    bronze, fact = f"{root}/weather/bronze", f"{root}/days/{day}/fact"
+
+    def fetch_step():
+        fetch_once(requests, f"{root}/days/{day}/answers", transport, calls_per_write=calls_per_write)
+
+    def weather_step():
+        answers = answer_store(spark, f"{root}/days/{day}/answers").rows()
+        classified = weather_ops.classify_responses(answers).checkpoint(eager=True)
+        datasets.publish(weather_ops.fetch_failures(classified), f"{root}/weather/failures")
+        datasets.publish(weather_ops.quarantined_responses(classified), f"{root}/weather/quarantine")
+        weather = weather_ops.latest_weather(weather_ops.flatten_daily(classified))
+        csv.csv_sink_if_nonempty(weather, bronze, schemas.WEATHER_BRONZE_COLUMNS)
+
+    def fact_step():
+        known = datasets.current_path(spark, bronze) is not None
+        weather = csv.csv_scan_current(spark, bronze, schemas.WEATHER_BRONZE) if known \
+            else spark.createDataFrame([], schemas.WEATHER_BRONZE)
+        datasets.publish(fact_ops.build_fact(shipments_of_window(spark, tables_dir, day), weather_ops.severity_daily(weather)), fact)
+
+    def warehouse_step():
+        wh.replace(schemas.FACT_TABLE, datasets.read_current(spark, fact, schema=schemas.FACT))
+
+    for step in (fetch_step, weather_step, fact_step, warehouse_step):
+        retry(step)
+    return wh.read(schemas.FACT_TABLE)
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2025-06-30",
                   out_dir: str | None = None, warehouse=None) -> DataFrame:
     """Daily entry point: ingest weather, build the scored fact for the trailing
@@ -91,10 +145,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "
         datasets.publish(weather_ops.latest_weather(daily), f"{own}/weather_latest")
 
     def shipments_step():
-        landed = ship_ops.raw_event_window(
-            tables.shipments(spark, tables_dir).where(F.col("ingested_at") < end), day, 30)
-        window = ship_ops.trailing_window(ship_ops.normalize_shipments(landed), day, 30)
-        datasets.publish(window, f"{own}/shipments")
+        datasets.publish(shipments_of_window(spark, tables_dir, day), f"{own}/shipments")
 
     def fact_step():
         # only the window's dates can match a shipment of the window

@@ -74,7 +74,7 @@ def _hourly_outputs(spark: SparkSession, tables_dir: str, run: str, more_to_come
         ss.end_of_input_marker(spark, control)
     clock = _shipments_source(spark, tables_dir).unionByName(ss.landing_stream(spark, control))
     hourly = ss.hourly_stream(_shipments_source(spark, tables_dir), clock, f"{run}/hourly",
-                              f"{run}/checkpoint_hourly")
+                              f"{run}/checkpoint_hourly", ends=ss.landing_stream(spark, control))
     late = ss.late_rows_stream(_shipments_source(spark, tables_dir), f"{run}/late",
                                f"{run}/checkpoint_late")
     hourly.awaitTermination()

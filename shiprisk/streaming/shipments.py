@@ -133,12 +133,18 @@ def with_hour_windows(stream: DataFrame, lateness_hours: int = 2) -> DataFrame:
             .withColumn("_close", close))
 
 
+def untimed(records: DataFrame, moment: Column) -> DataFrame:
+    """Rows that belong to no hour and only tell the time."""
+    return records.select(F.lit(None).cast("string").alias("origin"), F.lit(None).cast("timestamp_ntz").alias("window_start"),
+                          F.lit(None).cast("int").alias("delay_minutes"), moment.alias("_t"))
+
+
 HOURLY_SCHEMA = ("origin string, window_start timestamp_ntz, window_end timestamp_ntz, "
                  "shipments long, delayed long, avg_delay double")
 
 
 def hourly_stream(stream: DataFrame, clock: DataFrame, sink_dir: str, checkpoint: str,
-                  lateness_hours: int = 2, available_now: bool = True) -> StreamingQuery:
+                  lateness_hours: int = 2, available_now: bool = True, ends: DataFrame | None = None) -> StreamingQuery:
     """Hourly counts and delays per origin, each window emitted once after it can
     no longer change, then dropped from the state.
 
@@ -152,20 +158,20 @@ def hourly_stream(stream: DataFrame, clock: DataFrame, sink_dir: str, checkpoint
     The query's watermark is the minimum of the two inputs' watermarks, i.e.
     the landing clock, so a window (keyed by its closing instant) is emitted
     in append mode as soon as landings pass its close, and its state dropped.
+
+    ``ends`` has end-of-input records only.  They move the watermark of the first
+    input too, which needs a row in every run, so hours close without new landings.
     """
     rows = with_hour_windows(stream, lateness_hours).where(F.col("_counts"))
-    data = (rows.select("origin", "window_start", "delay_minutes", as_instant("_close").alias("_t"))
-            .withWatermark("_t", "0 seconds"))
+    data = rows.select("origin", "window_start", "delay_minutes", as_instant("_close").alias("_t"))
+    if ends is not None:
+        data = data.unionByName(untimed(ends, as_instant("ingested_at")))
+    data = data.withWatermark("_t", "0 seconds")
     # Clock ticks are cut down to the landing hour: the landing clock then only
     # ever lags (never emits early), and ticks form one short-lived group per
     # hour.  They pass through the aggregation and are dropped in the sink, so
     # no filter can be pushed below their watermark.
-    ticks = (clock.withColumn("_tick", hour_start("ingested_at"))
-             .select(F.lit(None).cast("string").alias("origin"),
-                     F.lit(None).cast("timestamp_ntz").alias("window_start"),
-                     F.lit(None).cast("int").alias("delay_minutes"),
-                     as_instant("_tick").alias("_t"))
-             .withWatermark("_t", "0 seconds"))
+    ticks = untimed(clock.withColumn("_tick", hour_start("ingested_at")), as_instant("_tick")).withWatermark("_t", "0 seconds")
     d = F.col("delay_minutes")
     hourly = (data.unionByName(ticks)
               .groupBy("origin", "window_start", "_t")

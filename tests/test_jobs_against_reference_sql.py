@@ -26,7 +26,8 @@ def job(name):
 
 # Jobs that replay every landing day or run streams are covered on the
 # smallest data set only.
-SLOW = {"warehouse_upsert", "fact_incremental_refresh", "streaming_dedup_shipments",
+SLOW = {"daily_refresh_backfill", "warehouse_change_feed", "weather_alerts_stream",
+        "warehouse_upsert", "fact_incremental_refresh", "streaming_dedup_shipments",
         "streaming_origin_hourly", "streaming_late_rows", "streaming_weather_upsert",
         "streaming_fact", "streaming_shipments_ingest", "daily_refresh",
         "fact_partitioned_write", "warehouse_reconciliation", "feature_validation_report",
