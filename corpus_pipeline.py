@@ -41,7 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their token ids; the text is what the ids decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", None))
-    return byte_bpe.encode_texts(docs, ranks).withColumn("text", F.col("decoded").cast("string")).drop("decoded")
+    encoded = byte_bpe.encode_texts(docs, ranks, decoded_column="text")  # in place of the text that went in
+    return encoded.withColumn("text", F.col("text").cast("string")).select(*docs.columns, "token_ids")
 
 
 STAGES = [

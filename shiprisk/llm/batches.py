@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -36,11 +37,11 @@ def add_text_columns(df: DataFrame, text_column: str, fields: list[T.StructField
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
-            more = [c.to_pylist() for c in batch.columns[len(kept) + 1:]]
-            for start, end in chunks([len(t) for t in texts]):
-                new = compute(texts[start:end], *[m[start:end] for m in more])
+            sizes = pc.fill_null(pc.utf8_length(batch.column(len(kept))), 0).to_pylist()
+            for start, end in chunks(sizes):
                 part = batch.slice(start, end - start)
+                texts, *more = (c.to_pylist() for c in part.columns[len(kept):])
+                new = compute([t or "" for t in texts], *more)
                 columns = part.columns[:len(kept)]
                 columns += [v if isinstance(v, pa.Array) else pa.array(v, type=arrow_type(f.dataType))
                             for v, f in zip(new, fields, strict=True)]

@@ -16,9 +16,10 @@ from collections.abc import Callable
 import numpy as np
 import regex
 
-from shiprisk.llm.batches import CHUNK_CHARS, SpanHasher, chunks, expand, mix
+from shiprisk.llm.batches import SpanHasher, chunks, expand, mix
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PART_CHARS = 250_000  # characters that are split at once; array operations need some 100 bytes for each
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 # A space between two letters always starts a pre-token, so long texts may be cut there.
 SAFE_CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
@@ -38,7 +39,7 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-def pieces(text: str, limit: int = CHUNK_CHARS) -> list[str]:
+def pieces(text: str, limit: int = PART_CHARS) -> list[str]:
     """``text`` in slices of about ``limit`` characters that split as the whole does."""
     cuts, at = [0], limit
     while at < len(text) and (m := SAFE_CUT.search(text, at)):
@@ -112,7 +113,7 @@ class PieceEncoder:
         parts = [pieces(t) for t in texts]
         flat = [p for own in parts for p in own]
         lengths = [np.zeros(0, np.int64)]
-        for start, end in chunks([len(p) for p in flat]):
+        for start, end in chunks([len(p) for p in flat], PART_CHARS):
             slots, first = self.lookup(flat[start:end])
             use(slots)
             lengths.append(np.diff(np.concatenate([[0], np.cumsum(self.counts[slots])])[first]))
