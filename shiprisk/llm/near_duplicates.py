@@ -232,6 +232,8 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         small = large.join(nearest, "a")
         small.where("b != m").select("b", "m").union(nearest).toDF("a", "b").distinct() \
             .write.parquet(f"{folder}/{step}")
+    else:
+        raise RuntimeError("the groups of near copies did not settle")
     roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return roots.union(edges.select("b", "b").distinct())
 
