@@ -32,7 +32,7 @@ from shiprisk.llm.raw_texts import byte_slices, text_bytes
 from shiprisk.operators.joins import broadcast_if_small
 from shiprisk.session import new_run_dir
 
-SLICE_BYTES = 4_000_000  # texts that are counted together before Spark adds the counts up
+SLICE_BYTES = 1_500_000  # texts that are counted together before Spark adds the counts up
 FRONTIER_ROWS = 500_000  # pairs that are sent to all executors at most; more are joined by a shuffle
 REACHES = (2, 16, None)  # pairs above the threshold of each round, in multiples of the wanted results; None: all
 WORD, BLANK, BREAK = range(3)
