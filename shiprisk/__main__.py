@@ -17,13 +17,13 @@ import argparse
 import inspect
 import sys
 
-from shiprisk.plans import analysis, backfill, forecasts, ingest, modeling, publish, quality, refresh, scoring, validation
+from shiprisk.plans import analysis, backfill, forecasts, ingest, modeling, planning, publish, quality, refresh, scoring, validation
 from shiprisk.session import build_session
 from shiprisk.sources import datasets
 from shiprisk.sources.warehouse import LakeWarehouse
 from shiprisk.streaming import jobs as streams
 
-MODULES = (scoring, forecasts, backfill, validation, analysis, quality, ingest, modeling, publish, refresh, streams)
+MODULES = (scoring, forecasts, backfill, validation, analysis, quality, ingest, modeling, planning, publish, refresh, streams)
 
 
 def available_jobs() -> dict:

@@ -8,12 +8,12 @@ import os
 
 import pytest
 
-from shiprisk.plans import (analysis, backfill, forecasts, ingest, modeling, publish, quality, reference_sql, refresh,
+from shiprisk.plans import (analysis, backfill, forecasts, ingest, modeling, planning, publish, quality, reference_sql, refresh,
                             scoring, validation)
 from shiprisk.streaming import jobs as streams
 from tests.compare import diff_rows, duckdb_rows
 
-JOB_MODULES = (analysis, backfill, forecasts, ingest, modeling, publish, quality, refresh, scoring, validation, streams)
+JOB_MODULES = (analysis, backfill, forecasts, ingest, modeling, planning, publish, quality, refresh, scoring, validation, streams)
 
 
 def job(name):
