@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.operators import models, sketches
+from shiprisk.operators import models, sketches, truck_effects
 from shiprisk.operators import validation as v
 from shiprisk.plans import inputs
 
@@ -26,6 +26,11 @@ def delay_model_holdout(spark: SparkSession, tables_dir: str, split: str = "2025
     return models.holdout_evaluation(inputs.fact(spark, tables_dir), split)
 
 
+def truck_delay_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes that each truck adds to what its routes explain."""
+    return truck_effects.truck_effects(inputs.shipments_current(spark, tables_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate delay percentiles per directed route from a compact summary."""
     return sketches.approx_delay_quantiles(inputs.shipments_current(spark, tables_dir))
