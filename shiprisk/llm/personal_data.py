@@ -2,8 +2,8 @@
 
 Strict patterns find what has an unmistakable form.  Looser generators propose
 further spans, which may overlap; boosted trees judge each by its format and the
-words before it, and a threshold set on examples that were held out selects the
-redactions.  The trees become a SQL expression, so texts never leave the JVM.
+words before it, and a threshold for each kind, set on examples that were held
+out, selects the redactions.  The trees become a SQL expression, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprisk.llm.expressions import all_matches, let, text_or_empty
+from shiprisk.llm.expressions import all_matches, blocks_of, count_below, let, part, running, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 # The patterns keep what they have matched (++), so long runs cost linear time.
@@ -28,12 +28,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",  # shorter runs fail anyway
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-GENERATORS = {
-    "phone": r"(?<![0-9A-Za-z+.-])(?:\(?0?[0-9]{2,4}\)?[\x20./-]{1,2}){1,3}[0-9]{3,8}(?![0-9A-Za-z]|[.-][0-9])",
-    "email": r"(?i)(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{0,63}\x20?[\[(<{]\x20?at\x20?[\])>}]\x20?"
-             r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[(<{]\x20?dot\x20?[\])>}]\x20?)[A-Za-z0-9-]{2,63}){1,3}",
-}
-CONTEXT = 24  # characters before a candidate that the trees see
+GENERATORS = (
+    ("phone", r"(?<![0-9A-Za-z+.-])(?:(?:\(?0?[0-9]{2,4}\)?[\x20./-]{1,2}){1,3}[0-9]{3,8}|[0-9]{9,11})(?![0-9A-Za-z]|[.-][0-9])"),
+    ("email", r"(?i)(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{0,63}\x20?[\[(<{]\x20?at\x20?[\])>}]\x20?"
+              r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[\[(<{]\x20?dot\x20?[\])>}]\x20?)[A-Za-z0-9-]{2,63}){1,3}"),
+    ("email", r"(?i)(?<![A-Za-z0-9._-])[A-Za-z0-9][A-Za-z0-9._-]{0,63}\x20at\x20[A-Za-z0-9-]{1,63}(?:\x20dot\x20[A-Za-z0-9-]{2,63}){1,3}"),
+)
+CONTEXT = 32  # characters before a candidate that the trees see, back to the last candidate at most
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 # What the trees know of a candidate: {c}own is its text, {c}before the characters before it.
 FEATURES = {
@@ -46,8 +47,11 @@ FEATURES = {
     "card_layout": "cast({c}own rlike '^([0-9]{{13,19}}|[0-9]{{4}}([ -][0-9]{{4}}){{2,3}}([ -][0-9]{{1,4}})?|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}})$' as int)",
     "slashes_or_points": "length(regexp_replace({c}own, '[^./]', ''))",
     "letters": "least(20, length(regexp_replace({c}own, '[^A-Za-z]', '')))",
-    "called": "cast({c}before rlike '(?i)(phone|tel|call|fax|mobile|cell|contact|mail|write|reach)[^A-Za-z0-9]*$' as int)",
-    "numbered": "cast({c}before rlike '(?i)(order|invoice|no|nr|ref|id|isbn|version|part|item|page|date|from|code|total)[^A-Za-z0-9]*$' as int)",
+    "spoken_place": "cast({c}own rlike '(?i)^(look|looking|looked|is|are|was|were|be|it|hosted|available|found|site|page|us|all|more|online|live|meet|sold|read|shop|here) at ' as int)",
+    "called": "cast({c}before rlike '(?i)(^|[^a-z])(tele)?(phone|tel|telefon|telefono|call|ring|dial|text|fax|mobile|cell|handy|contact|mail|email|write|reach|my number)"
+              "([^a-z0-9]+(me|us|him|her|them|on|at|is|no|number|under|to))*[^a-z0-9]*$' as int)",
+    "numbered": "cast({c}before rlike '(?i)(^|[^a-z])(order|invoice|no|nr|ref|id|isbn|version|part|item|page|date|from|code|total|account|serial|ticket)"
+                "([^a-z0-9]+(no|number|is|of))*[^a-z0-9]*$' as int)",
 }
 
 
@@ -88,24 +92,39 @@ def keep_valid(kind: str, found: Column) -> Column:
 
 
 def numbers_within(run: Column) -> Column:
-    """All parts of a run of digits that have 13 to 19 of them and cut no group of digits.
+    """All parts of a run of digits that can be card numbers and cut no group of digits.
 
     A run may hold several card numbers, or one with a date or code beside it.
+    One blank or hyphen stands between two groups.  Running totals of the check,
+    with every second digit doubled, tell at once whether a part passes.
     """
-    def parts(chars: Column) -> Column:
-        digit = lambda i: F.coalesce(F.get(chars, i) >= "0", F.lit(False))  # the rest are blanks and hyphens
+    def total(digits: Column, odd: int) -> Column:
+        doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+        return running(F.transform(digits, lambda d, i: F.when(i % 2 == odd, doubled(d)).otherwise(d)), lambda a, b: a + b)
+
+    def parts(known: Column) -> Column:
+        digits_to = lambda group: F.coalesce(F.get(known["ends"], group), F.lit(0))
+
+        def passes_check(first: Column, end: Column) -> Column:
+            upto = lambda i: F.when(end % 2 == 0, F.get(known["even"], i)).otherwise(F.get(known["odd"], i))
+            return (upto(end - 1) - F.coalesce(upto(first - 1), F.lit(0))) % 10 == 0
 
-        def from_start(a: Column) -> Column:
-            ends = F.filter(F.sequence(a + 13, a + 37), lambda b: digit(b - 1) & ~digit(b))
-            found = F.transform(ends, lambda b: F.struct(
-                (run["start"] + a).alias("start"), (run["start"] + b).alias("end"),
-                F.array_join(F.slice(chars, a + 1, b - a), "").alias("text")))
-            return F.filter(found, lambda m: F.length(F.regexp_replace(m["text"], "[^0-9]", "")).between(13, 19))
+        def from_group(group: Column) -> Column:
+            first = digits_to(group - 1)
+            ends = F.filter(F.sequence(group, F.least(group + 18, F.size(known["ends"]) - 1)), lambda last:
+                            (digits_to(last) - first).between(13, 19) & passes_check(first, digits_to(last)))
+            return F.transform(ends, lambda last: F.struct(
+                (run["start"] + first + group).alias("start"), (run["start"] + digits_to(last) + last).alias("end"),
+                part(known["blocks"], first + group, digits_to(last) + last).alias("text"),
+                F.when(group == 0, run["between"]).otherwise(F.lit("")).alias("between")))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size(chars) - 1), lambda a: digit(a) & ~digit(a - 1))
-        return F.flatten(F.transform(starts, from_start))
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(known["ends"]) - 1), from_group))
 
-    return let(F.split(run["text"], ""), parts)
+    groups = F.split(run["text"], r"[\x20-]")
+    digits = F.transform(F.split(F.regexp_replace(run["text"], r"[\x20-]", ""), ""), lambda d: d.cast("int"))
+    return let(digits, lambda own: let(F.struct(
+        running(F.transform(groups, lambda g: F.length(g)), lambda a, b: a + b).alias("ends"),
+        total(own, 0).alias("even"), total(own, 1).alias("odd"), blocks_of(run["text"]).alias("blocks")), parts))
 
 
 def card_candidates(text: Column) -> Column:
@@ -114,64 +133,87 @@ def card_candidates(text: Column) -> Column:
     return F.flatten(F.transform(failed, numbers_within))
 
 
-def proposals(text: Column, kind: str, found: Column) -> Column:
+def proposals(kind: str, found: Column) -> Column:
     """Candidates of one generator, each with its text and the characters before it."""
     return F.transform(found, lambda m: F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["text"].alias("own"),
-        (is_card(m["text"]) if kind == "card" else F.lit(False)).alias("checked"),
-        F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
-        .alias("before")))
+        F.lit(kind == "card").alias("checked"), F.right(m["between"], F.lit(CONTEXT)).alias("before")))
+
+
+def outside(candidates: Column, taken: Column) -> Column:
+    """Candidates that overlap none of the spans taken already."""
+    def free(known: Column) -> Column:
+        # of the spans that start before a candidate ends, the farthest end decides
+        return F.filter(candidates, lambda c: F.coalesce(
+            F.get(known["ends"], count_below(known["starts"], c["end"]) - 1) <= c["start"], F.lit(True)))
 
+    ordered = F.array_sort(F.transform(taken, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.when(F.size(candidates) > 0, let(ordered, lambda spans: let(F.struct(
+        F.transform(spans, lambda s: s["start"]).alias("starts"),
+        running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends")), free))).otherwise(candidates)
 
-def examples(n: int = 1600, seed: int = 11) -> list[tuple[str, str, float]]:
-    """Made-up candidates for training: (words before, candidate, 1.0 if personal)."""
+
+def examples(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str, float]]:
+    """Made-up candidates for training: (kind, words before, candidate, 1.0 if personal)."""
     pick = random.Random(seed)
     digits = lambda k: "".join(pick.choice("0123456789") for _ in range(k))
     name = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(pick.randint(3, 9)))
+    call = ("phone: ", "Call ", "tel. ", "fax ", "mobile ", "call me at ", "ring me on ", "my number is ", "Telefon: ",
+            "text us on ", "reach me: ", "contact: ", "phone no. ", "Phone number: ")
+    write = ("mail ", "write to ", "", "contact: ", "and ", "reach me: ", "or ", "from ", "ask ")
+    count = ("order ", "invoice no. ", "ref ", "item ", "ISBN ", "order number is ", "account ", "", "the ", "with ", "id: ")
+    dated = ("on ", "date: ", "from ", "", "since ", "call on ", "write by ", "phone ", "in ")
     personal = [
-        (("phone: ", "Call ", "tel. ", "fax ", "mobile "), lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
-        (("phone ", "Tel: ", "reach me: ", "contact: "), lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
-        (("Tel. ", "call ", "Phone: ", "Fax: "), lambda: f"0{digits(3)} {digits(7)}"),
-        (("mail ", "write to ", "", "contact: ", "and "), lambda: f"{name()}.{name()} [at] {name()}.com"),
-        (("mail ", "reach me: ", "", "or "), lambda: f"{name()} (at) {name()} (dot) org"),
+        ("phone", (*call, "", "at ", "and "), lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        ("phone", call, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
+        ("phone", call, lambda: f"{digits(3)}.{digits(3)}.{digits(4)}"),
+        ("phone", call, lambda: f"0{digits(3)} {digits(7)}"),
+        ("phone", call, lambda: f"0{digits(4)} {digits(6)}"),
+        ("phone", call, lambda: f"0{digits(2)}/{digits(7)}"),
+        ("phone", call, lambda: digits(pick.choice((10, 10, 11)))),
+        ("email", write, lambda: f"{name()}.{name()} [at] {name()}.com"),
+        ("email", write, lambda: f"{name()} (at) {name()} (dot) org"),
+        ("email", write, lambda: f"{name()} at {name()} dot com"),
     ]
     other = [
-        (("on ", "date: ", "from ", "", "since "), lambda: f"{digits(2)}/{digits(2)}/{digits(4)}"),
-        (("from ", "dated ", "", "in "), lambda: f"{digits(4)}-{digits(3)}"),
-        (("order ", "invoice no. ", "ref ", "item ", "ISBN "), lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
-        (("total ", "about ", "of ", "", "sold "), lambda: f"{digits(3)} {digits(3)} {digits(3)}"),
-        (("version ", "", "part ", "the "), lambda: f"{digits(2)}.{digits(3)}"),
-        (("and ", "", "the ", "with "), lambda: f"{digits(3)} {digits(3)} {digits(4)}"),
+        ("phone", dated, lambda: f"{digits(2)}/{digits(2)}/{digits(4)}"),
+        ("phone", dated, lambda: f"{digits(2)}.{digits(2)}.{digits(4)}"),
+        ("phone", dated, lambda: f"{digits(4)}-{digits(3)}"),
+        ("phone", count, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
+        ("phone", ("total ", "about ", "of ", "", "sold "), lambda: f"{digits(3)} {digits(3)} {digits(3)}"),
+        ("phone", ("version ", "", "part ", "the "), lambda: f"{digits(2)}.{digits(3)}"),
+        ("phone", count, lambda: f"{digits(3)} {digits(3)} {digits(4)}"),
+        ("phone", count, lambda: f"{digits(3)}.{digits(3)}.{digits(4)}"),
+        ("phone", count, lambda: digits(pick.randint(9, 11))),
+        ("email", ("", "we ", "have a ", "the shop "), lambda: f"{pick.choice(('look', 'is', 'hosted', 'available', 'more', 'site'))} at {name()} dot com"),
     ]
     rows = []
     for i in range(n):
-        before, make = pick.choice(personal if i % 2 else other)
-        rows.append((pick.choice(before), make(), float(i % 2)))
-    rows += card_examples(n // 2, seed)
+        kind, before, make = pick.choice(personal if i % 2 else other)
+        rows.append((kind, pick.choice(before), make(), float(i % 2)))
+    rows += card_examples(n // 4, seed)
     pick.shuffle(rows)  # every part of them has both labels
     return rows
 
 
-def card_examples(n: int, seed: int) -> list[tuple[str, str, float]]:
-    """Made-up card numbers, and others that fail the check or only pass it by chance, as in rows of a table."""
+def card_examples(n: int, seed: int) -> list[tuple[str, str, str, float]]:
+    """Made-up card numbers, and others that only pass the check by chance, as in rows of a table."""
     pick = random.Random(seed)
     layouts = [(16,), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (13,), (15,), (19,), (4, 4, 4, 4, 3)]
     rows = []
     for i in range(n):
         sizes = pick.choice(layouts)
-        chance = i % 4 == 0
+        chance = i % 2 == 0
         if chance:
             sizes = [pick.choice((1, 2, 3, 5, 6)) for _ in range(4)]
             sizes.append(max(1, 14 - sum(sizes)))
         body = [pick.randrange(10) for _ in range(sum(sizes) - 1)]
         total = sum(d if k % 2 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(body)))
-        right = -total % 10
-        last = right if chance or i % 2 else (right + pick.randint(1, 9)) % 10
-        digits, groups = "".join(map(str, [*body, last])), []
+        digits, groups = "".join(map(str, [*body, -total % 10])), []
         for size in sizes:
             groups.append(digits[:size])
             digits = digits[size:]
-        rows.append((pick.choice(("", "card ", "and ", "order ", "no. ", "the ")), pick.choice(" -").join(groups),
+        rows.append(("card", pick.choice(("", "card ", "and ", "order ", "no. ", "the ")), pick.choice(" -").join(groups),
                      float(i % 2)))
     return rows
 
@@ -187,31 +229,38 @@ def tree_sql(lines: list[str], at: int = 0) -> tuple[str, int]:
     return f"if(c.{list(FEATURES)[int(feature)]} <= {bound}, {yes}, {no})", at
 
 
+def lowest_score(scored: list, precision: float) -> float:
+    """Lowest score from which on enough examples are personal; they come by falling score."""
+    threshold, good = scored[0].raw, 0
+    for i, row in enumerate(scored, 1):
+        good += row.label
+        if good >= precision * i and (i == len(scored) or scored[i].raw < row.raw):  # equal ones go together
+            threshold = row.raw
+    return threshold
+
+
 def train_judge(spark: SparkSession, trees: int = 10, precision: float = 0.99) -> str:
     """SQL condition that tells from the features of a candidate ``c`` whether it is personal data.
 
-    Boosted trees are fitted on three quarters of the examples; the threshold is
-    the lowest at which the rest reach ``precision``.
+    Boosted trees are fitted on three quarters of the examples; the threshold of
+    each kind is the lowest at which the rest of its examples reach ``precision``.
     """
-    rows = spark.createDataFrame(examples(), "before string, own string, label double").coalesce(1)
-    rows = rows.withColumn("checked", is_card(F.col("own"))).select(
-        "label", (F.monotonically_increasing_id() % 4 == 0).alias("held_out"),
+    rows = spark.createDataFrame(examples(), "kind string, before string, own string, label double").coalesce(1)
+    rows = rows.withColumn("checked", F.col("kind") == "card").select(
+        "kind", "label", (F.monotonically_increasing_id() % 4 == 0).alias("held_out"),
         *[F.expr(sql.format(c="")).cast("double").alias(name) for name, sql in FEATURES.items()])
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).persist()
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=3).fit(rows.where(~F.col("held_out")))
     scored = model.transform(rows.where("held_out")).select(
-        "label", vector_to_array("rawPrediction")[1].alias("raw")).orderBy(F.desc("raw")).collect()
+        "kind", "label", vector_to_array("rawPrediction")[1].alias("raw")).orderBy(F.desc("raw")).collect()
     rows.unpersist()
-    threshold, good = scored[0].raw, 0
-    for i, row in enumerate(scored, 1):
-        good += row.label
-        if good >= precision * i and (i == len(scored) or scored[i].raw < row.raw):  # equal ones go together
-            threshold = row.raw
+    bounds = " ".join(f"when '{kind}' then {lowest_score([r for r in scored if r.kind == kind], precision) - 1e-9}"
+                      for kind in sorted({r.kind for r in scored}))
     terms = []
     for block, weight in zip(re.split(r"\n\s*Tree \d+ \(weight [^)]*\):\n", model.toDebugString)[1:],
                              model.treeWeights, strict=True):
         terms.append(f"{weight} * {tree_sql(block.splitlines())[0]}")
-    return f"({' + '.join(terms)}) >= {threshold - 1e-9}"
+    return f"({' + '.join(terms)}) >= case c.kind {bounds} end"
 
 
 def find_personal_data(docs: DataFrame, text_column: str = "text", strict_column: str = "strict_spans",
@@ -227,14 +276,14 @@ def find_personal_data(docs: DataFrame, text_column: str = "text", strict_column
     text = text_or_empty(text_column)
     strict = F.concat(*[of_kind(kind, keep_valid(kind, all_matches(text, pattern)))
                         for kind, pattern in PATTERNS.items()])
-    proposed = F.concat(*[proposals(text, kind, all_matches(text, pattern)) for kind, pattern in GENERATORS.items()],
-                        proposals(text, "card", card_candidates(text)))
+    proposed = F.concat(*[proposals(kind, all_matches(text, pattern)) for kind, pattern in GENERATORS],
+                        proposals("card", card_candidates(text)))
     kept = [docs[c] for c in docs.columns if c not in (strict_column, all_column)]
     # generators compute the spans once, whatever uses them later
     found = docs.select(*kept, F.inline(F.array(F.struct(strict.alias(strict_column), proposed.alias("__proposed")))))
     features = ", ".join(f"'{name}', {sql.format(c='c.')}" for name, sql in FEATURES.items())
-    free = f"not exists(`{strict_column}`, s -> s.start < c.end and c.start < s.end)"
-    judged = (f"filter(transform(filter(__proposed, c -> {free}), c -> named_struct("
+    found = found.withColumn("__proposed", outside(F.col("__proposed"), F.col(strict_column)))
+    judged = (f"filter(transform(__proposed, c -> named_struct("
               f"'kind', c.kind, 'start', c.start, 'end', c.end, {features})), c -> {train_judge(docs.sparkSession)})")
     rank = F.array(*map(F.lit, KINDS))
     placed = lambda s: F.struct(F.array_position(rank, s["kind"]), s["start"], s["end"], s["kind"].alias("kind"))
@@ -253,24 +302,29 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
     found = find_personal_data(docs, text_column, "__strict", "__spans")
     by_start = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                       s["kind"].alias("kind"))))
-    kind = "array<struct<start:int,end:int,kind:string>>"
 
-    def join(done: Column, s: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"),
-                          last["kind"].alias("kind"))
-        return F.when(last["end"] > s["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))) \
-            .otherwise(F.concat(done, F.array(s))).cast(kind)
+    def merge(known: Column) -> Column:
+        spans, ends = known["spans"], known["ends"]  # ends: the farthest so far
+        firsts = F.filter(F.sequence(F.lit(0), F.size(spans) - 1),
+                          lambda i: (i == 0) | (F.get(spans, i)["start"] >= F.get(ends, i - 1)))
+        return let(firsts, lambda own: F.transform(own, lambda i, k: F.struct(
+            F.get(spans, i)["start"].alias("start"),
+            F.get(ends, F.coalesce(F.get(own, k + 1), F.size(spans)) - 1).alias("end"),
+            F.get(spans, i)["kind"].alias("kind"))))
+
+    def rebuild(known: Column) -> Column:
+        spans, blocks = known["spans"], known["blocks"]
 
-    def rebuild(spans: Column) -> Column:
         def piece(s: Column, i: Column) -> Column:
             after = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
-            return F.concat(F.substring(text, after + 1, s["start"] - after), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            return F.concat(part(blocks, after, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
 
         last = F.get(spans, F.size(spans) - 1)["end"]
-        return F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, last + 1, F.length(text)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), part(blocks, last, F.length(text)))
 
     text = F.col(text_column).cast("string")
-    merged = F.aggregate(by_start, F.array().cast(kind), join)
-    clean = F.when(F.size("__spans") > 0, let(merged, rebuild)).otherwise(text)
+    merged = let(by_start, lambda spans: let(F.struct(
+        spans.alias("spans"), running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends")), merge))
+    clean = F.when(F.size("__spans") > 0, let(F.struct(merged.alias("spans"), blocks_of(text).alias("blocks")), rebuild)) \
+        .otherwise(text)
     return found.withColumn(text_column, clean).select(*docs.columns)
