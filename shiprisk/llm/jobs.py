@@ -16,11 +16,13 @@ from shiprisk.llm import (
     byte_bpe, decontamination, fill_in_middle, main_text, near_duplicates, personal_data, phrases, quality_model,
     quality_rules, secrets, token_counts, token_store, vector_search,
 )
+from shiprisk.llm.expressions import text_or_empty
 from shiprisk.session import new_run_dir
 from shiprisk.sources.tables import read_table
 
 TOKEN_LIMIT = 1024  # tokens that a training example holds
 GOOD_SCORE = 0.7
+SAMPLE_ROWS = 2000  # documents that the order of the quality rules is based on
 HELD_OUT = "crc32(coalesce(cast(doc_id as string), '')) % 4 = 2"
 
 
@@ -43,10 +45,15 @@ def text_hash(text: Column) -> Column:
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document, whether it fails the base rules, and the verdict of the whole cascade."""
-    measured = quality_rules.measure(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    measured = measured.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-    rules = quality_rules.order_rules(measured)
-    rejected_by = F.when(F.col("base_failed"), F.lit("base")).otherwise(quality_rules.first_rejection(rules))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    measured = quality_rules.measure(docs).withColumn(
+        "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
+    # one file shows which rules pay first; a limit on the whole table would take rows from each of its parts
+    some = spark.read.parquet(*docs.inputFiles()[:1]).select("text").limit(SAMPLE_ROWS) if docs.inputFiles() else docs
+    known = quality_rules.MEASURED
+    order = quality_rules.order_rules(quality_rules.measure(some), known=known)
+    rejected_by = F.when(F.col("base_failed"), F.lit("base")).otherwise(
+        quality_rules.first_rejection(order, quality_rules.from_text(text_or_empty("text"), known)))
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", rejected_by.isNull().alias("kept"), rejected_by.alias("rejected_by"))
 

@@ -1,14 +1,15 @@
 """Measure documents and reject bad ones with a cascade of rules.
 
-A rule is a SQL condition on the text or its measures.  The first condition that
-holds rejects the document, and no later one is evaluated for it.  Rules are
-therefore put in the order of rejected documents per time spent, both estimated
-on a sample; the order changes the speed only, never a verdict.
+The first rule that holds rejects a document, and no later one is evaluated for
+it.  Rules are therefore put in the order of rejected documents per time spent,
+both estimated on a sample; the order changes the speed only, never a verdict.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,20 +19,21 @@ from shiprisk.llm.expressions import let, text_or_empty
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 5
+Measures = Callable[[str], Column]  # the measure of a name
 
 
 class Rule(NamedTuple):
     name: str
-    rejects: str
+    rejects: Callable[[Measures], Column]
 
 
 # thresholds leave ordinary prose a wide margin
 RULES = (
-    Rule("symbols", "10 * n_symbols > word_chars"),
-    Rule("repeated_lines", "10 * n_dup_lines > 3 * size(split(text, '\\n'))"),
-    Rule("word_length", "word_chars < 2 * n_words or word_chars > 20 * n_words"),
-    Rule("shouting", "2 * length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > word_chars"),
-    Rule("exclamations", "5 * length(regexp_replace(text, '[^!?]+', '')) > word_chars"),
+    Rule("symbols", lambda m: 10 * m("n_symbols") > m("word_chars")),
+    Rule("repeated_lines", lambda m: 10 * m("n_dup_lines") > 3 * m("n_lines")),
+    Rule("word_length", lambda m: ~m("word_chars").between(2 * m("n_words"), 20 * m("n_words"))),
+    Rule("shouting", lambda m: 2 * m("n_capitals") > m("word_chars")),
+    Rule("exclamations", lambda m: 5 * m("n_marks") > m("word_chars")),
 )
 
 
@@ -59,6 +61,40 @@ def repeated_words(words: Column) -> Column:
         let(F.transform(words, lambda w: F.xxhash64(w)), windows), count)).otherwise(F.lit(0))
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, BLANKS), "")
+
+
+def repeated_lines(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own)))
+
+
+OF_WORDS = {
+    "n_words": F.size,
+    "word_chars": lambda words: F.length(F.array_join(words, "")),
+    "n_repeat_words": repeated_words,
+}
+OF_TEXT = {
+    "n_symbols": lambda text: F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", "")),
+    "n_dup_lines": repeated_lines,
+    "n_lines": lambda text: F.size(F.split(text, "\n")),
+    "n_capitals": lambda text: F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")),
+    "n_marks": lambda text: F.length(F.regexp_replace(text, "[^!?]+", "")),
+}
+MEASURED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def from_text(text: Column, known: Sequence[str] = ()) -> Measures:
+    """Measures that are computed where they are used; those of ``known`` names are columns already."""
+    def measure_of(name: str) -> Column:
+        if name in known:
+            return F.col(name)
+        return OF_TEXT[name](text) if name in OF_TEXT else OF_WORDS[name](words_of(text))
+
+    return measure_of
+
+
 def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add the measures of every whole text.
 
@@ -69,35 +105,53 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     empty texts.  Columns of these names are replaced.
     """
     text = text_or_empty(text_column)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    found = let(F.array_remove(F.split(text, BLANKS), ""), lambda words: F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-        let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
-        repeated_words(words).cast("long").alias("n_repeat_words")))
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = let(words_of(text), lambda words: F.struct(*[
+        (OF_WORDS[name](words) if name in OF_WORDS else OF_TEXT[name](text)).cast("long").alias(name) for name in MEASURED]))
     # a generator computes the measures once, whatever uses them later
-    return docs.select(*[docs[c] for c in docs.columns if c not in names], F.inline(F.array(found)))
+    return docs.select(*[docs[c] for c in docs.columns if c not in MEASURED], F.inline(F.array(found)))
+
 
+def order_rules(sample: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", known: Sequence[str] = (),
+                repeats: int = 10) -> list[Rule]:
+    """Rules by rejected documents per second, as seen on a sample of some thousand documents.
 
-def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
-    """Rules by rejected documents per second, as seen on ``sample_rows`` measured documents."""
-    sample = measured.limit(sample_rows).persist()
-    total = max(1, sample.count())
+    Each rule runs ``repeats`` times on every text, so that its own time stands
+    out; the time of a run without a rule is taken off.
+    """
+    sample = sample.persist()
+    measures = from_text(text_or_empty(text_column), known)
+
+    def run(condition: Column) -> tuple[int, float]:
+        again = F.filter(F.sequence(F.lit(1), F.lit(repeats)), lambda i: condition & (i > 0))
+        rejected = sample.agg(F.count_if(F.size(again) > 0))
+        rejected.first()  # compiles the code
+        began = time.perf_counter()
+        return rejected.first()[0], time.perf_counter() - began
+
+    idle = run(text_or_empty(text_column) == "-")[1]
     worth = {}
     for rule in rules:
-        share = sample.agg(F.count_if(F.expr(rule.rejects)))
-        share.first()  # compiles the code
-        began = time.perf_counter()
-        worth[rule] = (share.first()[0] + 0.5) / total / (time.perf_counter() - began)
+        rejected, seconds = run(rule.rejects(measures))
+        worth[rule] = (rejected + 0.5) / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=worth.get, reverse=True)
 
 
-def first_rejection(rules: list[Rule] | tuple[Rule, ...]) -> Column:
-    """Name of the first rule that rejects a measured document; null if none does."""
-    verdict = F.lit(None).cast("string")
-    for rule in reversed(rules):
-        verdict = F.when(F.expr(rule.rejects), F.lit(rule.name)).otherwise(verdict)
-    return verdict
+def first_rejection(order: Sequence[Rule], measures: Measures, rules: Sequence[Rule] = RULES) -> Column:
+    """Name of the rule that rejects a document; null if none does.
+
+    Rules are tried in the given order up to the first that holds.  If several
+    hold, the name is the first of ``rules``, whatever the order.
+    """
+    name = reduce(lambda rest, rule: F.when(rule.rejects(measures), F.lit(rule.name)).otherwise(rest), reversed(rules),
+                  F.lit(None).cast("string"))
+    return F.when(reduce(lambda a, b: a | b, [rule.rejects(measures) for rule in order]), name)
+
+
+def drop_bad_documents(docs: DataFrame, order: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
+    """Documents that no rule rejects, with their columns as they are.
+
+    A measure is computed only when a rule that needs it is reached.  Null and
+    empty texts break no rule and stay.
+    """
+    return docs.where(first_rejection(order, from_text(text_or_empty(text_column)), order).isNull())

@@ -20,14 +20,23 @@ def test_measures_equal_a_plain_count(spark, documents):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
-def test_the_order_of_rules_changes_no_verdict(spark):
-    texts = ["plain words of an honest text that says things", "### bad $$$ text %%% with &&& marks", "ALL OF THIS IS LOUD TEXT"]
-    measured = quality_rules.measure(spark.createDataFrame([(t,) for t in texts], "text string"))
-    ordered = quality_rules.order_rules(measured)
+def test_the_order_of_rules_changes_no_verdict(spark, documents):
+    texts = ["plain words of an honest text that says things", "### bad $$$ text %%% with &&& marks", "ALL OF THIS IS LOUD TEXT",
+             "same\nsame\nsame\nother", "WOW!!! YES!!! NOW!!!", "", None]
+    docs = spark.createDataFrame([(t, 5) for t in texts], "text string, n_words int")
+    ordered = quality_rules.order_rules(docs)
     assert sorted(ordered) == sorted(quality_rules.RULES)
-    for rules in (ordered, ordered[::-1]):
-        kept = measured.where(quality_rules.first_rejection(rules).isNull()).collect()
-        assert [r.text for r in kept] == texts[:1]
+    known = quality_rules.MEASURED
+    measured = quality_rules.measure(docs)
+    for order in (ordered, ordered[::-1]):
+        names = quality_rules.first_rejection(order, quality_rules.from_text(measured["text"], known))
+        assert [r[0] for r in measured.select(names).collect()] == [
+            None, "symbols", "shouting", "repeated_lines", "exclamations", None, None]
+        # measures computed only where they are needed give the same
+        assert [tuple(r) for r in quality_rules.drop_bad_documents(docs, order).collect()] == [(texts[i], 5) for i in (0, 5, 6)]
+    assert quality_rules.drop_bad_documents(docs.limit(0)).count() == 0
+    assert len(quality_rules.order_rules(docs.limit(0))) == len(ordered)
+    assert quality_rules.drop_bad_documents(documents).columns == documents.columns
 
 
 def test_the_model_tells_held_out_texts_apart(spark):
