@@ -132,8 +132,10 @@ def with_reasons(flagged: DataFrame) -> DataFrame:
 
 def quarantine_split(shipments: DataFrame, locations: DataFrame, routes: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
-    """(quarantined rows with reasons, clean rows) of the landed records."""
-    tagged = with_reasons(rule_flags(shipments, locations, routes))
+    """(quarantined rows with reasons, clean rows) of the landed records.
+
+    The records with their reasons are landed once, as both parts read them."""
+    tagged = with_reasons(rule_flags(shipments, locations, routes)).checkpoint(eager=True)
     bad = tagged.where(F.size("reasons") > 0)
     clean = tagged.where(F.size("reasons") == 0).drop("reasons")
     return bad, clean

@@ -13,8 +13,9 @@ from shiprisk import schemas
 from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators.quality import CONTENT_COLUMNS
+from shiprisk.session import work_root
 from shiprisk.sources import datasets
-from shiprisk.sources.day_tables import DayPartitionedTable
+from shiprisk.sources.version_store import VersionStore
 
 HOUR_MICROS = 3_600_000_000
 
@@ -56,31 +57,33 @@ def ingest_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     return _file_sink(ship_ops.normalize_shipments(stream), sink_dir, checkpoint, available_now)
 
 
-def dedup_batch(batch: DataFrame, store: DayPartitionedTable) -> None:
-    """Add a batch's first landings to the deduplicated table.
+def first_landings(spark: SparkSession, sink_dir: str) -> VersionStore:
+    """Store of the first landing of each record content; sorted by day, so a few days are found quickly."""
+    keys = ["event_date", *(c for c in CONTENT_COLUMNS if c != "event_date")]
+    return VersionStore(spark, sink_dir, schemas.SHIPMENTS, keys, [F.asc("ingested_at")])
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, store: VersionStore) -> None:
+    """Append a batch's first landings to the deduplicated table.
 
     Within the batch the earliest ingested_at of each record content wins (one
-    hash aggregation; a record replayed many times collapses map-side).  The
-    content includes event_date, so a record and all its copies live in the
-    same day of the stored table: only the batch's days are read, records
-    already stored are removed with a null-safe anti join, and those days are
-    rewritten.  A replayed batch therefore changes nothing."""
+    hash aggregation; a record replayed many times collapses map-side).  Records
+    stored by earlier batches are removed with a null-safe anti join.  A record and
+    all its copies have the same event date, so only the batch's days are read."""
+    if str(batch_id) in store.batches():
+        return
+    work_root(batch.sparkSession)
     firsts = (batch.groupBy(*CONTENT_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
               .select(*schemas.SHIPMENT_COLUMNS)).checkpoint(eager=True)
     # one row per touched event date: bounded by the calendar
     days = [r[0] for r in firsts.select("event_date").distinct().collect()]
     if not days:
         return
-    stored = store.read(days)
-    if stored is None:
-        store.rewrite_days(firsts, days, "event_date")
-        return
+    touched = F.col("event_date").isin([d for d in days if d is not None])
+    stored = store.rows().where(touched | F.col("event_date").isNull() if None in days else touched)
     s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in CONTENT_COLUMNS])
     cond = [firsts[c].eqNullSafe(s[f"_s_{c}"]) for c in CONTENT_COLUMNS]
-    new = firsts.join(s, cond, "left_anti")
-    if new.isEmpty():
-        return
-    store.rewrite_days(stored.select(*schemas.SHIPMENT_COLUMNS).unionByName(new), days, "event_date")
+    store.append(firsts.join(s, cond, "left_anti"), str(batch_id))
 
 
 def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
@@ -89,21 +92,20 @@ def dedup_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     nulls equal); replays and re-sends are dropped, corrections kept.
 
     Micro-batches arrive in landing order and are applied one after another by
-    :func:`dedup_batch`, whose result does not depend on batch sizes or on a
-    batch being replayed after a restart.  Read the result with
+    :func:`dedup_batch`, which only appends.  The result does not depend on batch
+    sizes or on a batch being replayed after a restart.  Read it with
     :func:`read_deduplicated`."""
-    store = DayPartitionedTable(stream.sparkSession, sink_dir, schemas.SHIPMENTS)
+    store = first_landings(stream.sparkSession, sink_dir)
     normalized = ship_ops.normalize_shipments(stream)
     writer = (normalized.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: dedup_batch(df, store)))
+              .foreachBatch(lambda df, batch_id: dedup_batch(df, batch_id, store)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_deduplicated(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The table kept by :func:`dedup_stream`."""
-    out = DayPartitionedTable(spark, sink_dir, schemas.SHIPMENTS).read()
-    return out if out is not None else spark.createDataFrame([], schemas.SHIPMENTS)
+    return first_landings(spark, sink_dir).rows()
 
 
 def fact_stream(stream: DataFrame, severity: DataFrame, sink_dir: str, checkpoint: str,

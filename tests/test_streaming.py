@@ -10,6 +10,7 @@ from shiprisk.operators import fact as fact_ops
 from shiprisk.operators.shipments import normalize_shipments
 from shiprisk.streaming import jobs
 from shiprisk.streaming import shipments as ss
+from shiprisk.streaming import weather as sw
 
 TS = dt.datetime
 
@@ -113,3 +114,30 @@ def test_hourly_job_keeps_hours_open_between_runs(spark, scratch):
         hourly = jobs.streaming_origin_hourly(spark, f"{scratch}/tables", out, more)
     assert hourly.agg(F.sum("shipments")).first()[0] == len(rows) - 3  # all but the late ones
     assert hourly.groupBy("origin", "window_start").count().where("count > 1").count() == 0
+
+
+def test_dedup_only_appends_and_replays_change_nothing(spark, scratch):
+    rows = _rows()
+    store = ss.first_landings(spark, f"{scratch}/out")
+    parts = [spark.createDataFrame(part, schemas.SHIPMENTS) for part in (rows[:9], rows[9:], rows[:3])]
+    ss.dedup_batch(parts[0], 0, store)
+    first = set(store.folders())
+    for number, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2]), (3, parts[0].limit(0))):
+        ss.dedup_batch(part, number, store)
+    assert first < set(store.folders())
+    out = ss.read_deduplicated(spark, f"{scratch}/out")
+    assert out.count() == len(rows) - 1
+    assert out.where("shipment_id = 'id00'").first().ingested_at == TS(2025, 1, 1, 8, 30, 0, 500000)
+
+
+def test_weather_batches_in_any_order_give_the_latest_fetch(spark, scratch):
+    # made-up answers of the weather service
+    def answer(n, hour, rain):
+        body = f'{{"daily": {{"time": ["2025-01-01"], "precipitation_sum": [{rain}], "wind_speed_10m_max": [1], "temperature_2m_max": [2]}}}}'
+        return n, "A", TS(2025, 1, 1, hour), 200, body
+
+    for number, row in ((0, answer(2, 9, 5.0)), (1, answer(1, 6, 7.0)), (1, answer(1, 6, 7.0)), (2, (3, "A", TS(2025, 1, 1, 12), 500, None))):
+        sw.upsert_batch(spark.createDataFrame([row], schemas.WEATHER_RESPONSES), number, scratch)
+    row, = sw.read_weather(spark, scratch).collect()
+    assert (row.precipitation_mm, row.fetch_id) == (5.0, 2)
+    assert sw.read_weather(spark, f"{scratch}/none").count() == 0
