@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -30,7 +32,8 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
-ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
+ENCODED_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+ENCODED = ENCODED_BYTES + b"=%\\\r\n"
 BLOCK = 1 << 16  # bytes that are unpacked at once
 PIECE = 64 << 20  # bytes of unpacked data that are scanned at once
 OVERLAP = 1 << 12  # bytes at least that two pieces share
@@ -83,6 +86,15 @@ def unpack(blocks: Iterable[bytes]) -> Iterator[bytes]:
         yield content
 
 
+def whole_character(data: bytearray, at: int) -> int:
+    """Last place up to ``at`` in an encoded part from which the rest can be decoded by itself."""
+    if line := data.rfind(b"\n", max(0, at - OVERLAP), at) + 1:
+        return line
+    if (escape := max(data.rfind(b"%", max(0, at - 2), at), data.rfind(b"\\", max(0, at - 5), at))) >= 0:
+        return escape
+    return at - (at - len(data[:at].rstrip(ENCODED_BYTES))) % 4
+
+
 def pieces(blocks: Iterable[bytes]) -> Iterator[str]:
     """Texts of about ``PIECE`` bytes that overlap, so that what one cuts off is whole in the next."""
     held = bytearray()
@@ -92,7 +104,8 @@ def pieces(blocks: Iterable[bytes]) -> Iterator[str]:
             yield as_text(bytes(held))
             # the next one starts before any encoded part that reaches the end
             half = len(held) // 2
-            del held[:half + len(held[half:-min(OVERLAP, half // 2)].rstrip(ENCODED))]
+            start = half + len(held[half:-min(OVERLAP, half // 2)].rstrip(ENCODED))
+            del held[:start if start > half else whole_character(held, half)]
     yield as_text(bytes(held))
 
 
@@ -134,23 +147,23 @@ def base64_parts(text: str) -> Iterator[list[tuple[int, int]]]:
 def inner_layers(text: str) -> Iterator[tuple[str, Place]]:
     """Encoded parts of a layer: new text, and a function from a span of it to the span that it came from."""
     if "%" in text or "\\u" in text:
-        parts, starts, ends, at = [], [], [], 0
+        parts, at, size = [], 0, 0
+        # of each escaped character: its place in the new text, and where its escape starts and ends
+        places, starts, ends = array("q"), array("q"), array("q")
         for m in ESCAPES.finditer(text):
             plain = unescape(m[0])
             parts += [text[at:m.start()], plain]
-            starts += range(at, m.start())
-            ends += range(at + 1, m.start() + 1)
+            size += m.start() - at
             where = m.start()
-            for c in plain:
-                size = 3 * len(c.encode("utf-8", "surrogateescape")) if m[0][0] == "%" else 6 * (1 + (ord(c) > 0xFFFF))
+            for place, c in enumerate(plain, size):
+                places.append(place)
                 starts.append(where)
-                ends.append(where + size)
-                where += size
+                where += 3 * len(c.encode("utf-8", "surrogateescape")) if m[0][0] == "%" else 6 * (1 + (ord(c) > 0xFFFF))
+                ends.append(where)
+            size += len(plain)
             at = m.end()
         if parts:
-            starts += range(at, len(text))
-            ends += range(at + 1, len(text) + 1)
-            yield "".join([*parts, text[at:]]), lambda a, b: (starts[a], ends[b - 1])
+            yield "".join([*parts, text[at:]]), partial(unescaped_span, places, starts, ends)
     for lines in base64_parts(text):
         run = "".join([text[a:b] for a, b in lines]).rstrip("=")
         run = run[:len(run) - (len(run) % 4 == 1)]  # a single last character holds no byte
@@ -165,6 +178,18 @@ def inner_layers(text: str) -> Iterator[tuple[str, Place]]:
             yield layer, partial(encoded_span, layer, lines)
 
 
+def unescaped_span(places: array, starts: array, ends: array, a: int, b: int) -> tuple[int, int]:
+    """Where a span of a text without escapes stands in the text with them."""
+    def origin(at: int) -> tuple[int, int]:
+        i = bisect_right(places, at) - 1
+        if i >= 0 and places[i] == at:
+            return starts[i], ends[i]
+        start = ends[i] + at - places[i] - 1 if i >= 0 else at
+        return start, start + 1
+
+    return origin(a)[0], origin(b - 1)[1]
+
+
 def encoded_span(layer: str, lines: list[tuple[int, int]], a: int, b: int) -> tuple[int, int]:
     """Where the base64 characters of a span of the decoded text stand."""
     if not layer.isascii():
