@@ -103,9 +103,19 @@ def read_file(file: BinaryIO) -> Iterator[tuple[int | None, np.ndarray]]:
         waiting, held = [waiting[0][count:]], held - count
 
 
-def located(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder; a plain path is a local one."""
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+def full_address(spark: SparkSession, folder: str) -> str:
+    """Address of a folder with its file system, as Spark understands it; without one it is on the default one."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(path).toString()
+
+
+def located(address: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address with a scheme."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(address)
 
 
 def write_token_ids(docs: DataFrame, folder: str, definition: str, end_id: int = 0,
@@ -119,6 +129,7 @@ def write_token_ids(docs: DataFrame, folder: str, definition: str, end_id: int =
     again writes a file of its own, and only files on the list count.
     """
     spark = docs.sparkSession
+    address = full_address(spark, folder)
     kinds = character_kinds()
     ordered = (docs.select(F.col(id_column).cast("long").alias("doc_id"),
                            F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -143,7 +154,7 @@ def write_token_ids(docs: DataFrame, folder: str, definition: str, end_id: int =
                             own = np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
                         yield ids_of[i], np.append(own, np.uint32(end_id))
 
-        system, root = located(folder)
+        system, root = located(address)
         system.create_dir(root, recursive=True)
         name = f"{root.rstrip('/')}/ids-{uuid.uuid4().hex}.bin"
         with system.open_output_stream(name) as out:
@@ -168,8 +179,10 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame([(f.path, s) for f, s in zip(files, starts, strict=False)],
                                    "path string, start long")
 
+    address = full_address(spark, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = located(folder)
+        system, _ = located(address)
         for batch in batches:
             for path, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with system.open_input_file(path) as file:
