@@ -43,6 +43,10 @@ BAD_NAME = re.compile(
     r"sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notice|popup|modal|comments?|replies|disqus|respond|share|"
     r"sharing|social|related|recommended|newsletter|subscribe|signup|login|search|breadcrumbs?|pagination|pager|"
     r"complementary|contentinfo|navigation|widget|toolbar|legal|copyright)(?:$|[\s_-])", re.IGNORECASE)
+# of the above, those that are never the subject of a part of an article
+SURE_NAME = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|cookies?|gdpr|comments?|replies|disqus|respond|"
+    r"related|recommended|newsletter|sidebar|breadcrumbs?|pagination|pager)(?:$|[\s_-])", re.IGNORECASE)
 GOOD_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
 
 
@@ -67,11 +71,21 @@ class Opened(NamedTuple):
 
 
 CLOSED = -8.0  # leaning that nothing inside an element turns back
+DOUBTFUL = -1.0  # leaning that a long text outweighs
 
 
-def is_wrapper(e: Opened) -> bool:
-    """Whether an element may be boilerplate, but may as well be wrapped around the whole page."""
-    return e.tag == "form" or e.tag not in (*BOILERPLATE, *CONTENT, "html", "body") and bool(BAD_NAME.search(e.names))
+def is_doubtful(names: str) -> bool:
+    """Whether names hold a word of boilerplate among more others, as ``social-media-history`` does."""
+    bad = [n for n in names.split() if BAD_NAME.search(n)]
+    return bool(bad) and not SURE_NAME.search(names) and all(
+        2 * sum(bool(BAD_NAME.search(w)) for w in parts) < len(parts) for parts in (re.split("[_-]+", n) for n in bad))
+
+
+def is_wrapper(e: Opened, ended: bool) -> bool:
+    """Whether an element may be boilerplate, but may as well be wrapped around the whole page.
+
+    One without an end tag holds all that follows it."""
+    return e.tag == "form" or e.tag in BOILERPLATE and not ended or e.tag not in (*BOILERPLATE, *CONTENT, "html", "body") and bool(BAD_NAME.search(e.names))
 
 
 def leaning(e: Opened, around: float, cost: float | None) -> float:
@@ -79,6 +93,8 @@ def leaning(e: Opened, around: float, cost: float | None) -> float:
     if e.tag in ("html", "body") or around <= CLOSED:
         return around  # nothing inside a menu or an advert is content
     if cost is not None:
+        if around > 0 and e.tag not in BOILERPLATE and is_doubtful(e.names):
+            return DOUBTFUL
         return min(around, 0) + cost if cost > CLOSED else CLOSED
     if e.tag in BOILERPLATE and not (e.tag == "header" and around > 0):  # an article's header holds its title
         return -BOILERPLATE[e.tag]
@@ -89,14 +105,15 @@ def leaning(e: Opened, around: float, cost: float | None) -> float:
     return around + 2 * bool(GOOD_NAME.search(e.names))
 
 
-def leanings(opened: list[Opened], sizes: dict[int, int]) -> list[tuple[float, int]]:
+def leanings(opened: list[Opened], ended: set[int], sizes: dict[int, int]) -> list[tuple[float, int]]:
     """Leaning of each element, and the number of the element that last turned it.
 
-    ``sizes`` has the characters of text right inside an element.  A form or a
+    ``ended`` are the elements with an end tag of their own, and ``sizes`` has the
+    characters of text right inside an element.  A form or a
     class name counts in full against an element with up to half of the page's
     text, menus and the like left out; the more it holds beyond, the less.
     """
-    costs: dict[int, float | None] = {n: 0.0 for n, e in enumerate(opened) if n and is_wrapper(e)}
+    costs: dict[int, float | None] = {n: 0.0 for n, e in enumerate(opened) if n and is_wrapper(e, n in ended)}
 
     def follow() -> list[tuple[float, int]]:
         out = [(0.0, 0)]
@@ -122,6 +139,7 @@ def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in their order; broken markup is read as far as it makes sense."""
     stack = [Element("", 0)]
     opened = [Opened(0, "", "")]
+    ended: set[int] = set()
     found: list[Block] = []
     text: list[str] = []
     linked, links, number, at, unseen = 0, 0, 0, 0, 0
@@ -160,6 +178,7 @@ def blocks_of(html: str) -> list[Block]:
                 while (e := stack.pop()).tag != tag:
                     unseen -= e.tag in UNSEEN
                     links -= e.tag == "a"
+                ended.add(e.number)
                 unseen -= tag in UNSEEN
                 links -= tag == "a"
             heading = heading and not re.fullmatch("h[1-6]", tag)
@@ -196,7 +215,7 @@ def blocks_of(html: str) -> list[Block]:
     sizes: dict[int, int] = {}
     for b in found:
         sizes[b.parent] = sizes.get(b.parent, 0) + len(b.text)
-    sides = leanings(opened, sizes)
+    sides = leanings(opened, ended, sizes)
     return [b._replace(leaning=sides[b.parent][0], section=sides[b.parent][1]) for b in found]
 
 
