@@ -10,6 +10,8 @@ anything between two words counted as one blank.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_right
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiprisk.llm.batches import add_text_columns
+from shiprisk.session import work_root
 
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 WORD = re.compile(r"[^\W_]+")
@@ -70,7 +73,7 @@ class ItemFinder:
         self.masks: dict[int, dict[str, int]] = {}
         pieces = defaultdict(list)
         for n, (item, budget) in enumerate(zip(self.items, self.budgets, strict=True)):
-            if len(item) >= min_chars or " " in item:
+            if item:
                 cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     pieces[item[a:b]].append((n, b))
@@ -88,20 +91,22 @@ class ItemFinder:
         starts = defaultdict(set)
         for last, owners in self.automaton.iter(own):
             for n, offset in owners:
-                starts[n].add(last + 1 - offset)
+                if len(self.items[n]) >= self.min_chars or not starts[n]:  # of a short item, one place will do
+                    starts[n].add(last + 1 - offset)
         found = []
         for n in sorted(starts):
             if hit := self.verify(n, own, sorted(starts[n])):
                 found.append(hit)
         if found:
-            # back to positions in the text itself
-            at, begins, ends = 0, [], []
+            # back to positions in the text itself: where each word stands in both
+            at, firsts, begins, ends = 0, array("q"), array("q"), array("q")
             for m in WORD.finditer(text):
-                size = len(m[0].lower())
-                begins += [m.start()] * (size + 1)
-                ends += [m.end()] * (size + 1)
-                at += size + 1
-            found = [Match(h.item, h.errors, begins[h.start], ends[max(h.start, h.end - 1)]) for h in found]
+                firsts.append(at)
+                begins.append(m.start())
+                ends.append(m.end())
+                at += len(m[0].lower()) + 1
+            found = [Match(h.item, h.errors, begins[bisect_right(firsts, h.start) - 1],
+                           ends[bisect_right(firsts, max(h.start, h.end - 1)) - 1]) for h in found]
         return found
 
     def verify(self, n: int, text: str, starts: list[int]) -> Match | None:
@@ -138,16 +143,18 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
                matches_column: str = "matches", block_chars: int = 2_000_000) -> DataFrame:
     """Add to each document the test items found anywhere in its whole text.
 
-    ``matches`` is an array of ``item_id``, ``errors`` (edits against the item)
-    and ``start``, ``end`` (code points of the passage, whole words, within the
-    edits exact), one entry per item, its best match.  An item may differ in
-    ``error_rate`` of its characters.  Items under ``min_chars`` characters are
-    found word for word only; such items of a single word say too little to prove
-    a leak and are never found, as are null and empty ones.
-    Repeated items are each reported.  A null text holds none.
-
-    Items go to the executors in blocks of about ``block_chars`` characters;
-    more items mean more passes over the documents, not more memory.
+    ``matches`` is an array of ``item_id``, ``errors`` (edits against the item),
+    ``start``, ``end`` (code points of the passage, whole words, within the
+    edits exact) and ``single_word``, one entry per item, its best match.  An item
+    may differ in ``error_rate`` of its characters.  Items under ``min_chars``
+    characters are found word for word only; a hit of an item of a single word says
+    little, so it is marked.  Items that are null or have no word are never found.
+    Repeated items are each reported.  A null text holds none, and a column with
+    the name of the new one is replaced.
+
+    Items go to the executors in blocks of about ``block_chars`` characters.  The
+    documents are landed after each block but the last, so more items mean more
+    passes over the documents, not more memory.
     """
     listed = items.select(F.col(item_id).alias("item_id"), F.col(item_text).cast("string").alias("text")) \
         .where(F.length("text") > 0)
@@ -155,7 +162,8 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
     n_blocks = total // block_chars + 1
     kind = T.ArrayType(T.StructType([T.StructField("item_id", listed.schema["item_id"].dataType),
                                      T.StructField("errors", T.IntegerType()),
-                                     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+                                     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+                                     T.StructField("single_word", T.BooleanType())]))
     kept = [c for c in docs.columns if c != matches_column]
     found = docs.select(*[docs[c] for c in kept], F.array().cast(kind).alias(matches_column))
     for block in range(n_blocks):
@@ -166,17 +174,23 @@ def find_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
             finder = ItemFinder(texts, error_rate, min_chars)
 
             def compute(batch: list[str]) -> list:
-                return [[[{"item_id": ids[m.item], "errors": m.errors, "start": m.start, "end": m.end}
-                          for m in finder(text)] for text in batch]]
+                return [[[{"item_id": ids[m.item], "errors": m.errors, "start": m.start, "end": m.end,
+                           "single_word": " " not in finder.items[m.item]} for m in finder(text)] for text in batch]]
 
             return compute
 
         found = add_text_columns(found, text_column, [T.StructField(name, kind)], prepare)
         found = found.withColumn(matches_column, F.concat(matches_column, name)).drop(name)
+        if block < n_blocks - 1:
+            work_root(docs.sparkSession)
+            found = found.checkpoint(eager=True)
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents that hold none of the test items; options as for :func:`find_items`."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, single_words: bool = False, **options) -> DataFrame:
+    """The documents that hold none of the test items; options as for :func:`find_items`.
+
+    Items of a single word count only with ``single_words``."""
     found = find_items(docs, items, matches_column="__matches", **options)
-    return found.where(F.size("__matches") == 0).select(*docs.columns)
+    counts = F.exists("__matches", lambda m: F.lit(single_words) | ~m["single_word"])
+    return found.where(~counts).select(*docs.columns)

@@ -91,6 +91,31 @@ def test_secrets_beside_any_character_and_in_all_members(monkeypatch):
         assert secrets.find_spans(text)[1] == [(0, len(text), "assign")]
 
 
+def test_places_of_secrets_beside_escapes():
+    # made-up credentials among characters of one to four bytes
+    pick = random.Random(5)
+    for _ in range(300):
+        plain = "".join(pick.choice("ab é中😀=") for _ in range(pick.randint(0, 8))) + " token=abcdef77"
+        written, places = "", []
+        for c in plain:
+            form = pick.choice([c, c, "".join(f"%{b:02X}" for b in c.encode()),
+                                "".join(f"\\u{int.from_bytes(u):04x}" for u in [c.encode("utf-16-be")[i:i + 2] for i in range(0, 4, 2)] if u)])
+            places.append(len(written))
+            written += form
+        start = places[plain.index("token=")]
+        assert (start, len(written), "assign") in secrets.find_spans(written)[1], written
+
+
+def test_encoded_parts_longer_than_a_piece(monkeypatch):
+    # made-up credentials
+    monkeypatch.setattr(secrets, "PIECE", 1 << 17)
+    for before in range(400_000, 400_004):
+        long = b"x " * (before // 2) + b"y" * (before % 2) + b" token=abcdef77 " + b"z " * 90_000
+        for inner in (base64.b64encode(long), base64.encodebytes(long), "".join(f"%{b:02x}" for b in long[-200_000:]).encode()):
+            text = base64.b64encode(gzip.compress(b"- - " + inner + b" - -")).decode()
+            assert [k for _, _, k in secrets.find_spans(text)[1]] == ["assign"]
+
+
 def test_secrets_of_odd_rows(documents):
     rows = secrets.find_secrets(documents).collect()
     assert len(rows) == documents.count()
@@ -104,20 +129,35 @@ def test_test_items_are_found_with_edits(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (7, item), (8, "the"), (9, None)], "item_id long, text string")
     found = {r.doc_id: r.matches for r in decontamination.find_items(docs, items).collect()}
-    assert [(m.item_id, m.errors) for m in found[1]] == [(7, 0), (7, 0)]
+    assert [(m.item_id, m.errors, m.single_word) for m in found[1]] == [(7, 0, False), (7, 0, False), (8, 0, True)]
     assert texts[1][found[1][0].start:found[1][0].end] == item
-    assert [(m.item_id, m.errors) for m in found[2]] == [(7, 2), (7, 2)]
-    assert all(found[i] == [] for i in (3, 4, 5, 6))
+    assert [(m.item_id, m.errors, m.single_word) for m in found[2]] == [(7, 2, False), (7, 2, False), (8, 0, True)]
+    assert all([(m.item_id, m.single_word) for m in found[i]] == [(8, True)] for i in (3, 6)) and found[4] == found[5] == []
     assert decontamination.drop_contaminated(docs, items).count() == 4
     # blocks of items give the same
     assert decontamination.drop_contaminated(docs, items, block_chars=50).count() == 4
+    blocks = decontamination.find_items(docs, items, block_chars=50)
+    assert {r.doc_id: sorted(r.matches) for r in blocks.collect()} == {n: sorted(m) for n, m in found.items()}
+    assert blocks._jdf.queryExecution().toString().count("MapInArrow") <= 5  # one search in the plan, in all its forms
+
+
+def test_items_of_one_word_are_marked(spark):
+    docs = spark.createDataFrame([(1, "Say Pneumonia, please", 0), (2, "pneumonias", 0), (3, None, 0)],
+                                 "doc_id long, text string, matches int")
+    items = spark.createDataFrame([(1, "pneumonia"), (2, " - "), (None, "")], "item_id long, text string")
+    found = decontamination.find_items(docs, items).collect()
+    assert [[tuple(m) for m in r.matches] for r in found] == [[(1, 0, 4, 13, True)], [], []]
+    assert decontamination.drop_contaminated(docs, items).collect() == docs.collect()
+    assert decontamination.drop_contaminated(docs, items, single_words=True).count() == 2
+    assert decontamination.drop_contaminated(docs.limit(0), items).count() == 0
+    assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 3
 
 
 def test_short_items_are_found_word_for_word():
     find = decontamination.ItemFinder(["Who wrote Hamlet?", "the"], 0.05, 40)
     text = "Quiz: who wrote  HAMLET? The end"
-    assert [(m.item, m.errors, text[m.start:m.end]) for m in find(text)] == [(0, 0, "who wrote  HAMLET")]
-    assert find("who wrote hamlets") == find("who wrote the play") == []
+    assert [(m.item, m.errors, text[m.start:m.end]) for m in find(text)] == [(0, 0, "who wrote  HAMLET"), (1, 0, "The")]
+    assert find("who wrote hamlets") == find("who wrote other plays") == []
 
 
 def test_edit_distance_against_the_plain_recurrence():

@@ -44,3 +44,14 @@ def test_wrappers_of_the_whole_page_keep_its_text():
     for page in (f"<form id=aspnetForm>{menu}<div>{body}</div></form>", f"<div class='page has-sidebar'>{menu}{body}</div>",
                  f"<form>{menu}<article>{body}</article><div class=sidebar><p>Read more of this</p></div></form>"):
         assert main_text(f"<html><body>{page}<footer>All rights reserved</footer></body></html>") == story
+
+
+def test_articles_with_odd_names_and_open_elements_keep_their_text():
+    lines = [f"Sentence {i} of a long story tells what happened on that day in the old town by the river, and why it matters "
+             "to the people there." for i in range(4)]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    share = "<div class=social-share><a href=/>Share</a> this</div>"
+    page = f"<html><body><article>{body}<div class='social-media-history'>{body}</div>{share}</article></body></html>"
+    assert main_text(page) == "\n".join(lines * 2)
+    assert main_text(f"<html><body><aside><a href=/>Other pages</a>{body}</body></html>") == "\n".join(lines)
+    assert main_text(f"<html><body><article>{body}</article><aside><p>Other pages</p><footer>(c)</body></html>") == "\n".join(lines)
