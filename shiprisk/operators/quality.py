@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprisk.operators.joins import broadcast_if_small
-from shiprisk.operators.shipments import RULES, rule_flags
+from shiprisk.operators.shipments import RECORD_KEY, RULES, rule_flags
+from shiprisk.operators.task_size import deal_by_key
 
 CONTENT_COLUMNS = ("shipment_id", "event_timestamp", "event_date", "truck_id", "origin",
                    "destination", "route_difficulty_index", "delay_minutes")
@@ -14,7 +15,7 @@ CONTENT_COLUMNS = ("shipment_id", "event_timestamp", "event_date", "truck_id", "
 
 def duplicate_shipments(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but ingested_at (nulls equal)."""
-    return (raw.groupBy(*CONTENT_COLUMNS)
+    return (deal_by_key(raw, raw.count(), *RECORD_KEY).groupBy(*CONTENT_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("ingested_at").alias("first_ingested_at"),
                  F.max("ingested_at").alias("last_ingested_at"))
             .where(F.col("copies") >= 2))
