@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiprisk.operators.shipments import RECORD_KEY
+from shiprisk.operators.task_size import deal_by_key
+
 
 def reconcile_by_origin(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per origin: rows and delay sums on each side, and whether both sides hold
@@ -14,10 +17,11 @@ def reconcile_by_origin(left: DataFrame, right: DataFrame, columns: Sequence[str
 
     Rows are tagged +1 (left) and -1 (right), unioned and summed per distinct
     row, so equality is exact and needs one grouped aggregation, not a join of
-    rows; nulls group together."""
+    rows; nulls group together.  ``columns`` include the record key."""
     tagged = (left.select(*columns, F.lit(1).alias("_side"))
               .unionByName(right.select(*columns, F.lit(-1).alias("_side"))))
-    per_row = tagged.groupBy(*columns).agg(
+    dealt = deal_by_key(tagged, left.count() + right.count(), *RECORD_KEY)
+    per_row = dealt.groupBy(*columns).agg(
         F.sum(F.when(F.col("_side") == 1, F.lit(1)).otherwise(F.lit(0))).alias("_l"),
         F.sum(F.when(F.col("_side") == -1, F.lit(1)).otherwise(F.lit(0))).alias("_r"))
     d = F.col("delay_minutes")
