@@ -13,6 +13,7 @@ from shiprisk.operators import fact as fact_ops
 from shiprisk.operators import reconcile
 from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import validation
+from shiprisk.operators.task_size import deal_by_key
 from shiprisk.plans import inputs
 from shiprisk.session import new_run_dir
 from shiprisk.sources import datasets
@@ -87,6 +88,10 @@ def fact_partitioned_write(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(FACT_WITH_DAY).parquet(path)
 
 
+# what the version rule needs besides the fact columns
+HIDDEN_VERSION_COLUMNS = ("ingested_at", "event_date")
+
+
 def scored_batch(records: DataFrame, severity: DataFrame) -> DataFrame:
     """Current versions within a landed batch, scored; the version columns are kept
     as hidden bookkeeping so later merges follow the version rule.  A newest version
@@ -95,7 +100,7 @@ def scored_batch(records: DataFrame, severity: DataFrame) -> DataFrame:
     joined = fact_ops.join_origin_weather(current, severity, "left")
     scored = joined.withColumn("delay_risk_score",
                                delay_risk_score("weather_severity_score", "route_difficulty_index"))
-    hidden = [F.col(c).alias(f"_v_{c}") for c in ("ingested_at",) + ship_ops.VERSION_TIE_BREAK]
+    hidden = [F.col(c).alias(f"_v_{c}") for c in HIDDEN_VERSION_COLUMNS]
     # the event day is a function of the record key, so all versions of a
     # record live in the same day of the day-partitioned warehouse table
     day = F.col("event_timestamp").cast("date").alias("_event_day")
@@ -104,8 +109,8 @@ def scored_batch(records: DataFrame, severity: DataFrame) -> DataFrame:
 
 
 def hidden_version_order():
-    return ([F.col("_v_ingested_at").desc_nulls_last()]
-            + [F.col(f"_v_{c}").desc_nulls_last() for c in ship_ops.VERSION_TIE_BREAK])
+    return [F.col(f"_v_{c}" if c in HIDDEN_VERSION_COLUMNS else c).desc_nulls_last()
+            for c in ("ingested_at",) + ship_ops.VERSION_TIE_BREAK]
 
 
 def warehouse_upsert(spark: SparkSession, tables_dir: str, warehouse=None,
@@ -124,7 +129,8 @@ def warehouse_upsert(spark: SparkSession, tables_dir: str, warehouse=None,
         "_landing_day", F.col("ingested_at").cast("date"))
     severity = inputs.weather_severity(spark, tables_dir).checkpoint(eager=True)
     # one row per landing day: bounded by the calendar
-    days = [r[0] for r in landed.select("_landing_day").distinct().orderBy("_landing_day").collect()]
+    rows = {r[0]: r[1] for r in landed.groupBy("_landing_day").count().orderBy("_landing_day").collect()}
+    days = list(rows)
     size = days_per_merge or max(len(days), 1)
     for i in range(0, len(days), size):
         step = days[i:i + size]
@@ -132,10 +138,11 @@ def warehouse_upsert(spark: SparkSession, tables_dir: str, warehouse=None,
         cond = F.col("_landing_day").isin(known) if known else F.lit(False)
         if None in step:
             cond = cond | F.col("_landing_day").isNull()
-        batch = scored_batch(landed.where(cond).drop("_landing_day"), severity)
+        records = deal_by_key(landed.where(cond).drop("_landing_day"), sum(rows[d] for d in step), *ship_ops.RECORD_KEY)
+        batch = scored_batch(records, severity)
         if isinstance(wh, LakeWarehouse):
             wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order(),
-                     day_col="_event_day", loaded_day=F.col("event_timestamp").cast("date"))
+                     day_col="_event_day", loaded_day=F.col("event_timestamp").cast("date"), one_per_key=True)
         else:
             wh.merge(FACT_TABLE, batch, list(ship_ops.RECORD_KEY), hidden_version_order())
     return wh.read(FACT_TABLE)

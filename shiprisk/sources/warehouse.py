@@ -98,13 +98,15 @@ class LakeWarehouse:
 
     def merge(self, name: str, batch: DataFrame, keys: Sequence[str],
               order: Sequence[F.Column], day_col: str | None = None,
-              loaded_day: F.Column | None = None) -> None:
+              loaded_day: F.Column | None = None, one_per_key: bool = False) -> None:
         """Upsert ``batch`` by ``keys`` keeping the row first in ``order``.
 
         With ``day_col`` (a hidden column that is a function of the key, such
         as the event day) the table is stored per day and only the days present
         in the batch are read and rewritten.  ``loaded_day`` gives that day for the
-        rows of a table that was loaded without the hidden column."""
+        rows of a table that was loaded without the hidden column.  With
+        ``one_per_key`` the batch has one row for each key, and is stored as it is
+        where its days are new."""
         if day_col is None:
             stored = self.read_stored(name) if self.exists(name) else None
             self.replace(name, merge_versions(stored, batch, keys, order))
@@ -116,8 +118,10 @@ class LakeWarehouse:
         # one row per touched day: bounded by the calendar
         days = [r[0] for r in batch.select(day_col).distinct().collect()]
         stored = table.read(days)
-        merged = merge_versions(stored, batch, keys, order)
-        table.rewrite_days(merged, days, day_col)
+        if stored is None and one_per_key:
+            table.rewrite_days(batch, days, day_col, landed=True)
+        else:
+            table.rewrite_days(merge_versions(stored, batch, keys, order), days, day_col)
 
     @staticmethod
     def _store_by_day(table: DayPartitionedTable, loaded: DataFrame, batch: DataFrame, day_col: str,

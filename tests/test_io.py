@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shiprisk import schemas
-from shiprisk.sources import csv, datasets, jdbc
+from shiprisk.sources import csv, datasets, jdbc, warehouse
 from shiprisk.sources.warehouse import LakeWarehouse, merge_versions
 from shiprisk.sources.weather_service import fetch_weather
 
@@ -131,3 +131,14 @@ def test_lake_ranged_read_returns_every_row_once_without_a_shuffle(spark, scratc
         got.explain()
         assert "Exchange" not in capsys.readouterr().out
         assert sorted(got.collect(), key=str) == sorted(wh.read("t").collect(), key=str)
+
+
+def test_new_days_are_stored_without_ranking_versions_again(spark, scratch, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(warehouse, "merge_versions", lambda *given: ranked.append(given) or merge_versions(*given))
+    lake = LakeWarehouse(spark, scratch)
+    for version, value in ((1, "old"), (2, "new")):
+        batch = spark.createDataFrame([("k", value, version)], "k string, v string, _ver int").withColumn("_day", F.lit("2025-01-01").cast("date"))
+        lake.merge("t", batch, ["k"], [F.col("_ver").desc()], day_col="_day", one_per_key=True)
+        assert [tuple(r) for r in lake.read("t").collect()] == [("k", value)]
+        assert len(ranked) == version - 1
