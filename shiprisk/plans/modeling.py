@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.operators import models, sketches, truck_effects
+from shiprisk.operators import shipments as ship_ops
 from shiprisk.operators import validation as v
+from shiprisk.operators.task_size import deal_by_key
 from shiprisk.plans import inputs
 
 
@@ -28,7 +30,10 @@ def delay_model_holdout(spark: SparkSession, tables_dir: str, split: str = "2025
 
 def truck_delay_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes that each truck adds to what its routes explain."""
-    return truck_effects.truck_effects(inputs.shipments_current(spark, tables_dir))
+    records = inputs.shipments_ingested(spark, tables_dir)
+    landed = records.count()
+    current = ship_ops.current_shipments(deal_by_key(records, landed, *ship_ops.RECORD_KEY))
+    return truck_effects.truck_effects(current, landed=landed)
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shiprisk.operators import truck_effects as steps
 from shiprisk.operators.truck_effects import truck_effects
 from shiprisk.plans import inputs, modeling
 
@@ -45,3 +47,17 @@ def test_effects_of_a_whole_table(spark, small_dir):
     rows = [tuple(r) for r in inputs.shipments_current(spark, small_dir).select("truck_id", "origin", "destination", "delay_minutes").collect()]
     result = modeling.truck_delay_effects(spark, small_dir).collect()
     assert {r.truck_id: r.effect_minutes for r in result} == pytest.approx(solved(rows), abs=2e-4)
+
+
+def test_sums_are_stored_close_together_by_truck(spark, scratch):
+    cells = spark.range(4000).select((F.col("id") % 40).cast("string").alias("truck_id"), F.col("id").alias("n"))
+    stored = steps.stored_by(cells, scratch, "truck_id")
+    assert stored.count() == 4000
+    assert stored.select("truck_id", F.input_file_name()).distinct().count() == 40
+
+
+def test_more_trucks_and_routes_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(steps, "DEFAULT_BROADCAST_ROWS", 1)
+    rows = [(f"t{i % 5}", "a", f"r{i % 3}", i * i % 50) for i in range(60)]
+    result = truck_effects(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.truck_id: r.effect_minutes for r in result} == pytest.approx(solved(rows), abs=2e-4)
